@@ -26,12 +26,18 @@ MAX_FIELDS = len(FIELDS)
 CANDIDATES = [("tab", "\t"), ("comma", ","), ("semicolon", ";")]
 MIN_URL_SHARE = 0.8
 
-# One slot more than a valid row so a tenth field is visible. Empty fields
-# read as '' and only absent fields read as NULL, so counting non-NULL slots
-# counts fields.
-_SLOTS = MAX_FIELDS + 1
-_SCHEMA = ", ".join(f"f{i} string" for i in range(_SLOTS))
-_ABSENT = "\u0000absent\u0000"
+_SCHEMA = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
+
+
+def _field_pattern(sep: str) -> str:
+    """A regex matching one field with its leading separator. A quote opens a
+    quoted field only at the start of a field; after the closing quote the
+    field runs on to the next separator; an unclosed quote runs to the end.
+    Loops are unrolled and possessive so long fields do not recurse."""
+    d = "\\t" if sep == "\t" else "\\" + sep
+    quoted = '"[^"]*+(?:""[^"]*+)*+'
+    return f'(?:^|{d})(?:{quoted}"[^{d}]*+|{quoted}$|[^{d}]*+)'
+
 
 RAW_URL_COLUMNS = ["url", "url_status", "host", "date_added", "threat", "tags",
                    "urlhaus_link", "reporter", "larted", "source_url", "run_date"]
@@ -52,20 +58,19 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def split_fields(line: Column, sep: str) -> Column:
-    """The line split on ``sep`` with CSV quoting, as a struct of ten slots."""
+    """Field values of the line split on ``sep`` with CSV quoting (double
+    quotes enclose a field, a doubled quote is one quote), as a struct of the
+    first nine fields. Empty and absent fields read as NULL, which is what
+    the NA rule makes of an empty field anyway."""
     return F.from_csv(line, _SCHEMA, {
-        "sep": sep, "quote": '"', "escape": '"', "nullValue": _ABSENT,
-        "emptyValue": "", "mode": "PERMISSIVE",
+        "sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE",
         "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     })
 
 
-def field_count(parsed: Column) -> Column:
-    """Number of fields, capped at ten (enough to tell an over-long row)."""
-    n = F.lit(0)
-    for i in range(_SLOTS):
-        n = n + F.when(parsed[f"f{i}"].isNotNull(), 1).otherwise(0)
-    return n
+def field_count(line: Column, sep: str) -> Column:
+    """Number of fields of the line under ``sep``."""
+    return F.size(F.regexp_extract_all(line, F.lit(_field_pattern(sep)), 0))
 
 
 def detect_delimiters(lines: DataFrame) -> DataFrame:
@@ -80,7 +85,7 @@ def detect_delimiters(lines: DataFrame) -> DataFrame:
             F.count_if(is_data).cast("bigint").alias("data_lines")]
     for label, sep in CANDIDATES:
         parsed = split_fields(text, sep)
-        kept = is_data & (field_count(parsed) <= MAX_FIELDS)
+        kept = is_data & (field_count(text, sep) <= MAX_FIELDS)
         http = kept & F.coalesce(parsed["f2"].startswith("http"), F.lit(False))
         aggs += [F.count_if(kept).alias(f"n_{label}"),
                  F.count_if(http).alias(f"h_{label}")]
@@ -95,11 +100,11 @@ def detect_delimiters(lines: DataFrame) -> DataFrame:
                            status.alias("status"), "data_lines")
 
 
-def _split_by_choice(delim: Column) -> Column:
-    parsed = F.lit(None)
+def _by_choice(delim: Column, make):
+    out = F.lit(None)
     for _, sep in CANDIDATES:
-        parsed = F.when(delim == sep, split_fields(F.col("line"), sep)).otherwise(parsed)
-    return parsed
+        out = F.when(delim == sep, make(sep)).otherwise(out)
+    return out
 
 
 def parsed_lines(lines: DataFrame, delimiters: DataFrame | None = None) -> DataFrame:
@@ -109,8 +114,9 @@ def parsed_lines(lines: DataFrame, delimiters: DataFrame | None = None) -> DataF
         delimiters = detect_delimiters(lines)
     ok = delimiters.filter(F.col("status") == "ok").select("file_name", "delimiter")
     body = data_lines(lines).join(ok, "file_name")
-    return (body.withColumn("p", _split_by_choice(F.col("delimiter")))
-            .withColumn("n_fields", field_count(F.col("p"))))
+    line, delim = F.col("line"), F.col("delimiter")
+    return (body.withColumn("p", _by_choice(delim, lambda sep: split_fields(line, sep)))
+            .withColumn("n_fields", _by_choice(delim, lambda sep: field_count(line, sep))))
 
 
 def feed_rows(lines: DataFrame, delimiters: DataFrame | None = None,
