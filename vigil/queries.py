@@ -446,3 +446,103 @@ def event_fact_lookback_increment(spark: SparkSession, root: str, as_of=DEFAULT_
     target = i.event_fact.filter(F.col("ingested_at") < ts_literal(target_cutoff))
     staged = staging.stg_urlhaus_events(i.raw_events)
     return lookback_increment(staged, lookback_bound(target, lookback)).select(*FACT_COLUMNS)
+
+
+# -- jobs that write tables ---------------------------------------------------
+
+def _warehouse(spark: SparkSession, label: str) -> str:
+    from vigil.session import run_folder
+    return run_folder(spark, label)
+
+
+def daily_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load every run date into bronze and the raw tables; per-date report."""
+    i = Inputs(spark, root)
+    report = snapshot_load.daily_snapshot_load(
+        i.table("kev_rows"), i.table("url_feed_lines"), _warehouse(spark, "snapshot-load"),
+        i.loaded_at)
+    return spark.createDataFrame(report.collect(), report.schema)
+
+
+def snapshot_backfill(spark: SparkSession, root: str,
+                      start: dt.date = dt.date(2026, 3, 1),
+                      end: dt.date = dt.date(2026, 4, 29)) -> DataFrame:
+    """Replace an inclusive range of run dates in bronze and raw; per-date
+    report including dates with no landing."""
+    i = Inputs(spark, root)
+    report = snapshot_load.snapshot_backfill(
+        i.table("kev_rows"), i.table("url_feed_lines"), _warehouse(spark, "backfill"),
+        start, end, i.loaded_at)
+    return spark.createDataFrame(report.collect(), report.schema)
+
+
+def star_schema_build(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Load the snapshots once, then build, check and overwrite the marts
+    from the stored raw tables; rows per mart."""
+    from vigil.plans.star_schema import build_star_schema
+    i = Inputs(spark, root, as_of)
+    wh = _warehouse(spark, "star-schema")
+    snapshot_load.daily_snapshot_load(i.table("kev_rows"), i.table("url_feed_lines"), wh,
+                                      i.loaded_at).collect()
+    raw_kev = spark.read.parquet(f"{wh}/raw/kev")
+    raw_urls = spark.read.parquet(f"{wh}/raw/urlhaus_recent")
+    report, _checks = build_star_schema(raw_kev, raw_urls, wh, as_of)
+    return report
+
+
+def guardrail_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Post-load guardrails with a written run artifact."""
+    from vigil.plans.guardrails import run_guardrails
+    i = Inputs(spark, root, as_of)
+    return run_guardrails(i.snapshot_datasets(), i.messages, i.raw_events, as_of,
+                          f"{_warehouse(spark, 'guardrails')}/results")
+
+
+def archive_replay(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+                   start: tuple[str, str] | None = None,
+                   end: tuple[str, str] | None = None) -> DataFrame:
+    """Rebuild the keyed raw event table from the archive's (dt, hour) range
+    and write it; invalid lines are skipped and counted."""
+    from pyspark.sql import Observation
+    from vigil.plans.replay import replay_archive
+    from vigil.sinks import VersionedTable
+    i = Inputs(spark, root, as_of)
+    invalid = Observation("archive_lines")
+    table = VersionedTable(spark, f"{_warehouse(spark, 'archive-replay')}/raw_events")
+    table.publish(replay_archive(i.table("event_archive_lines"), as_of, start, end, invalid))
+    return table.read()
+
+
+def event_history_rebuild(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Rebuild the keyed raw event table from archive plus topic, each record
+    applied once; writes the table and the per-offset origin."""
+    from vigil.plans.replay import history_records, rebuild_history
+    from vigil.sinks import VersionedTable
+    i = Inputs(spark, root, as_of)
+    wh = _warehouse(spark, "history-rebuild")
+    recs = history_records(i.table("event_archive_lines"),
+                           records.normalized_messages(i.messages, as_of, distinct=False),
+                           as_of)
+    recs.select(*records.MESSAGE_KEY, "origin").write.parquet(f"{wh}/record_origin")
+    table = VersionedTable(spark, f"{wh}/raw_events")
+    table.publish(rebuild_history(recs))
+    return table.read()
+
+
+def incremental_fact_chain(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+                           lookback: dt.timedelta = DEFAULT_LOOKBACK) -> DataFrame:
+    """The event fact after refreshing it once per arrival day."""
+    from vigil.plans.event_fact import daily_fact_chain
+    from vigil.sinks import VersionedTable
+    i = Inputs(spark, root, as_of)
+    valid = records.normalized_messages(i.messages, as_of, distinct=False)
+    wh = _warehouse(spark, "fact-chain")
+    fact = VersionedTable(spark, f"{wh}/event_fact")
+    return daily_fact_chain(valid, fact, f"{wh}/records", lookback)
+
+
+def lookback_misses(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Event ids the day-by-day fact holds stale or not at all."""
+    from vigil.plans.event_fact import lookback_misses as misses
+    i = Inputs(spark, root, as_of)
+    return misses(i.raw_events, incremental_fact_chain(spark, root, as_of))
