@@ -546,3 +546,104 @@ def lookback_misses(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Data
     from vigil.plans.event_fact import lookback_misses as misses
     i = Inputs(spark, root, as_of)
     return misses(i.raw_events, incremental_fact_chain(spark, root, as_of))
+
+
+# -- streaming jobs -----------------------------------------------------------
+
+def _await(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_event_ingest(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Consume the landed topic as a stream from its start: archive each
+    micro-batch by flush hour, quarantine invalid records and upsert the
+    keyed raw event table; returns the table."""
+    from vigil.streaming import ingest
+    configure(spark)
+    wh = _warehouse(spark, "ingest")
+    stream = ingest.topic_file_stream(spark, root, "topic_messages.parquet")
+    _await(ingest.start_ingest(stream, wh, f"{wh}/checkpoint", as_of))
+    table = ingest.ingested_table(spark, wh)
+    if table is None:
+        return spark.createDataFrame([], Inputs(spark, root).raw_events.schema)
+    return table
+
+
+def _publish(spark: SparkSession, root: str, horizon, label: str) -> DataFrame:
+    from vigil.streaming import publish
+    configure(spark)
+    wh = _warehouse(spark, label)
+    lines = publish.url_list_stream(spark, root, "url_list_lines.parquet")
+    _await(publish.start_publisher(lines, wh, f"{wh}/checkpoint", horizon))
+    try:
+        return publish.published(spark, wh)
+    except Exception:
+        return spark.createDataFrame([], publish.PUBLICATION_SCHEMA + ", value string")
+
+
+def url_list_event_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Publish each listed URL once, at the first poll listing it."""
+    return _publish(spark, root, None, "publish")
+
+
+def url_list_repeat_expiry(spark: SparkSession, root: str,
+                           horizon: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """Publish listed URLs, again after ``horizon`` since their previous
+    publication."""
+    return _publish(spark, root, horizon, "publish-expiry").select(
+        "event_id", "url", "polled_at")
+
+
+def live_host_event_counts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per host, distinct records, distinct event ids and latest broker
+    time, maintained by two checkpointed streaming aggregations."""
+    from pyspark.sql import functions as F
+    from vigil.streaming import ingest, live
+    configure(spark)
+    wh = _warehouse(spark, "live-hosts")
+    for name, build in (("records", live.host_record_counts),
+                        ("events", live.host_event_counts)):
+        stream = ingest.topic_file_stream(spark, root, "topic_messages.parquet")
+        _await(live.start_complete(build(stream, as_of), f"{wh}/{name}",
+                                   f"{wh}/checkpoint-{name}"))
+    rec = live.read_latest(spark, f"{wh}/records")
+    ev = live.read_latest(spark, f"{wh}/events")
+    if rec is None or ev is None:
+        return spark.createDataFrame(
+            [], "host string, records bigint, events bigint, last_msg_time timestamp")
+    return rec.join(ev, "host", "full_outer").select(
+        "host", F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+        F.coalesce("events", F.lit(0)).cast("bigint").alias("events"), "last_msg_time")
+
+
+def live_hourly_delivery_counts(spark: SparkSession, root: str,
+                                as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per hour of broker time: distinct, valid and rejected records."""
+    from vigil.streaming import ingest, live
+    configure(spark)
+    wh = _warehouse(spark, "live-hourly")
+    stream = ingest.topic_file_stream(spark, root, "topic_messages.parquet")
+    _await(live.start_complete(live.hourly_delivery_counts(stream, as_of), f"{wh}/hourly",
+                               f"{wh}/checkpoint"))
+    out = live.read_latest(spark, f"{wh}/hourly")
+    if out is None:
+        return spark.createDataFrame(
+            [], "window_start timestamp, records bigint, valid bigint, rejected bigint")
+    return out
+
+
+def live_event_time_windows(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+                            lateness: str = "2 hours") -> DataFrame:
+    """Hourly event counts by event time with bounded lateness; windows are
+    emitted once the watermark has passed them."""
+    from vigil.streaming import ingest, live
+    configure(spark)
+    wh = _warehouse(spark, "live-event-time")
+    stream = ingest.topic_file_stream(spark, root, "topic_messages.parquet")
+    _await(live.start_append(live.event_time_windows(stream, as_of, lateness),
+                             f"{wh}/windows", f"{wh}/checkpoint"))
+    return spark.read.schema(
+        "window_start timestamp, window_end timestamp, events bigint"
+    ).parquet(f"{wh}/windows")

@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -38,39 +40,57 @@ def read_or_none(spark: SparkSession, path: str, schema: str | None = None):
 
 
 class VersionedTable:
-    """A table replaced as a whole: ``<root>/v=<n>/`` folders."""
+    """A table replaced as a whole: ``<root>/v=<n>-<attempt>/`` folders.
+
+    Every write goes to a new folder, so nothing is ever overwritten or
+    deleted; a failed attempt leaves a folder without ``_SUCCESS`` that
+    readers ignore."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.root)
+        self._hpath = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._hpath(self.root)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _versions(self) -> list[int]:
+    def _complete(self) -> dict[int, str]:
+        """Committed versions and their folders (first attempt name wins)."""
         if not self._fs.exists(self._path):
-            return []
-        out = []
+            return {}
+        out: dict[int, str] = {}
         for st in self._fs.listStatus(self._path):
             name = st.getPath().getName()
-            if name.startswith("v=") and name[2:].isdigit():
-                done = self.spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-                if self._fs.exists(done):
-                    out.append(int(name[2:]))
-        return sorted(out)
+            number = name[2:].split("-", 1)[0]
+            if not (name.startswith("v=") and number.isdigit()):
+                continue
+            if self._fs.exists(self._hpath(st.getPath(), "_SUCCESS")):
+                v = int(number)
+                if v not in out or name < out[v]:
+                    out[v] = name
+        return out
 
     def latest_version(self) -> int | None:
-        versions = self._versions()
-        return versions[-1] if versions else None
+        versions = self._complete()
+        return max(versions) if versions else None
+
+    def has_version(self, version: int) -> bool:
+        return version in self._complete()
 
     def read(self, version: int | None = None) -> DataFrame | None:
-        version = self.latest_version() if version is None else version
-        if version is None:
+        versions = self._complete()
+        if not versions:
             return None
-        return self.spark.read.parquet(f"{self.root}/v={version:06d}")
+        version = max(versions) if version is None else version
+        return self.spark.read.parquet(f"{self.root}/{versions[version]}")
 
-    def publish(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version; it becomes visible once the
-        write has committed its ``_SUCCESS`` marker."""
+    def publish(self, df: DataFrame, version: int | None = None) -> int:
+        """Write ``df`` as the next version (or as ``version``, which must be
+        newer than the latest); it becomes visible once the write has
+        committed its ``_SUCCESS`` marker."""
         latest = self.latest_version()
-        version = 1 if latest is None else latest + 1
-        df.write.mode("errorifexists").parquet(f"{self.root}/v={version:06d}")
+        if version is None:
+            version = 1 if latest is None else latest + 1
+        elif latest is not None and version <= latest:
+            raise ValueError(f"version {version} is not newer than {latest}")
+        attempt = uuid.uuid4().hex[:8]
+        df.write.mode("errorifexists").parquet(f"{self.root}/v={version:06d}-{attempt}")
         return version
