@@ -277,3 +277,99 @@ def host(url):
 
 def is_nan(x):
     return isinstance(x, float) and math.isnan(x)
+
+
+# -- marts, profiles and reports --------------------------------------------------
+
+def kev_parse_report(root):
+    out = {}
+    for r in rows(root, "kev_rows"):
+        d = out.setdefault(r["run_date"], [0, 0, 0, 0, 0, 0, set()])
+        cve, vendor, product = (space_trim(na(r[c])) for c in ("cveID", "vendorProject",
+                                                                 "product"))
+        d[0] += 1
+        d[1] += cve is None
+        d[2] += vendor is None
+        d[3] += product is None
+        d[4] += na(r["dateAdded"]) is not None and kev_date(r["dateAdded"]) is None
+        d[5] += na(r["dueDate"]) is not None and kev_date(r["dueDate"]) is None
+        if cve is not None:
+            d[6].add(cve)
+    return {k: tuple(v[:6]) + (len(v[6]),) for k, v in out.items()}
+
+
+def fact_kev(root):
+    return [r for r in stg_kev(root) if r["cve_id"] is not None]
+
+
+def dim_product(root):
+    return {(r["vendor_project"], r["product"]) for r in stg_kev(root)
+            if r["vendor_project"] is not None and r["product"] is not None}
+
+
+def top_vendors(root, n=5):
+    dims = {}
+    for v, p in dim_product(root):
+        dims.setdefault(md5(f"{v}|{p}"), []).append(v)
+    counts = {}
+    for r in fact_kev(root):
+        key = md5(f"{r['vendor_project'] or ''}|{r['product'] or ''}")
+        for v in dims.get(key, [None]):
+            counts[v] = counts.get(v, 0) + 1
+    ranked = sorted(((("unknown" if v is None else v), c) for v, c in counts.items()),
+                    key=lambda x: (-x[1], x[0].encode()))
+    return ranked[:n]
+
+
+def catalog_changes(root):
+    snaps = {}
+    for r in stg_kev(root):
+        s = snaps.setdefault(r["run_date"], set())
+        if r["cve_id"] is not None:
+            s.add(r["cve_id"])
+    dates = sorted(d for d in snaps if d is not None)
+    return {d: (p, len(snaps[d]), len(snaps[d] - snaps[p]), len(snaps[p] - snaps[d]))
+            for p, d in zip(dates, dates[1:])}
+
+
+def url_history(root):
+    per = {}
+    for r in stg_urlhaus(root):
+        if r["url"] is not None:
+            per.setdefault(r["url"], []).append((r["run_date"], r["url_status"]))
+    out = {}
+    for url, obs in per.items():
+        days = [d for d, _ in obs]
+        last = max(days)
+        statuses = [s for d, s in obs if d == last and s is not None]
+        off = [d for d, s in obs if s == "offline"]
+        on = [d for d, s in obs if s == "online"]
+        out[url] = (min(days), last, len(set(days)), max(statuses, key=str.encode)
+                    if statuses else None, bool(off and on and max(off) > min(on)))
+    return out
+
+
+def overdue_by_vendor(root, today):
+    s = stg_kev(root)
+    latest = max(r["run_date"] for r in s)
+    out = {}
+    for r in s:
+        if r["run_date"] != latest or r["cve_id"] is None:
+            continue
+        d = out.setdefault(r["vendor_project"], [set(), set(), None])
+        d[0].add(r["cve_id"])
+        if r["due_date"] is not None and r["due_date"] < today:
+            d[1].add(r["cve_id"])
+            d[2] = r["due_date"] if d[2] is None else min(d[2], r["due_date"])
+    return {k: (len(a), len(b), c) for k, (a, b, c) in out.items()}
+
+
+def archive_inventory(root):
+    out = {}
+    for r in rows(root, "event_archive_lines"):
+        d = out.setdefault((r["dt"], r["hour"]), [set(), 0, set()])
+        o = json.loads(r["line"])
+        d[0].add(r["object_key"])
+        d[1] += 1
+        d[2].add((o["_kafka_topic"], o["_kafka_partition"], o["_kafka_offset"]))
+    return {k: (len(a), b, len(c), b - len(c)) for k, (a, b, c) in out.items()}
