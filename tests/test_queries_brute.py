@@ -80,3 +80,25 @@ def test_event_fact_summaries(spark, root):
     assert {h for h, c in counts.items() if c >= 0.01 * n} <= set(got)
     assert all(counts[h] >= 0.009 * n and counts[h] - 0.001 * n <= c <= counts[h]
                for h, c in got.items())
+
+
+def test_added_reports(spark, root):
+    per = {}
+    for r in B.stg_urlhaus(root):
+        d = per.setdefault(r["reporter"], [0, set(), []])
+        d[0] += 1
+        if r["url"] is not None:
+            d[1].add(r["url"])
+        d[2].append((r["run_date"], r["url_status"]))
+    want = {k: (n, len(u), min(x for x, _ in o), max(x for x, _ in o),
+                sum(1 for _, s in o if s == "online")) for k, (n, u, o) in per.items()}
+    got = {r.reporter: (r.rows, r.distinct_urls, r.first_seen, r.last_seen, r.online_rows)
+           for r in Q.reporter_activity(spark, root).collect()}
+    assert got == want
+    mix = Q.event_source_mix(spark, root).collect()
+    raw = B.raw_events(root, AS_OF)
+    assert sum(r.events for r in mix) == len(raw)
+    days = {}
+    for r in mix:
+        days[r.day] = days.get(r.day, 0) + r.share
+    assert all(abs(v - 1) < 1e-4 for v in days.values())

@@ -263,3 +263,26 @@ def approx_top_hosts(event_fact: DataFrame, share: float = 0.01) -> DataFrame:
     return (per_host.crossJoin(total)
             .filter(F.col("approx_count") >= F.col("_n") * F.lit(share))
             .select("host", "approx_count"))
+
+
+def reporter_activity(stg_urlhaus: DataFrame) -> DataFrame:
+    """Per reporter (NULL its own row) over the URL snapshots: snapshot rows,
+    distinct URLs, first and last run date, and rows still online — who feeds
+    the list and how much of it stays live."""
+    return stg_urlhaus.groupBy("reporter").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_distinct("url").cast("bigint").alias("distinct_urls"),
+        F.min("run_date").alias("first_seen"),
+        F.max("run_date").alias("last_seen"),
+        F.count_if(F.col("url_status") == "online").cast("bigint").alias("online_rows"))
+
+
+def event_source_mix(raw_events: DataFrame) -> DataFrame:
+    """Per UTC day of ingested_at and source value: raw events and their
+    share of the day, to see when records from unexpected sources arrive."""
+    per = (raw_events.groupBy(utc_date("ingested_at").alias("day"), "source")
+           .agg(F.count(F.lit(1)).cast("bigint").alias("events")))
+    # The window runs over one row per (day, source) pair.
+    day_total = F.sum("events").over(Window.partitionBy("day"))
+    return per.select("day", "source", "events",
+                      F.round(F.col("events") / day_total, 6).alias("share"))

@@ -647,3 +647,15 @@ def live_event_time_windows(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     return spark.read.schema(
         "window_start timestamp, window_end timestamp, events bigint"
     ).parquet(f"{wh}/windows")
+
+
+# -- added reports ------------------------------------------------------------
+
+def reporter_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per URL-feed reporter: rows, distinct URLs, span and rows online."""
+    return analytics.reporter_activity(Inputs(spark, root).stg_urlhaus)
+
+
+def event_source_mix(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per day of ingestion and source value: raw events and share of the day."""
+    return analytics.event_source_mix(Inputs(spark, root, as_of).raw_events)
