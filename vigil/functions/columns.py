@@ -16,7 +16,7 @@ __all__ = [
     "na_to_null", "blank_to_null", "strip_whitespace", "md5_key",
     "surrogate_key", "event_id_for_url", "url_host", "micros_between",
     "minutes_since", "round_half_up", "ts_literal", "parse_iso_timestamp",
-    "parse_feed_date", "parse_feed_timestamp", "json_object_text",
+    "parse_feed_date", "parse_feed_timestamp", "json_object_text", "json_starts_object",
     "json_string_field", "missing_to_null", "utc_date", "hour_bucket",
     "as_utc",
 ]
@@ -150,11 +150,21 @@ def parse_feed_timestamp(c) -> Column:
                   F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")))
 
 
+_JSON_SPACE = " \t\r\n"
+
+
+def json_starts_object(c) -> Column:
+    """True when the text's first non-whitespace character is '{'."""
+    return F.ltrim(_c(c), F.lit(_JSON_SPACE)).startswith("{")
+
+
 def json_object_text(c) -> Column:
-    """True when the text has the outer shape of one JSON object; combined
-    with a successful strict parse this rejects arrays, scalars and trailing
-    garbage after the closing brace."""
-    return _c(c).rlike(r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$")
+    """True when the text has the outer shape of one JSON object: '{' first
+    and '}' last, ignoring JSON whitespace. With a successful strict parse
+    this rejects arrays, scalars and trailing garbage after the object. Only
+    the ends of the text are inspected, however long it is."""
+    c = _c(c)
+    return json_starts_object(c) & F.rtrim(c, F.lit(_JSON_SPACE)).endswith("}")
 
 
 def json_string_field(v: Column, path: str) -> Column:

@@ -25,7 +25,7 @@ from vigil.plans import snapshot_load
 from vigil.session import configure
 from vigil.sources import kev as kev_source
 from vigil.sources import records, url_feed, url_list
-from vigil.sources.tables import read_table
+from vigil.sources.tables import read_table, spread
 
 # The instant windowed queries are evaluated at unless told otherwise: the end
 # of the covered feed span, so repeated runs over the same landing agree.
@@ -42,8 +42,12 @@ class Inputs:
         self.as_of = as_of
         self.loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
 
+    # Inputs whose per-row decoding (JSON, CSV splitting) dominates the cost.
+    DECODED = ("topic_messages", "event_archive_lines", "url_feed_lines")
+
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        df = read_table(self.spark, self.root, name)
+        return spread(df) if name in self.DECODED else df
 
     # -- snapshot side --------------------------------------------------------
     @cached_property

@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.columns import (
-    json_object_text, json_string_field, missing_to_null, parse_iso_timestamp,
-    ts_literal)
+    json_object_text, json_starts_object, json_string_field, missing_to_null,
+    parse_iso_timestamp, ts_literal)
 
 EVENT_FIELDS = ["event_id", "event_time", "ingested_at", "source", "url", "feed",
                 "payload"]
@@ -37,13 +37,16 @@ def _time_text(v: Column, path: str) -> Column:
 def decode_body(df: DataFrame, body: str, as_of) -> DataFrame:
     """Add the decoded event fields, ``valid`` and ``reason`` to ``df``.
 
-    ``body`` names the JSON text column. The variant column ``__v`` is kept
-    for callers that read more fields; drop it before writing."""
+    ``body`` names the JSON text column. The text is parsed once into the
+    variant column ``__v`` (kept for callers that read more fields; drop it
+    before writing). The decoded fields are produced by a one-element
+    ``inline``: filters on them are not pushed below it, so a later
+    ``filter("valid")`` does not make the optimizer re-parse the JSON for
+    every reference inside the predicate."""
     text = F.col(body)
-    v = F.try_parse_json(text)
-    df = df.withColumn("__v", v)
+    df = df.withColumn("__v", F.try_parse_json(text))
     v = F.col("__v")
-    looks_object = text.rlike(r"^[ \t\r\n]*\{")
+    looks_object = json_starts_object(text)
     strict = v.isNotNull() & (~looks_object | json_object_text(text))
     event_id = json_string_field(v, "$.event_id")
     et_text, it_text = _time_text(v, "$.event_time"), _time_text(v, "$.ingested_at")
@@ -57,8 +60,7 @@ def decode_body(df: DataFrame, body: str, as_of) -> DataFrame:
               .when(bad_time, "bad_time"))
     payload = F.try_variant_get(v, "$.payload", "variant")
     source = missing_to_null(F.try_variant_get(v, "$.source", "string"))
-    return df.select(
-        "*",
+    decoded = F.struct(
         event_id.alias("event_id"),
         F.coalesce(et, it).alias("event_time"),
         F.coalesce(it, ts_literal(as_of)).alias("ingested_at"),
@@ -69,6 +71,7 @@ def decode_body(df: DataFrame, body: str, as_of) -> DataFrame:
         reason.isNull().alias("valid"),
         reason.alias("reason"),
     )
+    return df.select("*", F.inline(F.array(decoded)))
 
 
 MESSAGE_KEY = ["_kafka_topic", "_kafka_partition", "_kafka_offset"]

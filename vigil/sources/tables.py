@@ -11,3 +11,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``{root}/{name}.parquet``; column pruning and filters reach the scan."""
     configure(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Round-robin a scan over the session's parallelism when it yields fewer
+    partitions than that, so CPU-heavy decoding uses every core when the
+    landing is a few large files. A landing that already splits into enough
+    partitions is returned unchanged, with no extra shuffle."""
+    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
