@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,25 +86,39 @@ def _one_fetch_urls(urls: DataFrame) -> DataFrame:
     return urls.filter(~F.col("file_name").contains(REFETCH_MARK))
 
 
+def _collected(report: DataFrame) -> DataFrame:
+    spark = report.sparkSession
+    return spark.createDataFrame(report.orderBy("run_date").collect(), report.schema)
+
+
 def daily_snapshot_load(kev_rows: DataFrame, url_lines: DataFrame, warehouse: str,
                         loaded_at=None) -> DataFrame:
     """Load every run date present in the inputs: bronze per feed
     (partitioned by run_date, replacing only the dates written) and append
-    to the raw tables. Returns the per-date load report."""
+    to the raw tables. Returns the per-date load report.
+
+    The parsed rows feed four writes and the report, so they are persisted
+    (memory and disk) for the duration of the job and released after."""
     kev, urls, _, failed = parsed_snapshots(kev_rows, url_lines)
     stamp = _loaded_at(loaded_at)
-    kev_ok = kev.join(failed, "run_date", "left_anti")
-    urls_ok = urls.join(failed, "run_date", "left_anti")
-    write_partitions(_one_fetch_kev(kev_ok), f"{warehouse}/bronze/kev")
-    write_partitions(_one_fetch_urls(urls_ok).drop("line_no"), f"{warehouse}/bronze/urlhaus")
-    append_partitions(kev_ok.select(*RAW_KEV_COLUMNS, stamp.alias("ingested_at")),
-                      f"{warehouse}/raw/kev")
-    append_partitions(urls_ok.select(*RAW_URL_COLUMNS, stamp.alias("ingested_at")),
-                      f"{warehouse}/raw/urlhaus_recent")
-    dates = (kev_rows.select(F.col("run_date").cast("date").alias("run_date"))
-             .unionByName(url_lines.select(F.col("run_date").cast("date").alias("run_date")))
-             .distinct())
-    return load_report(dates, kev_ok, urls_ok, failed)
+    kev_ok = kev.join(failed, "run_date", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+    urls_ok = urls.join(failed, "run_date", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_partitions(_one_fetch_kev(kev_ok), f"{warehouse}/bronze/kev")
+        write_partitions(_one_fetch_urls(urls_ok).drop("line_no"),
+                         f"{warehouse}/bronze/urlhaus")
+        append_partitions(kev_ok.select(*RAW_KEV_COLUMNS, stamp.alias("ingested_at")),
+                          f"{warehouse}/raw/kev")
+        append_partitions(urls_ok.select(*RAW_URL_COLUMNS, stamp.alias("ingested_at")),
+                          f"{warehouse}/raw/urlhaus_recent")
+        dates = (kev_rows.select(F.col("run_date").cast("date").alias("run_date"))
+                 .unionByName(url_lines.select(F.col("run_date").cast("date")
+                                               .alias("run_date")))
+                 .distinct())
+        return _collected(load_report(dates, kev_ok, urls_ok, failed))
+    finally:
+        kev_ok.unpersist()
+        urls_ok.unpersist()
 
 
 def snapshot_backfill(kev_rows: DataFrame, url_lines: DataFrame, warehouse: str,
@@ -118,28 +133,35 @@ def snapshot_backfill(kev_rows: DataFrame, url_lines: DataFrame, warehouse: str,
     kev_rows, url_lines = kev_rows.filter(in_range), url_lines.filter(in_range)
     kev, urls, _, failed = parsed_snapshots(kev_rows, url_lines)
     stamp = _loaded_at(loaded_at)
-    kev_ok = _one_fetch_kev(kev.join(failed, "run_date", "left_anti"))
-    urls_ok = _one_fetch_urls(urls.join(failed, "run_date", "left_anti"))
-    write_partitions(kev_ok, f"{warehouse}/bronze/kev")
-    write_partitions(urls_ok.drop("line_no"), f"{warehouse}/bronze/urlhaus")
-    write_partitions(kev_ok.select(*RAW_KEV_COLUMNS, stamp.alias("ingested_at")),
-                     f"{warehouse}/raw/kev")
-    write_partitions(urls_ok.select(*RAW_URL_COLUMNS, stamp.alias("ingested_at")),
-                     f"{warehouse}/raw/urlhaus_recent")
-    spark = kev_rows.sparkSession
-    calendar = spark.range(1).select(
-        F.explode(F.sequence(F.lit(start), F.lit(end))).alias("run_date"))
-    present = (kev_rows.select(F.col("run_date").cast("date").alias("run_date"))
-               .unionByName(url_lines.select(F.col("run_date").cast("date")
-                                             .alias("run_date"))).distinct()
-               .withColumn("present", F.lit(True)))
-    report = load_report(calendar, kev_ok, urls_ok, failed).join(
-        present, "run_date", "left")
-    zero = F.lit(0).cast("bigint")
-    missing = F.col("present").isNull()
-    return report.select(
-        "run_date",
-        F.when(missing, "missing").otherwise(F.col("status")).alias("status"),
-        F.when(missing, zero).otherwise(F.col("kev_rows_loaded")).alias("kev_rows_loaded"),
-        F.when(missing, zero).otherwise(F.col("urlhaus_rows_loaded"))
-        .alias("urlhaus_rows_loaded")).orderBy("run_date")
+    kev_ok = _one_fetch_kev(kev.join(failed, "run_date", "left_anti")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    urls_ok = _one_fetch_urls(urls.join(failed, "run_date", "left_anti")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_partitions(kev_ok, f"{warehouse}/bronze/kev")
+        write_partitions(urls_ok.drop("line_no"), f"{warehouse}/bronze/urlhaus")
+        write_partitions(kev_ok.select(*RAW_KEV_COLUMNS, stamp.alias("ingested_at")),
+                         f"{warehouse}/raw/kev")
+        write_partitions(urls_ok.select(*RAW_URL_COLUMNS, stamp.alias("ingested_at")),
+                         f"{warehouse}/raw/urlhaus_recent")
+        spark = kev_rows.sparkSession
+        calendar = spark.range(1).select(
+            F.explode(F.sequence(F.lit(start), F.lit(end))).alias("run_date"))
+        present = (kev_rows.select(F.col("run_date").cast("date").alias("run_date"))
+                   .unionByName(url_lines.select(F.col("run_date").cast("date")
+                                                 .alias("run_date"))).distinct()
+                   .withColumn("present", F.lit(True)))
+        report = load_report(calendar, kev_ok, urls_ok, failed).join(
+            present, "run_date", "left")
+        zero = F.lit(0).cast("bigint")
+        missing = F.col("present").isNull()
+        return _collected(report.select(
+            "run_date",
+            F.when(missing, "missing").otherwise(F.col("status")).alias("status"),
+            F.when(missing, zero).otherwise(F.col("kev_rows_loaded"))
+            .alias("kev_rows_loaded"),
+            F.when(missing, zero).otherwise(F.col("urlhaus_rows_loaded"))
+            .alias("urlhaus_rows_loaded")))
+    finally:
+        kev_ok.unpersist()
+        urls_ok.unpersist()

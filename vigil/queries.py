@@ -36,11 +36,25 @@ class Inputs:
     """Lazily built shared frames for one query run over one landing root."""
 
     def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                 loaded_at=None):
+                 loaded_at=None, materialize: bool = False):
         self.spark = configure(spark)
         self.root = root
         self.as_of = as_of
         self.loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
+        self.materialize = materialize
+        self._folder = None
+
+    def _stored(self, name: str, df: DataFrame) -> DataFrame:
+        """With ``materialize``, write a relation that several outputs share
+        once to this run's folder and read it back, so each consumer scans
+        the stored table instead of re-deriving it from the landing."""
+        if not self.materialize:
+            return df
+        if self._folder is None:
+            self._folder = _warehouse(self.spark, "relations")
+        path = f"{self._folder}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     # Inputs whose per-row decoding (JSON, CSV splitting) dominates the cost.
     DECODED = ("topic_messages", "event_archive_lines", "url_feed_lines")
@@ -61,11 +75,11 @@ class Inputs:
 
     @cached_property
     def stg_kev(self) -> DataFrame:
-        return staging.stg_kev(self.raw_kev)
+        return self._stored("stg_kev", staging.stg_kev(self.raw_kev))
 
     @cached_property
     def stg_urlhaus(self) -> DataFrame:
-        return staging.stg_urlhaus(self.raw_urls)
+        return self._stored("stg_urlhaus", staging.stg_urlhaus(self.raw_urls))
 
     @cached_property
     def dim_vendor(self) -> DataFrame:
@@ -99,7 +113,7 @@ class Inputs:
     @cached_property
     def raw_events(self) -> DataFrame:
         valid = records.normalized_messages(self.messages, self.as_of, distinct=False)
-        return fold_topic_records(valid)
+        return self._stored("raw_events", fold_topic_records(valid))
 
     @cached_property
     def event_fact(self) -> DataFrame:
@@ -294,7 +308,7 @@ def vendor_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Row counts of raw and mart relations side by side."""
-    i = Inputs(spark, root, as_of)
+    i = Inputs(spark, root, as_of, materialize=True)
     return analytics.table_row_counts([
         ("raw_kev", i.stg_kev), ("raw_urlhaus_recent", i.stg_urlhaus),
         ("raw_events", i.raw_events), ("fact_kev", i.fact_kev),
@@ -420,7 +434,7 @@ def check_consumer_lag(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> D
 
 def quality_suite_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The 42 configured checks, one result row per check."""
-    i = Inputs(spark, root, as_of)
+    i = Inputs(spark, root, as_of, materialize=True)
     return quality.run_checks(i.relations(), quality.default_suite(), as_of)
 
 
@@ -497,7 +511,7 @@ def star_schema_build(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
 def guardrail_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Post-load guardrails with a written run artifact."""
     from vigil.plans.guardrails import run_guardrails
-    i = Inputs(spark, root, as_of)
+    i = Inputs(spark, root, as_of, materialize=True)
     return run_guardrails(i.snapshot_datasets(), i.messages, i.raw_events, as_of,
                           f"{_warehouse(spark, 'guardrails')}/results")
 
@@ -554,6 +568,10 @@ def lookback_misses(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Data
 
 # -- streaming jobs -----------------------------------------------------------
 
+def _parallelism(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def _await(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -567,7 +585,8 @@ def stream_event_ingest(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     from vigil.streaming import ingest
     configure(spark)
     wh = _warehouse(spark, "ingest")
-    stream = ingest.topic_file_stream(spark, root, "topic_messages.parquet")
+    stream = ingest.topic_file_stream(spark, root, "topic_messages.parquet",
+                                         min_partitions=_parallelism(spark))
     _await(ingest.start_ingest(stream, wh, f"{wh}/checkpoint", as_of))
     table = ingest.ingested_table(spark, wh)
     if table is None:
@@ -609,7 +628,8 @@ def live_host_event_counts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
     wh = _warehouse(spark, "live-hosts")
     for name, build in (("records", live.host_record_counts),
                         ("events", live.host_event_counts)):
-        stream = ingest.topic_file_stream(spark, root, "topic_messages.parquet")
+        stream = ingest.topic_file_stream(spark, root, "topic_messages.parquet",
+                                         min_partitions=_parallelism(spark))
         _await(live.start_complete(build(stream, as_of), f"{wh}/{name}",
                                    f"{wh}/checkpoint-{name}"))
     rec = live.read_latest(spark, f"{wh}/records")
@@ -628,7 +648,8 @@ def live_hourly_delivery_counts(spark: SparkSession, root: str,
     from vigil.streaming import ingest, live
     configure(spark)
     wh = _warehouse(spark, "live-hourly")
-    stream = ingest.topic_file_stream(spark, root, "topic_messages.parquet")
+    stream = ingest.topic_file_stream(spark, root, "topic_messages.parquet",
+                                         min_partitions=_parallelism(spark))
     _await(live.start_complete(live.hourly_delivery_counts(stream, as_of), f"{wh}/hourly",
                                f"{wh}/checkpoint"))
     out = live.read_latest(spark, f"{wh}/hourly")
@@ -645,7 +666,8 @@ def live_event_time_windows(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     from vigil.streaming import ingest, live
     configure(spark)
     wh = _warehouse(spark, "live-event-time")
-    stream = ingest.topic_file_stream(spark, root, "topic_messages.parquet")
+    stream = ingest.topic_file_stream(spark, root, "topic_messages.parquet",
+                                         min_partitions=_parallelism(spark))
     _await(live.start_append(live.event_time_windows(stream, as_of, lateness),
                              f"{wh}/windows", f"{wh}/checkpoint"))
     return spark.read.schema(

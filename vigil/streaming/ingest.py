@@ -28,6 +28,7 @@ from vigil.functions.columns import json_object_text, ts_literal
 from vigil.operators.events import RAW_EVENT_COLUMNS, TOPIC_ORDER, fold_events, merge_folded
 from vigil.sinks import VersionedTable
 from vigil.sources.records import MESSAGE_KEY, decode_messages
+from vigil.sources.tables import spread
 
 TOPIC_SCHEMA = ("msg_topic string, msg_partition int, msg_offset bigint, "
                 "msg_time timestamp, msg_key binary, msg_value string")
@@ -35,23 +36,31 @@ ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
 
 def topic_file_stream(spark: SparkSession, landing: str, pattern: str = "*.parquet",
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Topic records landed as Parquet files with the topic's columns."""
+                      max_files_per_trigger: int | None = None,
+                      min_partitions: int | None = None) -> DataFrame:
+    """Topic records landed as Parquet files with the topic's columns. With
+    ``min_partitions`` each micro-batch is spread round-robin over that many
+    tasks, for landings made of a few large files."""
     reader = (spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", pattern))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing)
+    stream = reader.parquet(landing)
+    return stream.repartition(min_partitions) if min_partitions else stream
 
 
 def topic_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
-                       max_offsets_per_trigger: int | None = None) -> DataFrame:
+                       max_offsets_per_trigger: int | None = None,
+                       min_partitions: int | None = None) -> DataFrame:
     """The event topic read from Kafka from the earliest offset, renamed to
-    the landed topic columns (needs the Kafka connector on the classpath)."""
+    the landed topic columns (needs the Kafka connector on the classpath).
+    ``min_partitions`` lets the source split large offset ranges."""
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic).option("startingOffsets", "earliest"))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    if min_partitions:
+        reader = reader.option("minPartitions", min_partitions)
     return reader.load().select(
         F.col("topic").alias("msg_topic"), F.col("partition").alias("msg_partition"),
         F.col("offset").alias("msg_offset"), F.col("timestamp").alias("msg_time"),
@@ -97,6 +106,7 @@ class EventIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = spread(batch)
         flushed = self.clock()
         flush_ts = ts_literal(flushed)
         flush_text = F.date_format(flush_ts, ISO_MICROS)
