@@ -120,3 +120,22 @@ def test_live_views_equal_whole_table_counts(spark, small):
     got = {utc(r.window_start): (r.valid, r.rejected)
            for r in Q.live_hourly_delivery_counts(spark, small).collect()}
     assert got == {k: tuple(v) for k, v in hourly.items()}
+
+
+def test_replaying_our_archive_rebuilds_the_ingested_table(spark, small, scratch):
+    from vigil.plans.replay import replay_archive
+    landing = f"{scratch}/landing"
+    land_in_time_slices(small, "topic_messages", "msg_time", landing, 3)
+    out = f"{scratch}/out"
+    stream = ingest.topic_file_stream(spark, landing, max_files_per_trigger=1)
+    ingest.start_ingest(stream, out, f"{scratch}/ckpt", AS_OF).awaitTermination()
+    live_rows = {r.event_id: r for r in ingest.ingested_table(spark, out).collect()}
+    replayed = {r.event_id: r for r in
+                replay_archive(ingest.read_archive_lines(spark, out), AS_OF).collect()}
+    assert set(replayed) == set(live_rows)
+    once = {k for k, n in collections.Counter(
+        v["event_id"] for v in B.topic_records(small, AS_OF)[0].values()).items() if n == 1}
+    cols = ["event_time", "ingested_at", "source", "url", "feed", "payload",
+            "_kafka_topic", "_kafka_partition", "_kafka_offset"]
+    for k in once:
+        assert [replayed[k][c] for c in cols] == [live_rows[k][c] for c in cols]

@@ -158,3 +158,15 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
     return (spark.read.option("recursiveFileLookup", "false")
             .schema("value string, dt string, hour string")
             .text(f"{root.rstrip('/')}/archive"))
+
+
+def read_archive_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The archive written by this job in the shape of landed archive lines
+    (object_key, line_no, dt, hour, line), ready for replay."""
+    files = (spark.read.schema("value string, dt string, hour string")
+             .text(f"{root.rstrip('/')}/archive", wholetext=True))
+    return files.select(
+        F.col("_metadata.file_path").alias("object_key"), "dt", "hour",
+        F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n"))
+        .alias("pos", "line")).select(
+        "object_key", (F.col("pos") + 1).cast("int").alias("line_no"), "dt", "hour", "line")
