@@ -41,24 +41,32 @@ def latest_ingest(raw_events: DataFrame) -> DataFrame:
 
 
 def platform_health_summary(raw_events: DataFrame, fact_kev: DataFrame,
-                            event_fact: DataFrame, as_of) -> DataFrame:
+                            event_fact: DataFrame | None, as_of) -> DataFrame:
     """One row, also on empty inputs: counts, latest times and lags (minutes,
     two decimals, negative when the latest time is after ``as_of``, 1e9 when
-    there is nothing). Three global aggregates, each exactly one row."""
-    stream = raw_events.agg(
+    there is nothing). Global aggregates, each exactly one row, joined.
+
+    ``event_fact=None`` means the fact is the first build of the raw table
+    (its six columns, one row per event_id); its count and latest event time
+    then come from the same single pass over the raw table."""
+    fact_aggs = [F.count(F.lit(1)).alias("threat_rows_total"),
+                 F.max("event_time").alias("latest_event_time")]
+    stream_aggs = [
         F.count(F.lit(1)).alias("stream_events_total"),
         F.max("ingested_at").alias("latest_stream_ingested_at"),
         F.max("_consumer_ingested_at").alias("_latest_flush"),
-        F.count("_kafka_offset").alias("rows_with_kafka_metadata"))
+        F.count("_kafka_offset").alias("rows_with_kafka_metadata")]
     kev = fact_kev.agg(
         F.count(F.lit(1)).alias("kev_rows_total"),
         F.count_distinct("cve_id").alias("kev_unique_cves"),
         F.max("date_day").alias("latest_kev_date"))
-    fact = event_fact.agg(
-        F.count(F.lit(1)).alias("threat_rows_total"),
-        F.max("event_time").alias("latest_event_time"))
+    if event_fact is None:
+        joined = raw_events.agg(*stream_aggs, *fact_aggs).crossJoin(kev)
+    else:
+        joined = (raw_events.agg(*stream_aggs).crossJoin(kev)
+                  .crossJoin(event_fact.agg(*fact_aggs)))
     none = F.lit(NO_DATA_LAG_MINUTES)
-    return stream.crossJoin(kev).crossJoin(fact).select(
+    return joined.select(
         F.col("stream_events_total").cast("bigint"),
         "latest_stream_ingested_at",
         F.coalesce(minutes_since("latest_stream_ingested_at", as_of), none)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.columns import as_utc, ts_literal
-from vigil.sinks import append_partitions, write_partitions
+from vigil.sinks import append_partitions, run_concurrently, write_partitions
 from vigil.sources.kev import RAW_KEV_COLUMNS, parse_kev_rows
 from vigil.sources.url_feed import RAW_URL_COLUMNS, detect_delimiters, feed_rows
 
@@ -104,13 +104,16 @@ def daily_snapshot_load(kev_rows: DataFrame, url_lines: DataFrame, warehouse: st
     kev_ok = kev.join(failed, "run_date", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
     urls_ok = urls.join(failed, "run_date", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_partitions(_one_fetch_kev(kev_ok), f"{warehouse}/bronze/kev")
-        write_partitions(_one_fetch_urls(urls_ok).drop("line_no"),
-                         f"{warehouse}/bronze/urlhaus")
-        append_partitions(kev_ok.select(*RAW_KEV_COLUMNS, stamp.alias("ingested_at")),
-                          f"{warehouse}/raw/kev")
-        append_partitions(urls_ok.select(*RAW_URL_COLUMNS, stamp.alias("ingested_at")),
-                          f"{warehouse}/raw/urlhaus_recent")
+        run_concurrently(
+            lambda: write_partitions(_one_fetch_kev(kev_ok), f"{warehouse}/bronze/kev"),
+            lambda: write_partitions(_one_fetch_urls(urls_ok).drop("line_no"),
+                                     f"{warehouse}/bronze/urlhaus"),
+            lambda: append_partitions(
+                kev_ok.select(*RAW_KEV_COLUMNS, stamp.alias("ingested_at")),
+                f"{warehouse}/raw/kev"),
+            lambda: append_partitions(
+                urls_ok.select(*RAW_URL_COLUMNS, stamp.alias("ingested_at")),
+                f"{warehouse}/raw/urlhaus_recent"))
         dates = (kev_rows.select(F.col("run_date").cast("date").alias("run_date"))
                  .unionByName(url_lines.select(F.col("run_date").cast("date")
                                                .alias("run_date")))
@@ -138,12 +141,15 @@ def snapshot_backfill(kev_rows: DataFrame, url_lines: DataFrame, warehouse: str,
     urls_ok = _one_fetch_urls(urls.join(failed, "run_date", "left_anti")).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        write_partitions(kev_ok, f"{warehouse}/bronze/kev")
-        write_partitions(urls_ok.drop("line_no"), f"{warehouse}/bronze/urlhaus")
-        write_partitions(kev_ok.select(*RAW_KEV_COLUMNS, stamp.alias("ingested_at")),
-                         f"{warehouse}/raw/kev")
-        write_partitions(urls_ok.select(*RAW_URL_COLUMNS, stamp.alias("ingested_at")),
-                         f"{warehouse}/raw/urlhaus_recent")
+        run_concurrently(
+            lambda: write_partitions(kev_ok, f"{warehouse}/bronze/kev"),
+            lambda: write_partitions(urls_ok.drop("line_no"), f"{warehouse}/bronze/urlhaus"),
+            lambda: write_partitions(
+                kev_ok.select(*RAW_KEV_COLUMNS, stamp.alias("ingested_at")),
+                f"{warehouse}/raw/kev"),
+            lambda: write_partitions(
+                urls_ok.select(*RAW_URL_COLUMNS, stamp.alias("ingested_at")),
+                f"{warehouse}/raw/urlhaus_recent"))
         spark = kev_rows.sparkSession
         calendar = spark.range(1).select(
             F.explode(F.sequence(F.lit(start), F.lit(end))).alias("run_date"))

@@ -262,7 +262,9 @@ def platform_health_summary(spark: SparkSession, root: str,
                             as_of=DEFAULT_AS_OF) -> DataFrame:
     """One-row health summary of the stream table and both facts."""
     i = Inputs(spark, root, as_of)
-    return analytics.platform_health_summary(i.raw_events, i.fact_kev, i.event_fact, as_of)
+    # The event fact here is the raw table's first build: summarised in the
+    # same pass as the raw table.
+    return analytics.platform_health_summary(i.raw_events, i.fact_kev, None, as_of)
 
 
 def threat_event_trends(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,

@@ -94,3 +94,12 @@ class VersionedTable:
         attempt = uuid.uuid4().hex[:8]
         df.write.mode("errorifexists").parquet(f"{self.root}/v={version:06d}-{attempt}")
         return version
+
+
+def run_concurrently(*writes):
+    """Run independent writes as concurrent Spark jobs (one driver thread
+    each) and return their results in order; the first failure is raised."""
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+        futures = [pool.submit(w) for w in writes]
+        return [f.result() for f in futures]
