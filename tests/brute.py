@@ -257,8 +257,8 @@ def fold(records, order_key):
             cur = out[rec["event_id"]] = {k: rec[k] for k in (
                 "event_id", "event_time", "source", "url", "feed")}
         for k in ("ingested_at", "payload", "_kafka_topic", "_kafka_partition",
-                  "_kafka_offset"):
-            cur[k] = rec[k]
+                  "_kafka_offset", "_consumer_ingested_at"):
+            cur[k] = rec.get(k)
     return out
 
 
@@ -373,3 +373,74 @@ def archive_inventory(root):
         d[1] += 1
         d[2].add((o["_kafka_topic"], o["_kafka_partition"], o["_kafka_offset"]))
     return {k: (len(a), b, len(c), b - len(c)) for k, (a, b, c) in out.items()}
+
+
+# -- incremental fact, replay and rebuild -------------------------------------------
+
+FACT = ("event_id", "event_time", "ingested_at", "source", "url", "feed")
+
+
+def fact_chain(root, as_of, lookback=dt.timedelta(hours=48)):
+    valid, _ = topic_records(root, as_of)
+    recs = sorted(valid.values(), key=lambda r: (r["msg_time"], r["_kafka_partition"],
+                                                 r["_kafka_offset"]))
+    days = sorted({r["msg_time"].date() for r in recs})
+    fact = None
+    for day in days:
+        end = dt.datetime.combine(day, dt.time(), tzinfo=UTC) + dt.timedelta(days=1)
+        raw = fold([r for r in recs if r["msg_time"] < end],
+                   lambda r: (r["msg_time"], r["_kafka_partition"], r["_kafka_offset"]))
+        rows = {k: tuple(v[c] for c in FACT) for k, v in raw.items()}
+        if fact is None:
+            fact = rows
+            continue
+        m = max((v[2] for v in fact.values()), default=dt.datetime(1970, 1, 1, tzinfo=UTC))
+        bound = m - lookback
+        for k, v in rows.items():
+            if v[2] is not None and v[2] >= bound:
+                fact[k] = v
+    return fact or {}
+
+
+def lookback_increment(root, as_of, cutoff, lookback=dt.timedelta(hours=48)):
+    raw = raw_events(root, as_of)
+    target = [v for v in raw.values() if v["ingested_at"] < cutoff]
+    m = max((v["ingested_at"] for v in target), default=dt.datetime(1970, 1, 1, tzinfo=UTC))
+    return {k for k, v in raw.items() if v["ingested_at"] >= m - lookback}
+
+
+def archive_records(root, as_of):
+    out = []
+    for r in rows(root, "event_archive_lines"):
+        fields, _ = decode(r["line"], as_of)
+        if fields is None:
+            continue
+        body = fields["body"]
+        fields.update(_kafka_topic=body.get("_kafka_topic"),
+                      _kafka_partition=body.get("_kafka_partition"),
+                      _kafka_offset=body.get("_kafka_offset"),
+                      _consumer_ingested_at=iso(body["_consumer_ingested_at"]),
+                      object_key=r["object_key"], line_no=r["line_no"])
+        out.append(fields)
+    return out
+
+
+def archive_replay(root, as_of):
+    recs = archive_records(root, as_of)
+    return fold(recs, lambda r: (r["_consumer_ingested_at"], r["_kafka_partition"],
+                                 r["_kafka_offset"], r["object_key"], r["line_no"]))
+
+
+def history_rebuild(root, as_of):
+    first = {}
+    for r in sorted(archive_records(root, as_of),
+                    key=lambda r: (r["_consumer_ingested_at"], r["object_key"], r["line_no"])):
+        key = (r["_kafka_topic"], r["_kafka_partition"], r["_kafka_offset"])
+        if key not in first:
+            first[key] = dict(r, arrival=r["_consumer_ingested_at"])
+    valid, _ = topic_records(root, as_of)
+    for key, r in valid.items():
+        if key not in first:
+            first[key] = dict(r, arrival=r["msg_time"], _consumer_ingested_at=None)
+    return fold(first.values(), lambda r: (r["arrival"], r["_kafka_partition"],
+                                           r["_kafka_offset"]))

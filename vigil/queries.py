@@ -119,6 +119,13 @@ class Inputs:
     def event_fact(self) -> DataFrame:
         return refresh_fact(self.raw_events, None)
 
+    def prefetch(self, *names: str) -> "Inputs":
+        """Build (and with ``materialize``, store) several shared relations
+        as concurrent Spark jobs."""
+        from vigil.sinks import run_concurrently
+        run_concurrently(*[(lambda n=n: getattr(self, n)) for n in names])
+        return self
+
     def relations(self) -> dict[str, DataFrame]:
         return {
             "raw_events": self.raw_events, "stg_kev": self.stg_kev,
@@ -310,7 +317,8 @@ def vendor_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Row counts of raw and mart relations side by side."""
-    i = Inputs(spark, root, as_of, materialize=True)
+    i = Inputs(spark, root, as_of, materialize=True).prefetch(
+        "raw_events", "stg_kev", "stg_urlhaus")
     return analytics.table_row_counts([
         ("raw_kev", i.stg_kev), ("raw_urlhaus_recent", i.stg_urlhaus),
         ("raw_events", i.raw_events), ("fact_kev", i.fact_kev),
@@ -436,7 +444,8 @@ def check_consumer_lag(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> D
 
 def quality_suite_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The 42 configured checks, one result row per check."""
-    i = Inputs(spark, root, as_of, materialize=True)
+    i = Inputs(spark, root, as_of, materialize=True).prefetch(
+        "raw_events", "stg_kev", "stg_urlhaus")
     return quality.run_checks(i.relations(), quality.default_suite(), as_of)
 
 
@@ -513,7 +522,8 @@ def star_schema_build(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
 def guardrail_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Post-load guardrails with a written run artifact."""
     from vigil.plans.guardrails import run_guardrails
-    i = Inputs(spark, root, as_of, materialize=True)
+    i = Inputs(spark, root, as_of, materialize=True).prefetch(
+        "raw_events", "stg_kev", "stg_urlhaus")
     return run_guardrails(i.snapshot_datasets(), i.messages, i.raw_events, as_of,
                           f"{_warehouse(spark, 'guardrails')}/results")
 
