@@ -102,3 +102,85 @@ def test_added_reports(spark, root):
     for r in mix:
         days[r.day] = days.get(r.day, 0) + r.share
     assert all(abs(v - 1) < 1e-4 for v in days.values())
+
+
+def test_more_reports(spark, root):
+    # URL feed parse report.
+    det = B.delimiters(root)
+    want = {}
+    for name, f in B.feed_data_lines(root).items():
+        d = det[name]
+        kept = long_ = short = bad = 0
+        if d["status"] == "ok":
+            for _, line in f["lines"]:
+                x = B.split(line, d["delimiter"])
+                if len(x) > 9:
+                    long_ += 1
+                    continue
+                kept += 1
+                short += len(x) < 9
+                text = B.na(x[1]) if len(x) > 1 else None
+                bad += text is not None and B.feed_ts(text) is None
+        want[name] = (d["delimiter"], d["status"], d["data_lines"], kept, long_, short, bad)
+    got = {r.file_name: (r.delimiter, r.status, r.data_lines, r.rows_kept,
+                         r.long_rows_skipped, r.short_rows_padded, r.bad_dates)
+           for r in Q.url_feed_parse_report(spark, root).collect()}
+    assert got == want
+    # Re-send profile over distinct valid records.
+    valid, _ = B.topic_records(root, AS_OF)
+    per = {}
+    for v in valid.values():
+        p = per.setdefault(v["event_id"], [0, [], [], set()])
+        p[0] += 1
+        p[1].append(v["msg_time"])
+        p[2].append(v["ingested_at"])
+        if v["url"] is not None:
+            p[3].add(v["url"])
+    want = {k: (n, min(t), max(t), min(i), max(i), len(u)) for k, (n, t, i, u) in per.items()}
+
+    def u(t):
+        return t.replace(tzinfo=UTC) if t.tzinfo is None else t.astimezone(UTC)
+
+    got = {r.event_id: (r.deliveries, u(r.first_msg_time), u(r.last_msg_time),
+                        u(r.min_ingested_at), u(r.max_ingested_at), r.distinct_urls)
+           for r in Q.event_resend_profile(spark, root).collect()}
+    assert got == want
+    # Overdue list of the latest snapshot.
+    s = B.stg_kev(root)
+    latest = max(r["run_date"] for r in s)
+    today = AS_OF.date()
+    best = {}
+    for r in s:
+        if r["run_date"] != latest or r["cve_id"] is None or r["due_date"] is None \
+                or r["due_date"] >= today:
+            continue
+        key = (r["due_date"], r["vendor_project"] is None, r["vendor_project"] or "",
+               r["product"] is None, r["product"] or "")
+        if r["cve_id"] not in best or key < best[r["cve_id"]][0]:
+            best[r["cve_id"]] = (key, (r["vendor_project"], r["product"], r["due_date"],
+                                       (today - r["due_date"]).days))
+    got = {r.cve_id: (r.vendor_project, r.product, r.due_date, r.days_overdue)
+           for r in Q.kev_overdue_list(spark, root).collect()}
+    assert got == {k: v for k, (_, v) in best.items()}
+
+
+def test_lag_quantiles_are_within_rank_error(spark, root):
+    raw = B.raw_events(root, AS_OF)
+    hours = {}
+    for v in raw.values():
+        if v["event_time"] is not None:
+            h = v["ingested_at"].replace(minute=0, second=0, microsecond=0)
+            hours.setdefault(h, []).append((v["ingested_at"] - v["event_time"]).total_seconds())
+    got = {r.bucket_hour.replace(tzinfo=UTC): r for r in
+           Q.approx_lag_quantiles(spark, root).collect()}
+    assert set(got) == set(hours)
+    for h, delays in hours.items():
+        delays.sort()
+        n = len(delays)
+        assert got[h].samples == n
+        for q, est in ((0.5, got[h].p50_delay_seconds), (0.95, got[h].p95_delay_seconds)):
+            ranks = [i + 1 for i, d in enumerate(delays) if abs(d - est) < 1e-6]
+            lo = sum(1 for d in delays if d < est - 1e-6)
+            assert ranks or 0 < lo < n
+            rank = ranks[0] if ranks else lo
+            assert any(abs(r / n - q) <= 0.01 + 1 / n for r in (ranks or [rank]))
