@@ -158,8 +158,12 @@ def url_feed_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def url_feed_parse_report(spark: SparkSession, root: str) -> DataFrame:
     """Per URL feed file: data lines, rows kept, long rows skipped, short rows
-    padded and unparsable dates."""
-    return url_feed.parse_report(Inputs(spark, root).table("url_feed_lines"))
+    padded and unparsable dates. Skipped lines are quarantined (file, line
+    number, text) under this run's folder."""
+    lines = Inputs(spark, root).table("url_feed_lines")
+    url_feed.skipped_lines(lines).write.parquet(
+        f"{_warehouse(spark, 'feed-parse')}/quarantine")
+    return url_feed.parse_report(lines)
 
 
 def url_list_urls(spark: SparkSession, root: str) -> DataFrame:
@@ -538,8 +542,12 @@ def archive_replay(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     from vigil.sinks import VersionedTable
     i = Inputs(spark, root, as_of)
     invalid = Observation("archive_lines")
-    table = VersionedTable(spark, f"{_warehouse(spark, 'archive-replay')}/raw_events")
+    wh = _warehouse(spark, "archive-replay")
+    table = VersionedTable(spark, f"{wh}/raw_events")
     table.publish(replay_archive(i.table("event_archive_lines"), as_of, start, end, invalid))
+    counts = invalid.get
+    spark.createDataFrame([(int(counts["lines"]), int(counts["invalid"]))],
+                          "lines bigint, invalid_lines bigint").write.json(f"{wh}/replay_report")
     return table.read()
 
 
@@ -581,7 +589,8 @@ def lookback_misses(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Data
 # -- streaming jobs -----------------------------------------------------------
 
 def _parallelism(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
+    from vigil.sources.tables import parallelism
+    return parallelism(spark)
 
 
 def _await(query) -> None:
