@@ -593,7 +593,12 @@ def _parallelism(spark: SparkSession) -> int:
     return parallelism(spark)
 
 
-def _await(query) -> None:
+def _run(spark: SparkSession, start) -> None:
+    """Start a streaming query with state partitions sized to the session's
+    parallelism and wait until it has processed everything available."""
+    from vigil.streaming import state_partitions
+    with state_partitions(spark, _parallelism(spark)):
+        query = start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -608,7 +613,7 @@ def stream_event_ingest(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     wh = _warehouse(spark, "ingest")
     stream = ingest.topic_file_stream(spark, root, "topic_messages.parquet",
                                          min_partitions=_parallelism(spark))
-    _await(ingest.start_ingest(stream, wh, f"{wh}/checkpoint", as_of))
+    _run(spark, lambda: ingest.start_ingest(stream, wh, f"{wh}/checkpoint", as_of))
     table = ingest.ingested_table(spark, wh)
     if table is None:
         return spark.createDataFrame([], Inputs(spark, root).raw_events.schema)
@@ -620,7 +625,7 @@ def _publish(spark: SparkSession, root: str, horizon, label: str) -> DataFrame:
     configure(spark)
     wh = _warehouse(spark, label)
     lines = publish.url_list_stream(spark, root, "url_list_lines.parquet")
-    _await(publish.start_publisher(lines, wh, f"{wh}/checkpoint", horizon))
+    _run(spark, lambda: publish.start_publisher(lines, wh, f"{wh}/checkpoint", horizon))
     try:
         return publish.published(spark, wh)
     except Exception:
@@ -651,8 +656,8 @@ def live_host_event_counts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
                         ("events", live.host_event_counts)):
         stream = ingest.topic_file_stream(spark, root, "topic_messages.parquet",
                                          min_partitions=_parallelism(spark))
-        _await(live.start_complete(build(stream, as_of), f"{wh}/{name}",
-                                   f"{wh}/checkpoint-{name}"))
+        _run(spark, lambda: live.start_complete(build(stream, as_of), f"{wh}/{name}",
+                                                f"{wh}/checkpoint-{name}"))
     rec = live.read_latest(spark, f"{wh}/records")
     ev = live.read_latest(spark, f"{wh}/events")
     if rec is None or ev is None:
@@ -671,8 +676,8 @@ def live_hourly_delivery_counts(spark: SparkSession, root: str,
     wh = _warehouse(spark, "live-hourly")
     stream = ingest.topic_file_stream(spark, root, "topic_messages.parquet",
                                          min_partitions=_parallelism(spark))
-    _await(live.start_complete(live.hourly_delivery_counts(stream, as_of), f"{wh}/hourly",
-                               f"{wh}/checkpoint"))
+    _run(spark, lambda: live.start_complete(live.hourly_delivery_counts(stream, as_of),
+                                            f"{wh}/hourly", f"{wh}/checkpoint"))
     out = live.read_latest(spark, f"{wh}/hourly")
     if out is None:
         return spark.createDataFrame(
@@ -689,8 +694,8 @@ def live_event_time_windows(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     wh = _warehouse(spark, "live-event-time")
     stream = ingest.topic_file_stream(spark, root, "topic_messages.parquet",
                                          min_partitions=_parallelism(spark))
-    _await(live.start_append(live.event_time_windows(stream, as_of, lateness),
-                             f"{wh}/windows", f"{wh}/checkpoint"))
+    _run(spark, lambda: live.start_append(live.event_time_windows(stream, as_of, lateness),
+                                          f"{wh}/windows", f"{wh}/checkpoint"))
     return spark.read.schema(
         "window_start timestamp, window_end timestamp, events bigint"
     ).parquet(f"{wh}/windows")
