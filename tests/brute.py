@@ -384,19 +384,20 @@ def fact_chain(root, as_of, lookback=dt.timedelta(hours=48)):
     valid, _ = topic_records(root, as_of)
     recs = sorted(valid.values(), key=lambda r: (r["msg_time"], r["_kafka_partition"],
                                                  r["_kafka_offset"]))
-    days = sorted({r["msg_time"].date() for r in recs})
+    days = sorted({r["msg_time"].astimezone(UTC).date()
+                   for r in rows(root, "topic_messages")})
     fact = None
     for day in days:
         end = dt.datetime.combine(day, dt.time(), tzinfo=UTC) + dt.timedelta(days=1)
         raw = fold([r for r in recs if r["msg_time"] < end],
                    lambda r: (r["msg_time"], r["_kafka_partition"], r["_kafka_offset"]))
-        rows = {k: tuple(v[c] for c in FACT) for k, v in raw.items()}
+        day_rows = {k: tuple(v[c] for c in FACT) for k, v in raw.items()}
         if fact is None:
-            fact = rows
+            fact = day_rows
             continue
         m = max((v[2] for v in fact.values()), default=dt.datetime(1970, 1, 1, tzinfo=UTC))
         bound = m - lookback
-        for k, v in rows.items():
+        for k, v in day_rows.items():
             if v[2] is not None and v[2] >= bound:
                 fact[k] = v
     return fact or {}

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 import brute as B
 from vigil import queries as Q
-from vigil.streaming import ingest, live, publish
+from vigil.streaming import ingest, publish
 
 AS_OF = dt.datetime(2026, 4, 30, tzinfo=dt.timezone.utc)
 UTC = dt.timezone.utc

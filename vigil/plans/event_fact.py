@@ -50,7 +50,8 @@ def arrival_days(records: DataFrame) -> list[dt.date]:
 
 
 def daily_fact_chain(valid_records: DataFrame, fact: VersionedTable, scratch: str,
-                     lookback: dt.timedelta = DEFAULT_LOOKBACK) -> DataFrame:
+                     lookback: dt.timedelta = DEFAULT_LOOKBACK,
+                     days: list[dt.date] | None = None) -> DataFrame:
     """Replay the daily refresh schedule: after each arrival day D the raw
     table holds the fold of the records that arrived before the end of D, and
     the fact is refreshed from it with the bound taken from the previous
@@ -59,11 +60,13 @@ def daily_fact_chain(valid_records: DataFrame, fact: VersionedTable, scratch: st
     ``valid_records`` are decoded topic records with ``msg_time``; they are
     written once to ``scratch`` so the days do not decode them again. Each
     day is one shuffle (``refresh_from_records``) plus the version write,
-    whose observed max ingested_at gives the next day's bound."""
+    whose observed max ingested_at gives the next day's bound. ``days`` are
+    the arrival days to refresh on (all delivered records', valid or not);
+    by default the days of the valid records."""
     valid_records.write.mode("errorifexists").parquet(scratch)
     recs = valid_records.sparkSession.read.parquet(scratch)
     latest = None
-    for day in arrival_days(recs):
+    for day in (days if days is not None else arrival_days(recs)):
         end = as_utc(dt.datetime.combine(day, dt.time())) + dt.timedelta(days=1)
         upto = recs.filter(F.col("msg_time") < ts_literal(end))
         current = fact.read()

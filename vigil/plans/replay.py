@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from vigil.operators.events import TOPIC_ORDER, fold_events
+from vigil.operators.events import fold_events
 from vigil.sources.records import MESSAGE_KEY, decode_archive_lines
 
 ARCHIVE_ORDER = ["_consumer_ingested_at", "_kafka_partition", "_kafka_offset",

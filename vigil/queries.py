@@ -576,7 +576,9 @@ def incremental_fact_chain(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     valid = records.normalized_messages(i.messages, as_of, distinct=False)
     wh = _warehouse(spark, "fact-chain")
     fact = VersionedTable(spark, f"{wh}/event_fact")
-    return daily_fact_chain(valid, fact, f"{wh}/records", lookback)
+    from vigil.plans.event_fact import arrival_days
+    return daily_fact_chain(valid, fact, f"{wh}/records", lookback,
+                            days=arrival_days(i.messages))
 
 
 def lookback_misses(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
