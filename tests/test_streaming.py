@@ -139,3 +139,13 @@ def test_replaying_our_archive_rebuilds_the_ingested_table(spark, small, scratch
             "_kafka_topic", "_kafka_partition", "_kafka_offset"]
     for k in once:
         assert [replayed[k][c] for c in cols] == [live_rows[k][c] for c in cols]
+
+
+def test_event_time_windows_emit_closed_hours_exactly(spark, small):
+    valid, _ = B.topic_records(small, AS_OF)
+    times = [v["event_time"] for v in valid.values() if v["event_time"] is not None]
+    watermark = max(times) - dt.timedelta(hours=2)
+    hours = collections.Counter(t.replace(minute=0, second=0, microsecond=0) for t in times)
+    closed = {h: n for h, n in hours.items() if h + dt.timedelta(hours=1) <= watermark}
+    got = {utc(r.window_start): r.events for r in Q.live_event_time_windows(spark, small).collect()}
+    assert got == closed
