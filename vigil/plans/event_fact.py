@@ -65,17 +65,24 @@ def daily_fact_chain(valid_records: DataFrame, fact: VersionedTable, scratch: st
     by default the days of the valid records."""
     valid_records.write.mode("errorifexists").parquet(scratch)
     recs = valid_records.sparkSession.read.parquet(scratch)
-    latest = None
+    spark = recs.sparkSession
+    latest, current, schema = None, fact.read(), None
     for day in (days if days is not None else arrival_days(recs)):
         end = as_utc(dt.datetime.combine(day, dt.time())) + dt.timedelta(days=1)
         upto = recs.filter(F.col("msg_time") < ts_literal(end))
-        current = fact.read()
-        bound = None if current is None else latest - lookback
+        bound = None if current is None or latest is None else latest - lookback
+        if current is not None and latest is None:
+            latest = latest_ingested(current)
+            bound = latest - lookback
         merged = refresh_from_records(upto, current, bound, TOPIC_ORDER)
+        schema = schema or merged.schema
         obs = Observation()
         fact.publish(merged.observe(obs, F.max("ingested_at").alias("m")))
         m = obs.get["m"]
         latest = as_utc(m) if m is not None else EPOCH
+        # Read the version just written by its path with the known schema:
+        # no folder listing or footer inference between days.
+        current = spark.read.schema(schema).parquet(fact.last_path)
     last = fact.read()
     if last is None:
         return recs.sparkSession.createDataFrame(

@@ -92,7 +92,8 @@ class VersionedTable:
         elif latest is not None and version <= latest:
             raise ValueError(f"version {version} is not newer than {latest}")
         attempt = uuid.uuid4().hex[:8]
-        df.write.mode("errorifexists").parquet(f"{self.root}/v={version:06d}-{attempt}")
+        self.last_path = f"{self.root}/v={version:06d}-{attempt}"
+        df.write.mode("errorifexists").parquet(self.last_path)
         return version
 
 
