@@ -149,3 +149,54 @@ def test_event_time_windows_emit_closed_hours_exactly(spark, small):
     closed = {h: n for h, n in hours.items() if h + dt.timedelta(hours=1) <= watermark}
     got = {utc(r.window_start): r.events for r in Q.live_event_time_windows(spark, small).collect()}
     assert got == closed
+
+
+class FailOnceAfterArchive(ingest.EventIngest):
+    """Ingest that crashes once, on its second batch, after the archive and
+    rejects are written but before the table is updated."""
+
+    failed = False
+
+    def __call__(self, batch, batch_id):
+        if batch_id == 1 and not FailOnceAfterArchive.failed:
+            self.archive_only(batch, batch_id)
+            FailOnceAfterArchive.failed = True
+            raise RuntimeError("injected failure between archive and upsert")
+        return super().__call__(batch, batch_id)
+
+    def archive_only(self, batch, batch_id):
+        from pyspark.sql import functions as F
+        from vigil.functions.columns import ts_literal
+        flush = ts_literal(self.clock())
+        dec = ingest.decode_messages(batch, self.as_of)
+        dec.select(ingest.archive_line(dec, F.date_format(flush, ingest.ISO_MICROS))
+                   .alias("value"), F.date_format(flush, "yyyy-MM-dd").alias("dt"),
+                   F.date_format(flush, "HH").alias("hour")).filter("value is not null") \
+            .write.mode("append").partitionBy("dt", "hour").text(f"{self.root}/archive")
+
+
+def test_restart_after_a_failed_batch_loses_and_repeats_nothing(spark, small, scratch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    land_in_time_slices(small, "topic_messages", "msg_time", landing, 3)
+
+    def run():
+        stream = ingest.topic_file_stream(spark, landing, max_files_per_trigger=1)
+        return (stream.writeStream.foreachBatch(FailOnceAfterArchive(out, AS_OF))
+                .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+
+    first = run()
+    try:
+        first.awaitTermination()
+    except Exception:
+        pass
+    assert FailOnceAfterArchive.failed and first.exception() is not None
+    run().awaitTermination()
+    got = {r.event_id: (utc(r.ingested_at), r._kafka_offset)
+           for r in ingest.ingested_table(spark, out).collect()}
+    want = {k: (v["ingested_at"], v["_kafka_offset"])
+            for k, v in B.raw_events(small, AS_OF).items()}
+    assert got == want
+    from pyspark.sql import functions as F
+    stamps = ingest.read_archive_lines(spark, out).select(
+        F.get_json_object("line", "$._consumer_ingested_at").alias("s")).distinct()
+    assert stamps.count() == 4  # three batches, the failed one archived twice
