@@ -7,21 +7,35 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+
 @contextmanager
 def state_partitions(spark: SparkSession, partitions: int | None):
-    """Start streaming queries with ``partitions`` state/shuffle partitions.
+    """Start streaming queries with ``partitions`` state/shuffle partitions
+    and RocksDB state.
 
-    A stateful query fixes its partition count in the checkpoint when it
-    first starts; sizing it to the cluster's parallelism (rather than the
-    session default) keeps each micro-batch from running hundreds of
-    near-empty state-store tasks. The session setting is restored after."""
-    if not partitions:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    old = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+    A stateful query fixes its partition count and state store in the
+    checkpoint when it first starts. Sizing partitions to the cluster's
+    parallelism (rather than the session default) keeps each micro-batch from
+    running hundreds of near-empty state-store tasks; RocksDB keeps
+    deduplication state, which grows with the stream, off the JVM heap. A
+    provider the session already chose is kept. Settings are restored after."""
+    changes = {}
+    if partitions:
+        changes["spark.sql.shuffle.partitions"] = str(partitions)
+    current = spark.conf.get(PROVIDER, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        changes[PROVIDER] = ROCKSDB
+    old = {k: spark.conf.get(k, None) for k in changes}
+    for k, v in changes.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(key, old)
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
