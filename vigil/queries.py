@@ -186,26 +186,7 @@ def event_messages_rejected(spark: SparkSession, root: str,
 def kev_parse_report(spark: SparkSession, root: str) -> DataFrame:
     """Per catalog run date: rows fetched and rows lacking a usable CVE id,
     vendor, product or date after parsing and staging."""
-    from pyspark.sql import functions as F
-    from vigil.functions.columns import blank_to_null, na_to_null
-    rows = kev_source.parse_kev_rows(Inputs(spark, root).table("kev_rows"),
-                                     keep_raw_dates=True)
-    staged = rows.select(
-        "run_date",
-        *[blank_to_null(F.col(c)).alias(c) for c in ("cve_id", "vendor_project", "product")],
-        "date_added", "due_date", "raw_date_added", "raw_due_date")
-
-    def bad(raw: str, parsed: str) -> F.Column:
-        return F.count_if(na_to_null(F.col(raw)).isNotNull() & F.col(parsed).isNull())
-
-    return staged.groupBy("run_date").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.count_if(F.col("cve_id").isNull()).cast("bigint").alias("null_cve_id"),
-        F.count_if(F.col("vendor_project").isNull()).cast("bigint").alias("null_vendor"),
-        F.count_if(F.col("product").isNull()).cast("bigint").alias("null_product"),
-        bad("raw_date_added", "date_added").cast("bigint").alias("bad_date_added"),
-        bad("raw_due_date", "due_date").cast("bigint").alias("bad_due_date"),
-        F.count_distinct("cve_id").cast("bigint").alias("distinct_cves"))
+    return kev_source.parse_report(Inputs(spark, root).table("kev_rows"))
 
 
 # -- staging and marts --------------------------------------------------------
