@@ -37,3 +37,13 @@ def test_time_window_reaches_the_scan(spark, small, scratch):
     text = plan(analytics.top_malicious_hosts(fact, AS_OF, 7, 10))
     assert "PushedFilters: [IsNotNull(event_time), GreaterThanOrEqual(event_time" in text
     assert "TakeOrderedAndProject" in text
+
+
+def test_event_fold_combines_before_the_shuffle(spark, small):
+    from vigil.operators.events import fold_topic_records
+    from vigil.sources import records
+    i = Q.Inputs(spark, small)
+    folded = fold_topic_records(records.normalized_messages(i.messages, AS_OF, distinct=False))
+    text = plan(folded)
+    exchange = text.index("Exchange hashpartitioning(event_id")
+    assert "partial_min_by" in text[exchange:] and "partial_max_by" in text[exchange:]
