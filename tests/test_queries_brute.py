@@ -184,3 +184,17 @@ def test_lag_quantiles_are_within_rank_error(spark, root):
             assert ranks or 0 < lo < n
             rank = ranks[0] if ranks else lo
             assert any(abs(r / n - q) <= 0.01 + 1 / n for r in (ranks or [rank]))
+
+
+def test_vendor_exposure_trend(spark, root):
+    want = {}
+    for r in B.stg_kev(root):
+        if r["cve_id"] is None or r["run_date"] is None:
+            continue
+        d = want.setdefault((r["run_date"], r["vendor_project"]), [set(), set()])
+        d[0].add(r["cve_id"])
+        if r["due_date"] is not None and r["due_date"] < r["run_date"]:
+            d[1].add(r["cve_id"])
+    got = {(r.run_date, r.vendor_project): (r.listed_cves, r.overdue_cves)
+           for r in Q.vendor_exposure_trend(spark, root).collect()}
+    assert got == {k: (len(a), len(b)) for k, (a, b) in want.items()}

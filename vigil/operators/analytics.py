@@ -294,3 +294,17 @@ def event_source_mix(raw_events: DataFrame) -> DataFrame:
     day_total = F.sum("events").over(Window.partitionBy("day"))
     return per.select("day", "source", "events",
                       F.round(F.col("events") / day_total, 6).alias("share"))
+
+
+def vendor_exposure_trend(stg_kev: DataFrame) -> DataFrame:
+    """Per catalog run date and vendor (NULL its own row): distinct listed
+    CVEs and how many of them were already past due on that date, so
+    remediation can be followed over time rather than only in the latest
+    snapshot. One partially aggregated groupBy; the distinct counts are
+    rewritten by Spark into a (date, vendor, cve) pre-aggregation."""
+    rows = stg_kev.filter(F.col("cve_id").isNotNull() & F.col("run_date").isNotNull())
+    overdue = F.col("due_date") < F.col("run_date")
+    return rows.groupBy("run_date", "vendor_project").agg(
+        F.count_distinct("cve_id").cast("bigint").alias("listed_cves"),
+        F.count_distinct(F.when(overdue, F.col("cve_id"))).cast("bigint")
+        .alias("overdue_cves"))

@@ -694,3 +694,8 @@ def reporter_activity(spark: SparkSession, root: str) -> DataFrame:
 def event_source_mix(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per day of ingestion and source value: raw events and share of the day."""
     return analytics.event_source_mix(Inputs(spark, root, as_of).raw_events)
+
+
+def vendor_exposure_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalog run date and vendor: listed CVEs and those past due."""
+    return analytics.vendor_exposure_trend(Inputs(spark, root).stg_kev)
