@@ -198,3 +198,34 @@ def test_vendor_exposure_trend(spark, root):
     got = {(r.run_date, r.vendor_project): (r.listed_cves, r.overdue_cves)
            for r in Q.vendor_exposure_trend(spark, root).collect()}
     assert got == {k: (len(a), len(b)) for k, (a, b) in want.items()}
+
+
+def test_cross_source_profiles(spark, root):
+    lists = {}
+    for r in B.rows(root, "url_list_lines"):
+        u = r["line"].strip()
+        if u and not u.startswith("#"):
+            lists.setdefault(u, []).append(r["poll_time"].astimezone(UTC))
+    feed_days = {}
+    for r in B.stg_urlhaus(root):
+        if r["url"] is not None:
+            feed_days.setdefault(r["run_date"], set()).add(r["url"])
+    list_days = {}
+    for u, ts in lists.items():
+        for t in ts:
+            list_days.setdefault(t.date(), set()).add(u)
+    days = set(feed_days) | set(list_days)
+    want = {d: (len(feed_days.get(d, set())), len(list_days.get(d, set())),
+                len(feed_days.get(d, set()) & list_days.get(d, set()))) for d in days}
+    got = {r.day: (r.feed_urls, r.list_urls, r.both)
+           for r in Q.feed_list_overlap(spark, root).collect()}
+    assert got == want
+    hosts = {}
+    for u, ts in lists.items():
+        h = hosts.setdefault(B.host(u), [min(ts), max(ts)])
+        h[0], h[1] = min(h[0], min(ts)), max(h[1], max(ts))
+    got = {r.host: (r.first_listed and r.first_listed.replace(tzinfo=UTC),
+                    r.last_listed and r.last_listed.replace(tzinfo=UTC))
+           for r in Q.host_first_seen(spark, root).collect()}
+    assert {h: v for h, v in got.items() if v[0] is not None} == {
+        h: tuple(v) for h, v in hosts.items()}

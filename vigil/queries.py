@@ -699,3 +699,18 @@ def event_source_mix(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Dat
 def vendor_exposure_trend(spark: SparkSession, root: str) -> DataFrame:
     """Per catalog run date and vendor: listed CVEs and those past due."""
     return analytics.vendor_exposure_trend(Inputs(spark, root).stg_kev)
+
+
+def host_first_seen(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per URL host: first and last listing in the polled lists and first and
+    last event time in the event fact."""
+    i = Inputs(spark, root, as_of)
+    return profiles.host_first_seen(url_list.list_urls(i.table("url_list_lines")),
+                                    i.event_fact)
+
+
+def feed_list_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: distinct URLs in feed snapshots, in polled lists, and in both."""
+    i = Inputs(spark, root)
+    return profiles.feed_list_overlap(i.stg_urlhaus,
+                                      url_list.list_urls(i.table("url_list_lines")))
