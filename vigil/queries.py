@@ -500,7 +500,7 @@ def star_schema_build(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
                                       i.loaded_at).collect()
     raw_kev = spark.read.parquet(f"{wh}/raw/kev")
     raw_urls = spark.read.parquet(f"{wh}/raw/urlhaus_recent")
-    report, _checks = build_star_schema(raw_kev, raw_urls, wh, as_of)
+    report, _check_results = build_star_schema(raw_kev, raw_urls, wh, as_of)
     return report
 
 
