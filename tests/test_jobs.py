@@ -93,3 +93,32 @@ def test_fact_chain_misses_vanish_under_a_full_rebuild(spark, small):
     assert chain.count() + misses.filter("kind = 'missing'").count() == raw.count()
     from vigil.plans.event_fact import lookback_misses
     assert lookback_misses(raw, raw.select(*chain.columns)).count() == 0
+
+
+def test_snapshot_fetched_twice_keeps_one_bronze_copy_and_both_raw(spark, scratch):
+    from vigil.operators import analytics, marts, staging
+    day = dt.date(2026, 3, 1)
+    # A made-up three-entry catalog fetched twice on one day, and one feed file.
+    header = ["cveID", "vendorProject", "product", "vulnerabilityName", "dateAdded",
+              "shortDescription", "requiredAction", "dueDate", "knownRansomwareCampaignUse",
+              "notes", "cwes"]
+    entries = [(f"CVE-2026-000{i}", "Acme", f"P{i}", "n", "2026-01-01", "d", "a",
+                "2026-02-01", "Unknown", "", "") for i in range(3)]
+    kev_rows = spark.createDataFrame(
+        [(day, i + 1, *e) for _ in range(2) for i, e in enumerate(entries)],
+        "run_date date, row_no int, " + ", ".join(f"{h} string" for h in header))
+    line = ",".join('"' + f + '"' for f in ["1", "2026-02-28 00:00:00", "http://a.example/x",
+                                            "online", "", "m", "t", "l", "r"])
+    lines = spark.createDataFrame([("f", day, 1, line)],
+                                  "file_name string, run_date date, line_no int, line string")
+    report = snapshot_load.daily_snapshot_load(kev_rows, lines, scratch).collect()
+    assert [(r.status, r.kev_rows_loaded, r.urlhaus_rows_loaded) for r in report] == [
+        ("ok", 6, 1)]
+    assert spark.read.parquet(f"{scratch}/bronze/kev").count() == 3
+    raw = spark.read.parquet(f"{scratch}/raw/kev")
+    assert raw.count() == 6
+    stg = staging.stg_kev(raw)
+    summary = analytics.kev_risk_summary(marts.fact_kev(stg), marts.dim_product(stg),
+                                         AS_OF).first()
+    assert (summary.kev_total, summary.unique_cves, summary.overdue_count) == (6, 3, 6)
+    assert [(v.vendor, v.cve_count) for v in summary.top_vendors] == [("Acme", 6)]
