@@ -30,13 +30,15 @@ _SCHEMA = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
 
 
 def _field_pattern(sep: str) -> str:
-    """A regex matching one field with its leading separator. A quote opens a
-    quoted field only at the start of a field; after the closing quote the
-    field runs on to the next separator; an unclosed quote runs to the end.
-    Loops are unrolled and possessive so long fields do not recurse."""
+    """A regex matching one field together with the separator before it. A
+    quote opens a quoted field only at the start of a field; after the
+    closing quote the field runs on to the next separator; an unclosed quote
+    runs to the end. Loops are unrolled and possessive so long fields do not
+    recurse. Applied to the line with one separator prepended, every match is
+    non-empty, so an empty first field is counted too."""
     d = "\\t" if sep == "\t" else "\\" + sep
     quoted = '"[^"]*+(?:""[^"]*+)*+'
-    return f'(?:^|{d})(?:{quoted}"[^{d}]*+|{quoted}$|[^{d}]*+)'
+    return f'{d}(?:{quoted}"[^{d}]*+|{quoted}$|[^{d}]*+)'
 
 
 RAW_URL_COLUMNS = ["url", "url_status", "host", "date_added", "threat", "tags",
@@ -70,7 +72,8 @@ def split_fields(line: Column, sep: str) -> Column:
 
 def field_count(line: Column, sep: str) -> Column:
     """Number of fields of the line under ``sep``."""
-    return F.size(F.regexp_extract_all(line, F.lit(_field_pattern(sep)), 0))
+    prefixed = F.concat(F.lit(sep), line)
+    return F.size(F.regexp_extract_all(prefixed, F.lit(_field_pattern(sep)), 0))
 
 
 def detect_delimiters(lines: DataFrame) -> DataFrame:
