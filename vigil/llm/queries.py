@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import bpe, host_reputation, quality_ledger, simhash, warc
+from vigil.llm import bpe, host_reputation, ppm, quality_ledger, simhash, toxicity, warc
 from vigil.session import run_folder
 from vigil.sources.tables import read_table
 
@@ -59,3 +59,24 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = warc.with_record_types(read_table(spark, tables_dir, "pages"))
     records = warc.read_records(warc.write_archives(pages, folder), folder)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def fold(id_col: str, folds: int) -> Column:
+    """A stable fold of each row: CRC-32 of the id's decimal text modulo ``folds``."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document; a seventh of the documents is held out of training."""
+    docs = read_table(spark, tables_dir, "documents")
+    scores = ppm.score_texts(docs, docs.where(fold("doc_id", 7) != 2))
+    return scores.withColumn("held_out", fold("doc_id", 7) == 2)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the labels is held out of training."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    model = toxicity.fit(docs, labels.where(fold("doc_id", 3) != 1).select("doc_id", "toxic"))
+    return toxicity.score_texts(docs, model).select(
+        "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        "sentences")
