@@ -4,8 +4,9 @@ The model is a trie of byte contexts: for each context of up to ``order`` bytes,
 how often each next byte followed it in the training texts. A byte is predicted
 from the longest context that has seen it. Every context passed on the way down
 costs an escape, whose share is the number of distinct bytes the context has
-seen (method C), and bytes seen in a longer context are excluded from the
-shorter ones, so no probability is spent on them twice.
+seen (method C) plus what it has seen of bytes too rare to keep, and bytes seen
+in a longer context are excluded from the shorter ones, so no probability is
+spent on them twice.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 @dataclass
 class Level:
     """Contexts of one length: next bytes with counts, and per context their sum, number,
-    and the sum of the same bytes' counts one level below."""
+    the sum of the same bytes' counts one level below, and the count of bytes not kept."""
 
     keys: np.ndarray
     counts: np.ndarray
@@ -67,6 +68,7 @@ class Level:
     totals: np.ndarray
     distinct: np.ndarray
     below: np.ndarray
+    missing: np.ndarray
 
 
 class Trie:
@@ -85,7 +87,11 @@ class Trie:
                 at, found = _find(under.keys, k & np.uint64((1 << 8 * length) - 1))
                 lower = np.where(found, under.counts[at] if len(under.counts) else 0, 0)
             add = lambda values: np.add.reduceat(values, first) if len(first) else np.zeros(0)
-            self.levels.append(Level(k, c, contexts, add(c), np.diff(np.append(first, len(k))), add(lower)))
+            totals, missing = add(c), np.zeros(len(contexts))
+            if length and len(under.keys):
+                at, found = _find(under.keys, contexts)
+                missing = np.where(found, np.maximum(under.counts[at] - totals, 0), 0)
+            self.levels.append(Level(k, c, contexts, totals, np.diff(np.append(first, len(k))), add(lower), missing))
 
     def log10(self, wanted: np.ndarray) -> np.ndarray:
         """log10 of the probability of each gram's last byte after the bytes before it."""
@@ -97,7 +103,7 @@ class Trie:
             at, known = _find(level.contexts, gram >> np.uint64(8))
             if len(level.contexts):
                 total = np.where(known, level.totals[at] - excluded, 0)
-                new = np.where(known, level.distinct[at] - number, 0)
+                new = np.where(known, level.distinct[at] - number + level.missing[at], 0)
                 place, seen = _find(level.keys, gram)
                 share = np.where(seen, level.counts[place], np.where(new > 0, new, 1)) / np.where(
                     new > 0, total + new, 1)
@@ -142,7 +148,7 @@ def corpus_counts(texts: DataFrame, order: int) -> DataFrame:
     return texts.mapInArrow(counted, COUNT_SCHEMA).groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def fit_trie(counts: DataFrame, order: int, least_share: float = 2.0 ** -20) -> Trie:
+def fit_trie(counts: DataFrame, order: int, least_share: float = 2.0 ** -22) -> Trie:
     """The trie of all training texts, from ``corpus_counts``.
 
     A context and next byte stay in the trie if they make up ``least_share`` of
@@ -160,7 +166,7 @@ def fit_trie(counts: DataFrame, order: int, least_share: float = 2.0 ** -20) ->
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                order: int = 4, bucket_bytes: int = 24 << 20) -> DataFrame:
+                order: int = 5, bucket_bytes: int = 24 << 20) -> DataFrame:
     """log10 probabilities of every text of ``docs`` under models of the ``training`` texts.
 
     Returns id, n_tokens, n_known, train_tokens, base_score, score. ``score`` is
