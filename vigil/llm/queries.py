@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import bpe, host_reputation, ppm, quality_ledger, simhash, toxicity, warc
+from vigil.llm import bpe, decontamination, host_reputation, ppm, quality_ledger, simhash, substring_dedup, toxicity, warc
 from vigil.session import run_folder
 from vigil.sources.tables import read_table
 
@@ -30,8 +30,7 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     definition = tokenizer_file()
     encoded = bpe.encode_texts(read_table(spark, tables_dir, "documents"), definition)
-    decoded = bpe.decode_ids(encoded, definition)
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+    return bpe.decode_ids(encoded, definition).select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -77,6 +76,19 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; a third of the labels is held out of training."""
     docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
     model = toxicity.fit(docs, labels.where(fold("doc_id", 3) != 1).select("doc_id", "toxic"))
-    return toxicity.score_texts(docs, model).select(
+    return toxicity.score_texts(docs.select("doc_id", "text"), model).select(
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
         "sentences")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item."""
+    docs, items = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.benchmark_matches(docs, items)
+
+
+def repeated_text_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document once passages of earlier documents are taken out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return substring_dedup.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

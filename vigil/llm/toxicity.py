@@ -18,12 +18,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
 WORD = re.compile(r"\w{3,}")
 PREFIXES = range(3, 7)
 REMEMBERED_WORDS = 500_000
-SCORE_SCHEMA = "id long, score double, sentences array<struct<start:int,end:int,score:double>>"
+SCORE_SCHEMA = "score double, sentences array<struct<start:int,end:int,score:double>>"
 
 
 def features(word: str) -> set[str]:
@@ -122,19 +123,23 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     return train(rows["text"].to_pylist(), np.array(rows["toxic"].to_pylist(), bool))
 
 
-def score_texts(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, score, sentences) of every whole text; ``sentences`` locates the offending ones.
+def score_texts(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """``docs`` with the score of every whole text and ``sentences``, the offending ones' places.
 
-    Scores lie in 0 to 1; null and empty texts score 0. No shuffle.
+    Scores lie in 0 to 1; null and empty texts score 0. Columns of these two
+    names are replaced. No shuffle.
     """
+    rows = docs.drop("score", "sentences")
+    schema = StructType([*rows.schema.fields, *StructType.fromDDL(SCORE_SCHEMA).fields])
+    at = rows.columns.index(text_col)
+
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [model.score(t.as_py() or "") for t in batch.column(1)]
+            scores = [model.score(t.as_py() or "") for t in batch.column(at)]
             found = [[dict(zip(("start", "end", "score"), s)) for s in sentences] for _, sentences in scores]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s for s, _ in scores], pa.float64()),
+                [*batch.columns, pa.array([s for s, _ in scores], pa.float64()),
                  pa.array(found, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])))],
-                ["id", "score", "sentences"])
+                schema.names)
 
-    narrow = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return narrow.mapInArrow(scored, SCORE_SCHEMA).withColumnRenamed("id", id_col)
+    return rows.mapInArrow(scored, schema)

@@ -48,10 +48,10 @@ class Words:
     first: np.ndarray
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """The words of the texts that ``offsets`` cuts out of ``data``."""
+def find_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> Words:
+    """The words of the texts that ``offsets`` cuts out of ``data``; ``between`` marks the bytes that part them."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~SPACE[data]
+    inside[1:-1] = ~between[data]
     bounds = offsets[(offsets > 0) & (offsets < len(data))]
     starts = inside[1:] & ~inside[:-1]
     ends = ~inside[1:] & inside[:-1]
@@ -72,7 +72,7 @@ _powers = {}
 
 def powers(base: int, n: int) -> np.ndarray:
     """base ** 0 .. base ** (n - 1) modulo 2**64, kept for the next piece."""
-    if len(_powers.get(base, ())) < n:
+    if base not in _powers or len(_powers[base]) < n:
         values = np.full(max(n, PIECE_BYTES + 1), base, np.uint64)
         values[0] = 1
         _powers[base] = np.cumprod(values)
