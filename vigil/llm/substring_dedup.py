@@ -89,9 +89,9 @@ def _anchor_counts(texts: DataFrame, window: int) -> DataFrame:
     return texts.mapInArrow(counted, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
 
 
-def _passages(docs: DataFrame, window: int, shared, hot, with_words: bool) -> DataFrame:
-    """Runs of windows with one shared anchor: with their words to index, or with their places to trace them."""
-    schema = ("anchor long, words binary, doc_id long" if with_words
+def _passages(docs: DataFrame, window: int, shared, hot, shards: int | None = None) -> DataFrame:
+    """Runs of windows with one shared anchor: with their shard and words to index, or with their places to trace them."""
+    schema = ("shard int, words binary, doc_id long" if shards
               else "passage long, doc_id long, version int, start int")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,13 +110,13 @@ def _passages(docs: DataFrame, window: int, shared, hot, with_words: bool) -> Da
                 short = _short(hashes)
                 passage = _hash_spans(short, first, last)
                 at = pa.array(row + text[begins])
-                if with_words:
+                if shards:
                     raw = short.view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES].tobytes()
                     key = np.where(alone[begins], passage, anchors[place[begins]])
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(key.view(np.int64)),
+                        [pa.array((key % np.uint64(shards)).astype(np.int32)),
                          pa.array([raw[a:b] for a, b in zip((first * WORD_BYTES).tolist(), (last * WORD_BYTES).tolist())], pa.binary()),
-                         ids.take(at)], ["anchor", "words", "doc_id"])
+                         ids.take(at)], ["shard", "words", "doc_id"])
                 else:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(passage.view(np.int64)), ids.take(at), versions.take(at),
@@ -170,11 +170,11 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     shards = (counts.agg(F.sum("n")).first()[0] or 0) * 2 * window // SHARD_WORDS + 1
 
     known = docs.where("doc_id is not null")
-    distinct = (_passages(known, window, shared, hot, True).groupBy("anchor", "words")
+    distinct = (_passages(known, window, shared, hot, shards).groupBy("shard", "words")
                 .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")))
-    firsts = stored(distinct.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"))
-                    .applyInArrow(_first_documents(window), "passage long, firsts array<long>"), "repeated-passages")
-    return (_passages(known, window, shared, hot, False).join(firsts, "passage")
+    firsts = stored(distinct.groupBy("shard").applyInArrow(
+        _first_documents(window), "passage long, firsts array<long>"), "repeated-passages")
+    return (_passages(known, window, shared, hot).join(firsts, "passage")
             .where(F.array_min("firsts") < F.col("doc_id"))
             .select("doc_id", "version", "start", F.transform("firsts", lambda f: f < F.col("doc_id")).alias("repeated"))
             .groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "repeated")).alias("spans")))
