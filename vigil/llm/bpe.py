@@ -10,7 +10,7 @@ of the prefix shared with the word before are kept, only the rest is computed.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -25,10 +25,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: Distinct words remembered by a Python worker before it starts afresh.
-REMEMBERED_WORDS = 500_000
+#: Distinct words, and pairs of tokens, remembered by a Python worker before it forgets the rest.
+REMEMBERED_WORDS = 400_000
+REMEMBERED_PAIRS = 1_000_000
 #: Characters tokenised together; bounds the words held at once.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 2_000_000
 
 
 def _byte_names() -> dict[str, int]:
@@ -54,7 +55,7 @@ class ByteBpe:
         self.tokens = {i: token for token, i in self.ids.items()} | {
             i: text.encode() for text, i in self.special.items()}
         self.longest = max(map(len, self.ids))
-        self.kept_apart: dict[tuple[bytes, bytes], bool] = {}
+        self.kept_apart: dict[tuple[int, int], bool] = {}
         self.words: dict[str, tuple[int, ...]] = {}
 
     def merged(self, word: bytes) -> list[bytes]:
@@ -67,35 +68,42 @@ class ByteBpe:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _follows(self, last: bytes, token: bytes) -> bool:
-        """Whether BPE leaves ``token`` after ``last`` (empty: at a word's start) as it is."""
-        key = (last, token)
-        known = self.kept_apart.get(key)
-        if known is None:
-            known = self.kept_apart[key] = self.merged(last + token) == ([last, token] if last else [token])
-        return known
+    def _follows(self, last: int, token: int) -> bool:
+        """Whether BPE leaves ``token`` after ``last`` (-1: at a word's start) as it is."""
+        parts = ([self.tokens[last]] if last >= 0 else []) + [self.tokens[token]]
+        return tuple(parts) not in self.ranks and self.merged(b"".join(parts)) == parts
 
     def learn(self, words: set[str]) -> None:
         """Encode new distinct words, each shared prefix once."""
         self.words.update((text, (i,)) for text, i in self.special.items())
-        before, last = b"", [b""]
+        find, apart, longest = self.ids.get, self.kept_apart, self.longest
+        # For each prefix of the word at hand: its last token, and where that starts.
+        before, last, begins = b"", [-1], [0]
         for word, text in sorted((w.encode(), w) for w in words - self.special.keys()):
             shared, most = 0, min(len(before), len(word))
             while shared < most and before[shared] == word[shared]:
                 shared += 1
-            del last[shared + 1:]
+            del last[shared + 1:], begins[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
-                    token = word[start:end]
-                    if token in self.ids and self._follows(last[start], token):
+                # The last token most often grows by a byte; else any start may fit, and only one does.
+                for start in chain((begins[-1],), range(end - 1, max(-1, end - longest - 1), -1)):
+                    token = find(word[start:end])
+                    if token is None:
+                        continue
+                    pair = (last[start], token)
+                    fits = apart.get(pair)
+                    if fits is None:
+                        fits = apart[pair] = self._follows(*pair)
+                    if fits:
                         last.append(token)
+                        begins.append(start)
                         break
                 else:
                     raise ValueError(f"the vocabulary lacks byte {word[end - 1]}")
             before, end, found = word, len(word), []
             while end:
-                found.append(self.ids[last[end]])
-                end -= len(last[end])
+                found.append(last[end])
+                end = begins[end]
             self.words[text] = tuple(found[::-1])
 
     def _cut(self, text: str) -> list[str]:
@@ -110,8 +118,8 @@ class ByteBpe:
         words = set(chain.from_iterable(cut))
         new = words - self.words.keys()
         if len(self.words) + len(new) > REMEMBERED_WORDS:
-            self.words, self.kept_apart = {}, {}
-            new = words
+            self.words = {w: self.words[w] for w in words - new}
+            self.kept_apart = {} if len(self.kept_apart) > REMEMBERED_PAIRS else self.kept_apart
         self.learn(new)
         return [list(chain.from_iterable(map(self.words.__getitem__, found))) for found in cut]
 
@@ -125,7 +133,7 @@ def _vocabulary(definition: str) -> ByteBpe:
     return ByteBpe(definition)
 
 
-def _chunks(texts: list[str]) -> Iterator[list[str]]:
+def _chunks(texts: Iterable[str]) -> Iterator[list[str]]:
     chunk, size = [], 0
     for text in texts:
         if chunk and size + len(text) > CHUNK_CHARS:
@@ -133,7 +141,8 @@ def _chunks(texts: list[str]) -> Iterator[list[str]]:
             chunk, size = [], 0
         chunk.append(text)
         size += len(text)
-    yield chunk
+    if chunk:
+        yield chunk
 
 
 def encode_texts(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -146,7 +155,7 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", t
         bpe = _vocabulary(tokenizer_json)
         for batch in batches:
             done = 0
-            for texts in _chunks([t or "" for t in batch.column(1).to_pylist()]):
+            for texts in _chunks(t.as_py() or "" for t in batch.column(1)):
                 ids = pa.array(bpe.encode_batch(texts), pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(texts)), ids], ["id", "ids"])
                 done += len(texts)
@@ -164,8 +173,8 @@ def decode_ids(encoded: DataFrame, tokenizer_json: str, ids_col: str = "ids", de
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _vocabulary(tokenizer_json)
         for batch in batches:
-            texts = [None if i is None else bpe.decode(i)
-                     for i in (x.as_py() for x in batch.column(batch.schema.get_field_index(ids_col)))]
+            ids = batch.column(batch.schema.get_field_index(ids_col))
+            texts = [bpe.decode(i.values.to_numpy().tolist()) if i.is_valid else None for i in ids]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              [*batch.schema.names, decoded_col])
 
