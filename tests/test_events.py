@@ -2,7 +2,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from vigil.operators.events import TOPIC_ORDER, fold_events, fold_topic_records, merge_folded
+from vigil.operators.events import (
+    RAW_EVENT_COLUMNS, TOPIC_ORDER, fold_events, fold_ordered, fold_topic_records, merge_folded)
 from vigil.operators.incremental import (
     lookback_increment, merge_fact, refresh_fact, refresh_from_records)
 from vigil.operators import analytics
@@ -46,11 +47,11 @@ def test_batches_applied_in_order_equal_one_fold(spark):
         "_consumer_ingested_at", F.col("msg_time")).withColumn("inserted_at", F.col("msg_time"))
     whole = fold_events(df, TOPIC_ORDER)
     cut = T + dt.timedelta(minutes=5)
-    first = fold_events(df.filter(F.col("msg_time") < cut), TOPIC_ORDER)
-    second = fold_events(df.filter(F.col("msg_time") >= cut), TOPIC_ORDER)
+    first = fold_ordered(df.filter(F.col("msg_time") < cut), TOPIC_ORDER)
+    second = fold_ordered(df.filter(F.col("msg_time") >= cut), TOPIC_ORDER)
     merged = merge_folded(first, second)
-    assert sorted(whole.collect()) == sorted(merged.collect())
-    redelivered = merge_folded(merged, second)
+    assert sorted(whole.collect()) == sorted(merged.select(*RAW_EVENT_COLUMNS).collect())
+    redelivered = merge_folded(merge_folded(merged, second), first).select(*RAW_EVENT_COLUMNS)
     assert sorted(redelivered.collect()) == sorted(whole.collect())
 
 

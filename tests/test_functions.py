@@ -65,3 +65,18 @@ def test_minutes_since_rounds_half_away_from_zero(spark):
         "t timestamp")
     got = [r[0] for r in df.select(C.minutes_since("t", as_of)).collect()]
     assert got == [0.01, -0.01]
+
+
+def test_iso_times_and_single_rounding(spark):
+    import datetime as dt
+    from vigil.functions.columns import minutes_since, parse_iso_timestamp
+    rows = [("2026-04-01T10:00:00Z", 10), ("20260401T100000Z", 10), ("20260401T1000+0200", 8), ("2026-04-01 10:00", 10),
+            ("2026-04-01T10:00:00.5+02:00", 8), ("2026-04-01", 0), ("20260401", 0), ("12:30", None), ("2026", None),
+            ("2026-04-01T10:00:00 Europe/Paris", None), ("", None), (None, None)]
+    df = spark.createDataFrame(rows, "text string, hour int")
+    got = df.select("hour", F.hour(parse_iso_timestamp("text")).alias("got"), F.to_date(parse_iso_timestamp("text")).alias("d")).collect()
+    assert [r.got for r in got] == [r.hour for r in got]
+    assert {r.d for r in got} == {dt.date(2026, 4, 1), None}
+    as_of = dt.datetime(2026, 4, 1)
+    near = spark.range(1).select(F.expr("timestamp'2026-03-31 23:59:59.700001'").alias("t"))
+    assert near.select(minutes_since("t", as_of)).first()[0] == 0.0

@@ -5,6 +5,7 @@ import json
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 import brute as B
 from vigil import queries as Q
@@ -200,3 +201,25 @@ def test_restart_after_a_failed_batch_loses_and_repeats_nothing(spark, small, sc
     stamps = ingest.read_archive_lines(spark, out).select(
         F.get_json_object("line", "$._consumer_ingested_at").alias("s")).distinct()
     assert stamps.count() == 4  # three batches, the failed one archived twice
+
+
+def test_streams_read_tables_of_part_files(spark, small, scratch):
+    from vigil import queries
+    for name in ("topic_messages", "url_list_lines"):
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    ids = lambda df: {r.event_id for r in df.select("event_id").collect()}
+    assert ids(queries.stream_event_ingest(spark, scratch)) == ids(queries.raw_events_upserted(spark, small)) != set()
+    assert ids(queries.url_list_event_publish(spark, scratch)) == ids(queries.url_list_event_publish(spark, small)) != set()
+
+
+def test_new_checkpoint_over_an_existing_table_loses_nothing(spark, small, scratch):
+    topic = spark.read.parquet(f"{small}/topic_messages.parquet")
+    half = topic.agg(F.percentile_approx("msg_offset", 0.5)).first()[0]
+    for i, part in enumerate((topic.where(F.col("msg_offset") > half), topic.where(F.col("msg_offset") <= half))):
+        part.write.parquet(f"{scratch}/in{i}")
+        ingest.start_ingest(ingest.topic_file_stream(spark, f"{scratch}/in{i}"), f"{scratch}/out", f"{scratch}/cp{i}",
+                            dt.datetime(2026, 4, 30)).awaitTermination()
+    from vigil import queries
+    columns = ["event_id", "event_time", "_kafka_partition", "_kafka_offset"]
+    rows = lambda df: {tuple(r) for r in df.select(columns).collect()}
+    assert rows(ingest.ingested_table(spark, f"{scratch}/out")) == rows(queries.raw_events_upserted(spark, small))

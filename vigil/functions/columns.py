@@ -123,14 +123,22 @@ def round_half_up(value: Column, scale: int = 2) -> Column:
 def minutes_since(ts, as_of) -> Column:
     """(as_of - ts) in fractional minutes, exact decimal arithmetic, rounded
     half away from zero to two places, as a double. NULL when ts is NULL."""
-    us = micros_between(_c(ts), ts_literal(as_of)).cast("decimal(38,0)")
-    return round_half_up(us / F.lit(60_000_000).cast("decimal(38,0)"), 2)
+    us = micros_between(_c(ts), ts_literal(as_of)).cast("decimal(20,0)")
+    return round_half_up(us / F.lit(60_000_000).cast("decimal(10,0)"), 2)
 
 
 def parse_iso_timestamp(c) -> Column:
-    """ISO-8601 text ('T' or space, optional fraction and offset; no offset
-    means UTC in a UTC session) to a timestamp; anything else is NULL."""
-    return F.try_to_timestamp(_c(c))
+    """ISO-8601 text ('T' or space, optional time, fraction and offset, with or
+    without separators; no offset means UTC in a UTC session) to a timestamp;
+    anything else, such as a time alone or a zone name, is NULL."""
+    c = _c(c)
+    extended = F.regexp_replace(
+        c, r"^(\d{4})(\d{2})(\d{2})(?:([T ])(\d{2})(\d{2})(?:(\d{2})(\.\d+)?)?(Z|[+-]\d{2}:?(?:\d{2})?)?)?$",
+        "$1-$2-$3$4$5:$6:$7$8$9")
+    compact = c.rlike(r"^\d{8}([T ]|$)")
+    text = F.when(compact, F.regexp_replace(F.regexp_replace(extended, r":(?=$|Z|[+-])", ":00"), r"::.*$", "")).otherwise(c)
+    iso = text.rlike(r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$")
+    return F.when(iso, F.try_to_timestamp(text))
 
 
 def parse_feed_date(c) -> Column:

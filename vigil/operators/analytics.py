@@ -105,8 +105,7 @@ def top_malicious_hosts(event_fact: DataFrame, as_of, days: int = 7,
 
 
 def _mean_delay_seconds(total_us: F.Column, samples: F.Column) -> F.Column:
-    exact = (total_us.cast("decimal(38,0)") / samples.cast("decimal(38,0)")
-             / F.lit(1_000_000).cast("decimal(38,0)"))
+    exact = total_us.cast("decimal(20,0)") / (samples * 1_000_000).cast("decimal(17,0)")
     return F.when(samples > 0, round_half_up(exact, 2)).otherwise(F.lit(0.0))
 
 

@@ -27,19 +27,29 @@ FACT_COLUMNS = ["event_id", "event_time", "ingested_at", "source", "url", "feed"
 TOPIC_ORDER = ["msg_time", "_kafka_partition", "_kafka_offset"]
 
 
+def _fold(rows: DataFrame) -> DataFrame:
+    first = F.min_by(F.struct(*FIRST_FIELDS), "_first")
+    last = F.max_by(F.struct(*LAST_FIELDS), "_last")
+    folded = rows.groupBy("event_id").agg(first.alias("f"), last.alias("l"),
+                                          F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    return folded.select("event_id", "f.*", "l.*", "_first", "_last").select(
+        *RAW_EVENT_COLUMNS, "_first", "_last")
+
+
+def fold_ordered(records: DataFrame, order: list[str]) -> DataFrame:
+    """``fold_events`` that keeps the arrival order of each row's first and
+    last record, so that it can be merged with other folds in any sequence.
+
+    Among copies of one record the one written first counts."""
+    return _fold(records.withColumn("_first", F.struct(*order, F.unix_micros("inserted_at").alias("written")))
+                 .withColumn("_last", F.struct(*order, (-F.unix_micros("_consumer_ingested_at")).alias("written"))))
+
+
 def fold_events(records: DataFrame, order: list[str]) -> DataFrame:
     """One row per event_id: first-arrival identity, last-arrival delivery.
 
     ``records`` carries the raw event columns plus the ``order`` columns."""
-    key = F.struct(*[F.col(c) for c in order])
-    first = F.min_by(F.struct(*[F.col(c) for c in FIRST_FIELDS]), key)
-    last = F.max_by(F.struct(*[F.col(c) for c in LAST_FIELDS]), key)
-    folded = records.groupBy("event_id").agg(first.alias("f"), last.alias("l"))
-    return folded.select(
-        "event_id",
-        *[F.col(f"f.{c}").alias(c) for c in FIRST_FIELDS],
-        *[F.col(f"l.{c}").alias(c) for c in LAST_FIELDS],
-    ).select(*RAW_EVENT_COLUMNS)
+    return fold_ordered(records, order).select(*RAW_EVENT_COLUMNS)
 
 
 def fold_topic_records(normalized: DataFrame) -> DataFrame:
@@ -54,19 +64,7 @@ def fold_topic_records(normalized: DataFrame) -> DataFrame:
 
 
 def merge_folded(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Apply a folded batch to the keyed table (the batch arrived later).
-
-    Identity fields keep the table's value where the key exists, delivery
-    fields take the batch's value where the batch has the key."""
-    t = target.select(*RAW_EVENT_COLUMNS).alias("t")
-    b = batch.select(*RAW_EVENT_COLUMNS).alias("b")
-    joined = t.join(b, F.col("t.event_id") == F.col("b.event_id"), "full_outer")
-    in_t = F.col("t.event_id").isNotNull()
-    in_b = F.col("b.event_id").isNotNull()
-    cols = [F.coalesce(F.col("t.event_id"), F.col("b.event_id")).alias("event_id")]
-    for c in RAW_EVENT_COLUMNS[1:]:
-        if c in FIRST_FIELDS:
-            cols.append(F.when(in_t, F.col(f"t.{c}")).otherwise(F.col(f"b.{c}")).alias(c))
-        else:
-            cols.append(F.when(in_b, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
-    return joined.select(*cols).select(*RAW_EVENT_COLUMNS)
+    """Merge two results of ``fold_ordered``. What arrived first or last is
+    read from the stored order, not from which side is newer, so records that
+    are delivered again in a later batch change nothing."""
+    return _fold(target.unionByName(batch))

@@ -442,8 +442,12 @@ def summarize_checks(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Dat
 # -- incremental fact ---------------------------------------------------------
 
 def event_fact_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The event fact's first build from the raw event table."""
-    return Inputs(spark, root, as_of).event_fact
+    """Refresh the stored event fact from the raw event table; its first build."""
+    from vigil.plans.event_fact import refresh_fact_table
+    from vigil.sinks import VersionedTable
+    fact = VersionedTable(spark, f"{_warehouse(spark, 'event-fact')}/event_fact")
+    refresh_fact_table(Inputs(spark, root, as_of).raw_events, fact)
+    return fact.read()
 
 
 def event_fact_lookback_increment(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
@@ -594,7 +598,7 @@ def stream_event_ingest(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     from vigil.streaming import ingest
     configure(spark)
     wh = _warehouse(spark, "ingest")
-    stream = ingest.topic_file_stream(spark, root, "topic_messages.parquet",
+    stream = ingest.topic_file_stream(spark, _stream_path(root, "topic_messages"),
                                          min_partitions=_parallelism(spark))
     _run(spark, lambda: ingest.start_ingest(stream, wh, f"{wh}/checkpoint", as_of))
     table = ingest.ingested_table(spark, wh)
@@ -603,16 +607,19 @@ def stream_event_ingest(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     return table
 
 
+def _stream_path(root: str, name: str) -> str:
+    """A table's path as a pattern, which a stream reads whether it is one file
+    or a folder of part files."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def _publish(spark: SparkSession, root: str, horizon, label: str) -> DataFrame:
     from vigil.streaming import publish
     configure(spark)
     wh = _warehouse(spark, label)
-    lines = publish.url_list_stream(spark, root, "url_list_lines.parquet")
+    lines = publish.url_list_stream(spark, _stream_path(root, "url_list_lines"))
     _run(spark, lambda: publish.start_publisher(lines, wh, f"{wh}/checkpoint", horizon))
-    try:
-        return publish.published(spark, wh)
-    except Exception:
-        return spark.createDataFrame([], publish.PUBLICATION_SCHEMA + ", value string")
+    return publish.published(spark, wh)
 
 
 def url_list_event_publish(spark: SparkSession, root: str) -> DataFrame:
@@ -637,7 +644,7 @@ def live_host_event_counts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
     wh = _warehouse(spark, "live-hosts")
     for name, build in (("records", live.host_record_counts),
                         ("events", live.host_event_counts)):
-        stream = ingest.topic_file_stream(spark, root, "topic_messages.parquet",
+        stream = ingest.topic_file_stream(spark, _stream_path(root, "topic_messages"),
                                          min_partitions=_parallelism(spark))
         _run(spark, lambda: live.start_complete(build(stream, as_of), f"{wh}/{name}",
                                                 f"{wh}/checkpoint-{name}"))
@@ -657,7 +664,7 @@ def live_hourly_delivery_counts(spark: SparkSession, root: str,
     from vigil.streaming import ingest, live
     configure(spark)
     wh = _warehouse(spark, "live-hourly")
-    stream = ingest.topic_file_stream(spark, root, "topic_messages.parquet",
+    stream = ingest.topic_file_stream(spark, _stream_path(root, "topic_messages"),
                                          min_partitions=_parallelism(spark))
     _run(spark, lambda: live.start_complete(live.hourly_delivery_counts(stream, as_of),
                                             f"{wh}/hourly", f"{wh}/checkpoint"))
@@ -675,7 +682,7 @@ def live_event_time_windows(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     from vigil.streaming import ingest, live
     configure(spark)
     wh = _warehouse(spark, "live-event-time")
-    stream = ingest.topic_file_stream(spark, root, "topic_messages.parquet",
+    stream = ingest.topic_file_stream(spark, _stream_path(root, "topic_messages"),
                                          min_partitions=_parallelism(spark))
     _run(spark, lambda: live.start_append(live.event_time_windows(stream, as_of, lateness),
                                           f"{wh}/windows", f"{wh}/checkpoint"))

@@ -47,7 +47,10 @@ def decode_body(df: DataFrame, body: str, as_of) -> DataFrame:
     df = df.withColumn("__v", F.try_parse_json(text))
     v = F.col("__v")
     looks_object = json_starts_object(text)
-    strict = v.isNotNull() & (~looks_object | json_object_text(text))
+    # The parser stops after the first value: text that follows shows only inside brackets.
+    whole = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
+    strict = v.isNotNull() & whole & (~looks_object | json_object_text(text))
     event_id = json_string_field(v, "$.event_id")
     et_text, it_text = _time_text(v, "$.event_time"), _time_text(v, "$.ingested_at")
     et, it = parse_iso_timestamp(et_text), parse_iso_timestamp(it_text)

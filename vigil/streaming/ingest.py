@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.columns import json_object_text, ts_literal
-from vigil.operators.events import RAW_EVENT_COLUMNS, TOPIC_ORDER, fold_events, merge_folded
+from vigil.operators.events import RAW_EVENT_COLUMNS, TOPIC_ORDER, fold_ordered, merge_folded
 from vigil.sinks import VersionedTable
 from vigil.sources.records import MESSAGE_KEY, decode_messages
 from vigil.sources.tables import spread
@@ -82,7 +82,8 @@ def archive_line(decoded: DataFrame, flush_text: Column) -> Column:
                             lambda k, _v: ~k.isin(names))
     strict = F.to_json(F.map_concat(body_map, lineage_map))
     lineage_text = F.regexp_replace(F.to_json(lineage), r"^\{", "")
-    lenient = F.when(json_object_text(F.col("msg_value")),
+    numbers_only = F.regexp_replace("msg_value", r"\b(NaN|Infinity)\b", "0")
+    lenient = F.when(json_object_text(F.col("msg_value")) & F.try_parse_json(numbers_only).isNotNull(),
                      F.regexp_replace(F.col("msg_value"), r"\}[ \t\r\n]*$",
                                       F.concat(F.lit(", "), lineage_text)))
     return F.when(F.col("__v").isNotNull(),
@@ -122,16 +123,12 @@ class EventIngest:
                      F.lit(batch_id).alias("batch_id"))
              .write.mode("append").parquet(f"{self.root}/rejects"))
             table = self.table(spark)
-            version = batch_id + 1
-            if table.has_version(version):
-                return
             valid = (decoded.filter("valid")
                      .withColumn("_consumer_ingested_at", flush_ts)
                      .withColumn("inserted_at", flush_ts))
-            folded = fold_events(valid, TOPIC_ORDER)
+            folded = fold_ordered(valid, TOPIC_ORDER)
             current = table.read()
-            merged = folded if current is None else merge_folded(current, folded)
-            table.publish(merged.select(*RAW_EVENT_COLUMNS), version)
+            table.publish(folded if current is None else merge_folded(current, folded))
         finally:
             decoded.unpersist()
 
@@ -150,7 +147,8 @@ def start_ingest(stream: DataFrame, root: str, checkpoint: str, as_of,
 
 def ingested_table(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest committed version of the keyed raw event table."""
-    return VersionedTable(spark, f"{root.rstrip('/')}/raw_events").read()
+    table = VersionedTable(spark, f"{root.rstrip('/')}/raw_events").read()
+    return None if table is None else table.select(*RAW_EVENT_COLUMNS)
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
