@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm.storage import stored
-from vigil.llm.words import LOWER, PIECE_BYTES, find_words, hash_words, pieces
+from vigil.llm.words import LOWER, find_words, hash_words, pieces
 
 #: Bytes that UTF-8 never uses stand for what precedes a text and for its end.
 BEFORE, END = 0xFE, 0xFF
@@ -135,7 +135,7 @@ def corpus_counts(texts: DataFrame, order: int) -> DataFrame:
     """Counts (kind, key, n) of all words and byte grams of a one-column table of texts."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in pieces(batch.column(0), 4 * PIECE_BYTES):
+            for _, data, offsets in pieces(batch.column(0)):
                 for kind, keys in ((WORD, _lowered_words(data, offsets)[0]), (GRAM, grams(data, offsets, order)[0])):
                     distinct, n = _tally(keys)
                     yield pa.RecordBatch.from_arrays(
@@ -166,7 +166,7 @@ def fit_trie(counts: DataFrame, order: int, least_share: float = 2.0 ** -22) ->
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                order: int = 5, bucket_bytes: int = 24 << 20) -> DataFrame:
+                order: int = 5, bucket_bytes: int = 16 << 20) -> DataFrame:
     """log10 probabilities of every text of ``docs`` under models of the ``training`` texts.
 
     Returns id, n_tokens, n_known, train_tokens, base_score, score. ``score`` is
