@@ -159,6 +159,7 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", t
                 ids = pa.array(bpe.encode_batch(texts), pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(texts)), ids], ["id", "ids"])
                 done += len(texts)
+        bpe.words = {}  # the worker lives on and may need the memory for other work
 
     narrow = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return narrow.mapInArrow(encoded, "id long, ids array<int>").withColumnRenamed("id", id_col)
