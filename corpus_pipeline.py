@@ -42,8 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with the digest of the text they decode to."""
-    definition = tokenizer_file()
-    return bpe.decode_ids(bpe.encode_texts(docs, definition), definition).select(
+    return bpe.encode_texts(docs, tokenizer_file(), decoded_col="decoded").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

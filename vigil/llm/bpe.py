@@ -145,24 +145,35 @@ def _chunks(texts: Iterable[str]) -> Iterator[list[str]]:
         yield chunk
 
 
-def encode_texts(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text",
+                 decoded_col: str | None = None) -> DataFrame:
     """(id, ids: array of int) of every row; null and empty texts give an empty array.
 
     ``tokenizer_json`` is the content of the tokenizer file; it is sent to the
     executors, a few MB whatever the data. No shuffle: rows stay where they are read.
+    ``decoded_col`` adds the text that the ids decode to, by the same Python
+    worker; ``decode_ids`` after this would run a second one beside each.
     """
+    names = ["id", "ids", *([decoded_col] if decoded_col else [])]
+    schema = "id long, ids array<int>" + (f", `{decoded_col}` string" if decoded_col else "")
+
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _vocabulary(tokenizer_json)
         for batch in batches:
             done = 0
             for texts in _chunks(t.as_py() or "" for t in batch.column(1)):
-                ids = pa.array(bpe.encode_batch(texts), pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(texts)), ids], ["id", "ids"])
+                ids = bpe.encode_batch(texts)
+                columns = [batch.column(0).slice(done, len(texts)), pa.array(ids, pa.list_(pa.int32()))]
+                if decoded_col:
+                    columns.append(pa.array(map(bpe.decode, ids), pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names)
                 done += len(texts)
-        bpe.words = {}  # the worker lives on and may need the memory for other work
+        # The worker lives on and may need the memory for other work.
+        bpe.words = {}
+        pa.default_memory_pool().release_unused()
 
     narrow = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return narrow.mapInArrow(encoded, "id long, ids array<int>").withColumnRenamed("id", id_col)
+    return narrow.mapInArrow(encoded, schema).withColumnRenamed("id", id_col)
 
 
 def decode_ids(encoded: DataFrame, tokenizer_json: str, ids_col: str = "ids", decoded_col: str = "decoded") -> DataFrame:

@@ -28,9 +28,8 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    definition = tokenizer_file()
-    encoded = bpe.encode_texts(read_table(spark, tables_dir, "documents"), definition)
-    return bpe.decode_ids(encoded, definition).select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+    encoded = bpe.encode_texts(read_table(spark, tables_dir, "documents"), tokenizer_file(), decoded_col="decoded")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
