@@ -33,10 +33,11 @@ def stg_kev(raw_kev: DataFrame) -> DataFrame:
     return _stage(raw_kev, STG_KEV_COLUMNS, _KEV_TRIMMED)
 
 
-def stg_urlhaus(raw_urls: DataFrame) -> DataFrame:
+def stg_urlhaus(raw_urls: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw URL snapshot rows with seven text fields space-trimmed and emptied
-    values NULL; case is kept, every row passes."""
-    return _stage(raw_urls, STG_URL_COLUMNS, _URL_TRIMMED)
+    values NULL; case is kept, every row passes. ``keep`` names further columns
+    to pass on unchanged."""
+    return _stage(raw_urls, [*STG_URL_COLUMNS, *keep], _URL_TRIMMED)
 
 
 def stg_urlhaus_events(raw_events: DataFrame) -> DataFrame:

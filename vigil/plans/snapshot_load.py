@@ -51,12 +51,13 @@ def raw_kev_table(kev_rows: DataFrame, url_lines: DataFrame, loaded_at=None) ->
             .select(*RAW_KEV_COLUMNS, _loaded_at(loaded_at).alias("ingested_at")))
 
 
-def raw_url_table(url_lines: DataFrame, loaded_at=None) -> DataFrame:
-    """The raw URL snapshot table after one load of every run date."""
+def raw_url_table(url_lines: DataFrame, loaded_at=None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The raw URL snapshot table after one load of every run date; ``keep``
+    adds columns of the parsed rows, such as their file and line."""
     delimiters = detect_delimiters(url_lines)
     urls = feed_rows(url_lines, delimiters)
     return (urls.join(failed_dates(delimiters), "run_date", "left_anti")
-            .select(*RAW_URL_COLUMNS, _loaded_at(loaded_at).alias("ingested_at")))
+            .select(*RAW_URL_COLUMNS, *keep, _loaded_at(loaded_at).alias("ingested_at")))
 
 
 def load_report(dates: DataFrame, kev: DataFrame, urls: DataFrame,

@@ -18,7 +18,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigil.operators import analytics, marts, profiles, quality, staging
+from vigil.operators import analytics, lifecycles, marts, profiles, quality, staging
 from vigil.operators.events import FACT_COLUMNS, fold_topic_records
 from vigil.operators.incremental import DEFAULT_LOOKBACK, lookback_increment, refresh_fact
 from vigil.plans import snapshot_load
@@ -721,3 +721,39 @@ def feed_list_overlap(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     return profiles.feed_list_overlap(i.stg_urlhaus,
                                       url_list.list_urls(i.table("url_list_lines")))
+
+
+# -- lifecycles across sources ------------------------------------------------
+
+def event_delivery_latency(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per hour of broker time: delay from a URL's first listing in the relay's
+    polls to its first delivery on the relay's topic."""
+    i = Inputs(spark, root, as_of)
+    return lifecycles.event_delivery_latency(
+        url_list.list_urls(i.table("relay_list_lines")),
+        records.normalized_messages(i.table("relay_messages"), as_of, distinct=False))
+
+
+def takedown_time_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    """Per malware tag: URLs, those taken offline and the median days it took."""
+    return lifecycles.takedown_time_by_tag(Inputs(spark, root).stg_urlhaus)
+
+
+def kev_entry_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Dated versions of each catalog entry's vendor, product and due date."""
+    return lifecycles.kev_entry_versions(Inputs(spark, root).stg_kev)
+
+
+def url_indicators(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One indicator list over the URL feed, the polled lists and the events."""
+    i = Inputs(spark, root, as_of)
+    return lifecycles.url_indicators(i.stg_urlhaus, url_list.list_urls(i.table("url_list_lines")),
+                                     i.event_fact)
+
+
+def event_feed_context(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each threat event with the URL feed's status, threat and tags at its time."""
+    i, place = Inputs(spark, root, as_of), ("file_name", "line_no")
+    feed = staging.stg_urlhaus(
+        snapshot_load.raw_url_table(i.table("url_feed_lines"), i.loaded_at, place), place)
+    return lifecycles.event_feed_context(i.event_fact, feed)
