@@ -3,8 +3,11 @@ row-for-row facts, and time windows pushed to the scan of stored tables."""
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from vigil import queries as Q
 from vigil.operators import analytics, marts, staging
+from vigil.sinks import append_partitions, write_partitions
 
 AS_OF = dt.datetime(2026, 4, 30, tzinfo=dt.timezone.utc)
 
@@ -47,3 +50,20 @@ def test_event_fold_combines_before_the_shuffle(spark, small):
     text = plan(folded)
     exchange = text.index("Exchange hashpartitioning(event_id")
     assert "partial_min_by" in text[exchange:] and "partial_max_by" in text[exchange:]
+
+
+def test_a_large_date_is_written_by_several_tasks(spark, scratch):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        rows = spark.range(0, 100_000, numPartitions=8).selectExpr(
+            "id", "sha2(string(id), 256) as text", "if(id < 90000, date'2026-03-01', date'2026-03-02') as run_date")
+        write_partitions(rows, f"{scratch}/t")
+        append_partitions(rows, f"{scratch}/t")
+    finally:
+        spark.conf.set(size, before)
+    table = spark.read.parquet(f"{scratch}/t")
+    assert table.count() == 200_000
+    files = table.groupBy("run_date").agg(F.count_distinct("_metadata.file_path").alias("n"))
+    assert files.where("run_date = '2026-03-01'").first().n > 2

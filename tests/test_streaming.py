@@ -4,12 +4,13 @@ import hashlib
 import json
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import brute as B
 from vigil import queries as Q
-from vigil.streaming import ingest, publish
+from vigil.streaming import ingest, live, publish
 
 AS_OF = dt.datetime(2026, 4, 30, tzinfo=dt.timezone.utc)
 UTC = dt.timezone.utc
@@ -152,6 +153,24 @@ def test_event_time_windows_emit_closed_hours_exactly(spark, small):
     assert got == closed
 
 
+def test_an_event_dated_years_ahead_makes_no_later_one_late(spark, scratch):
+    # Made-up records, one per micro-batch; the first has a wrong year.
+    os.makedirs(f"{scratch}/topic")
+    arrivals = [dt.datetime(2026, 4, 1, hour, 30, tzinfo=UTC) for hour in (1, 2, 3, 9, 10)]
+    for i, t in enumerate(arrivals):
+        body = {"event_id": f"e{i}", "event_time": (t.replace(year=2036) if i == 0 else t).isoformat()}
+        path = f"{scratch}/topic/{i}.parquet"
+        pq.write_table(pa.table({
+            "msg_topic": ["t"], "msg_partition": pa.array([0], pa.int32()), "msg_offset": [i],
+            "msg_time": pa.array([t], pa.timestamp("us", "UTC")), "msg_key": pa.array([None], pa.binary()),
+            "msg_value": [json.dumps(body)]}), path)
+        os.utime(path, (1_700_000_000 + i * 10,) * 2)
+    stream = ingest.topic_file_stream(spark, f"{scratch}/topic", max_files_per_trigger=1)
+    live.start_append(live.event_time_windows(stream, AS_OF), f"{scratch}/windows", f"{scratch}/cp").awaitTermination()
+    got = {utc(r.window_start).hour: r.events for r in spark.read.parquet(f"{scratch}/windows").collect()}
+    assert got == {2: 1, 3: 1}
+
+
 class FailOnceAfterArchive(ingest.EventIngest):
     """Ingest that crashes once, on its second batch, after the archive and
     rejects are written but before the table is updated."""

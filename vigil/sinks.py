@@ -18,15 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 def write_partitions(df: DataFrame, path: str, partition_by: str = "run_date") -> None:
     """Replace exactly the partitions present in ``df``; keep the others.
     Rows are clustered by the partition column first so each date is written
-    by few tasks instead of every task writing a small file per date."""
-    (df.repartition(partition_by).write.mode("overwrite")
+    by few tasks instead of every task writing a small file per date; a date
+    larger than the advisory partition size is split over several."""
+    (df.hint("rebalance", partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).parquet(path))
 
 
 def append_partitions(df: DataFrame, path: str, partition_by: str = "run_date") -> None:
     """Append rows to a date-partitioned table."""
-    df.repartition(partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
+    df.hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
 
 
 def read_or_none(spark: SparkSession, path: str, schema: str | None = None):

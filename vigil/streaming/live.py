@@ -67,12 +67,16 @@ def hourly_delivery_counts(messages: DataFrame, as_of) -> DataFrame:
             .select(F.col("w.start").alias("window_start"), "records", "valid", "rejected"))
 
 
-def event_time_windows(messages: DataFrame, as_of, lateness: str = "2 hours") -> DataFrame:
+def event_time_windows(messages: DataFrame, as_of, lateness: str = "2 hours",
+                       ahead: str = "1 hour") -> DataFrame:
     """Streaming: hourly counts of distinct valid records by event time;
     records older than the watermark (max event time seen - ``lateness``)
-    are dropped, and a window is emitted once the watermark passes it."""
+    are dropped, and a window is emitted once the watermark passes it.
+
+    Events dated more than ``ahead`` after the broker received them are wrong
+    and not counted: one of them would make all later records late."""
     dec = (decode_messages(messages, as_of).filter("valid")
-           .filter(F.col("event_time").isNotNull())
+           .filter(F.col("event_time") <= F.col("msg_time") + F.expr(f"interval {ahead}"))
            .select(*MESSAGE_KEY, "event_time", "event_id")
            .withWatermark("event_time", lateness)
            .dropDuplicates([*MESSAGE_KEY, "event_time"]))
