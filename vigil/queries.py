@@ -757,3 +757,11 @@ def event_feed_context(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> D
     feed = staging.stg_urlhaus(
         snapshot_load.raw_url_table(i.table("url_feed_lines"), i.loaded_at, place), place)
     return lifecycles.event_feed_context(i.event_fact, feed)
+
+
+def archive_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Compact the archive to one copy per record; per day, files and lines
+    before and records kept."""
+    from vigil.plans.compaction import compact_archive
+    return compact_archive(Inputs(spark, root).table("event_archive_lines"),
+                           f"{_warehouse(spark, 'archive-compaction')}/archive")
