@@ -37,6 +37,15 @@ def test_planted_items_are_found_and_others_are_not(spark, words):
     assert {(r.doc_id, r.item_id) for r in found} == expected and len(found) == len(expected)
 
 
+def test_every_copy_is_found_among_many_items(spark, words):
+    rng = random.Random(10)
+    items = [(i, " ".join(rng.choices(words, k=38)) + ".") for i in range(1200)]
+    docs = [(i, " ".join(rng.choices(words, k=17)) + " " + text) for i, text in items]
+    found = d.benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"),
+                                spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i, _ in items]
+
+
 def test_factors_reproduce_the_rows(spark):
     rows = [([1, 5], [0.6, 0.8]), ([5, 9], [1.0, 2.0]), ([1, 5], [1.2, 1.6])]
     features, vectors = d.randomised_svd(spark.createDataFrame(rows, "features array<long>, weights array<double>"), rank=16)

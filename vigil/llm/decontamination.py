@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm.words import LOWER, _mix, find_words, hash_words, pieces
@@ -146,41 +147,63 @@ def _answer(text: str) -> list[bytes]:
 
 def benchmark_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       item_id_col: str = "item_id", item_text_col: str = "text", least_cosine: float = 0.3,
-                      least_common: float = 0.7, block_items: int = 2000, rank: int = 256) -> DataFrame:
+                      least_common: float = 0.7, block_items: int = 4000, rank: int = 256) -> DataFrame:
     """Documents that contain a benchmark item: one row per document and item.
 
     Returns id, item_id, cosine, common_share (the item's share of words found in
-    order) and the words of the document it was compared with. Items are taken in
-    blocks of ``block_items``, whose vectors are what the executors are sent;
-    every document meets every block, and is never moved. Null or empty texts
-    and items, and words that stand in every document, match nothing.
+    order) and the words of the document it was compared with. Each latent space
+    covers fewer passages than ``rank``, so that none is cut off from its space.
+    Documents are never moved: each meets the spaces of all items in one pass, or
+    in one pass for every ``block_items`` passages, which bounds what the
+    executors are sent. Null or empty texts and items, and words that stand in
+    every document, match nothing.
     """
     idf = inverse_frequencies(docs, text_col)
     known = items.select(F.col(item_id_col).cast("long").alias("item_id"), F.col(item_text_col).alias("text")).where("text is not null")
-    blocks = (known.count() - 1) // block_items + 1
+    texts = {i["item_id"] if i["item_id"] is not None else -1: i["text"] for i in known.toArrow().to_pylist()}
+    passages = item_passages(known, idf).toArrow()
     result = None
-    for block in range(max(1, blocks)):
-        own = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, blocks))) == block)
+    for first in range(0, max(1, len(passages)), block_items):
         found = _search(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")),
-                        own, idf, least_cosine, least_common, rank)
+                        texts, passages.slice(first, block_items), idf, least_cosine, least_common, rank)
         result = found if result is None else result.union(found)
+    if len(passages) > block_items:
+        best = F.max_by(F.struct("cosine", "common_share", "first_word", "last_word"), F.struct("common_share", "cosine"))
+        result = result.groupBy("id", "item_id").agg(best.alias("best")).select("id", "item_id", "best.*")
     return result.withColumnRenamed("id", id_col)
 
 
-def _search(docs: DataFrame, items: DataFrame, idf: np.ndarray, least_cosine: float, least_common: float,
-            rank: int) -> DataFrame:
-    passages = item_passages(items, idf)
-    features, vectors = randomised_svd(passages, rank)
-    row = np.full(FEATURES, len(features), np.int64)
-    row[features] = np.arange(len(features))
-    loaded = np.vstack([vectors * idf[features][:, None], np.zeros((1, vectors.shape[1]))]).astype(np.float32)
-    queries = passages.toArrow().to_pylist()
-    owners = np.array([q["item_id"] if q["item_id"] is not None else -1 for q in queries])
-    latent = np.array([np.array(q["weights"]) @ vectors[row[q["features"]]] for q in queries], np.float32)
-    texts = {i["item_id"] if i["item_id"] is not None else -1: i["text"] for i in items.toArrow().to_pylist()}
-    words_of = {i: (_plain_words(t), _answer(t)) for i, t in texts.items()}
+@dataclass
+class LatentSpace:
+    """The space of some passages: ``row`` leads from a hashed word to its vector in ``loaded``,
+    whose last row is for all other words; ``latent`` has the passages, the first of them number ``first``."""
+
+    first: int
+    row: np.ndarray
+    loaded: np.ndarray
+    latent: np.ndarray
+
+
+def latent_spaces(spark: SparkSession, passages: pa.Table, idf: np.ndarray, rank: int) -> list[LatentSpace]:
+    """Spaces of consecutive passages, a sixteenth fewer than ``rank`` in each: the random sketch then keeps them whole."""
+    spaces, most = [], max(1, rank * 15 // 16)
+    for first in range(0, len(passages), most):
+        own = passages.slice(first, most).select(["features", "weights"])
+        features, vectors = randomised_svd(spark.createDataFrame(own), rank)
+        row = np.full(FEATURES, len(features), np.int32)
+        row[features] = np.arange(len(features))
+        loaded = np.vstack([vectors * idf[features][:, None], np.zeros((1, vectors.shape[1]))]).astype(np.float32)
+        latent = [np.array(q["weights"]) @ vectors[row[q["features"]]] for q in own.to_pylist()]
+        spaces.append(LatentSpace(first, row, loaded, np.array(latent, np.float32)))
+    return spaces
+
+
+def _search(docs: DataFrame, texts: dict[int, str], passages: pa.Table, idf: np.ndarray, least_cosine: float,
+            least_common: float, rank: int) -> DataFrame:
+    spaces = latent_spaces(docs.sparkSession, passages, idf, rank)
+    owners = np.array([i if i is not None else -1 for i in passages["item_id"].to_pylist()], np.int64)
+    words_of = {i: (_plain_words(texts[i]), _answer(texts[i])) for i in np.unique(owners).tolist()}
     squares = idf ** 2
-    shared = np.where(row < len(features), squares, 0)
 
     def candidates(words, own):
         """(text, first word, last word, query, cosine) of windows close to an item."""
@@ -189,24 +212,28 @@ def _search(docs: DataFrame, items: DataFrame, idf: np.ndarray, least_cosine: fl
         text = np.repeat(np.arange(len(counts)), windows)
         start = words.first[text] + (np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)) * STRIDE
         end = np.minimum(start + WINDOW, words.first[text + 1])
-        sums = lambda v: np.concatenate([[0], np.cumsum(v[own])])
-        all_, in_items = sums(squares), sums(shared)
+        sums = lambda v: np.concatenate([[0], np.cumsum(v)])
+        weight = squares[own]
+        all_ = sums(weight)
         norm = all_[end] - all_[start]
-        near = np.flatnonzero((norm > 1e-9) & (in_items[end] - in_items[start] >= least_cosine ** 2 * norm))
-        for some in np.array_split(near, len(near) // 4096 + 1):
-            vector = np.zeros((len(some), loaded.shape[1]), np.float32)
-            for i in range(WINDOW):
-                at = start[some] + i
-                vector += loaded[np.where(at < end[some], row[own[np.minimum(at, len(own) - 1)]], len(features))]
-            cosine = vector @ latent.T / np.sqrt(norm[some])[:, None]
-            for w, q in zip(*np.nonzero(cosine >= least_cosine)):
-                yield text[some[w]], start[some[w]], end[some[w]], q, float(cosine[w, q])
+        for space in spaces:
+            rows, other = space.row[own], len(space.loaded) - 1
+            in_items = sums(np.where(rows < other, weight, 0))
+            near = np.flatnonzero((norm > 1e-9) & (in_items[end] - in_items[start] >= least_cosine ** 2 * norm))
+            for some in np.array_split(near, len(near) // 4096 + 1):
+                vector = np.zeros((len(some), space.loaded.shape[1]), np.float32)
+                for i in range(WINDOW):
+                    at = start[some] + i
+                    vector += space.loaded[np.where(at < end[some], rows[np.minimum(at, len(own) - 1)], other)]
+                cosine = vector @ space.latent.T / np.sqrt(norm[some])[:, None]
+                for w, q in zip(*np.nonzero(cosine >= least_cosine)):
+                    yield text[some[w]], start[some[w]], end[some[w]], space.first + q, float(cosine[w, q])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best: dict[tuple, tuple] = {}
             for first, data, offsets in pieces(batch.column(1)):
-                if not len(latent):
+                if not spaces:
                     break
                 words, own = _features(data, offsets)
                 lowered = LOWER[data].tobytes()
