@@ -46,6 +46,15 @@ def test_every_copy_is_found_among_many_items(spark, words):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i, _ in items]
 
 
+def test_items_with_the_same_or_no_id(spark, words):
+    rng = random.Random(11)
+    texts = [" ".join(rng.choices(words, k=30)) for _ in range(5)]
+    items = list(zip([7, 7, None, None, 8], texts))
+    found = d.benchmark_matches(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                spark.createDataFrame(items + items[:1], "item_id long, text string"), block_items=3).collect()
+    assert {r.doc_id: r.item_id for r in found} == {i: item for i, (item, _) in enumerate(items)} and len(found) == 5
+
+
 def test_factors_reproduce_the_rows(spark):
     rows = [([1, 5], [0.6, 0.8]), ([5, 9], [1.0, 2.0]), ([1, 5], [1.2, 1.6])]
     features, vectors = d.randomised_svd(spark.createDataFrame(rows, "features array<long>, weights array<double>"), rank=16)

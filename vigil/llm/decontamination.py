@@ -25,7 +25,7 @@ FEATURES = 1 << 18
 #: ASCII bytes other than letters and digits part words.
 BETWEEN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 WINDOW, STRIDE = 24, 12
-MATCH_SCHEMA = "id long, item_id long, cosine double, common_share double, first_word int, last_word int"
+MATCH_SCHEMA = "id long, place long, item_id long, cosine double, common_share double, first_word int, last_word int"
 
 
 def _features(data: np.ndarray, offsets: np.ndarray):
@@ -155,22 +155,24 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     covers fewer passages than ``rank``, so that none is cut off from its space.
     Documents are never moved: each meets the spaces of all items in one pass, or
     in one pass for every ``block_items`` passages, which bounds what the
-    executors are sent. Null or empty texts and items, and words that stand in
+    executors are sent. Items are told apart by id and text, so several can share
+    an id or have none. Null or empty texts and items, and words that stand in
     every document, match nothing.
     """
     idf = inverse_frequencies(docs, text_col)
     known = items.select(F.col(item_id_col).cast("long").alias("item_id"), F.col(item_text_col).alias("text")).where("text is not null")
-    texts = {i["item_id"] if i["item_id"] is not None else -1: i["text"] for i in known.toArrow().to_pylist()}
-    passages = item_passages(known, idf).toArrow()
+    table = known.distinct().toArrow()
+    placed = docs.sparkSession.createDataFrame(table.select(["text"]).add_column(0, "place", pa.array(np.arange(len(table)))))
+    passages = item_passages(placed, idf, "place").toArrow()
     result = None
     for first in range(0, max(1, len(passages)), block_items):
         found = _search(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")),
-                        texts, passages.slice(first, block_items), idf, least_cosine, least_common, rank)
+                        table, passages.slice(first, block_items), idf, least_cosine, least_common, rank)
         result = found if result is None else result.union(found)
     if len(passages) > block_items:
         best = F.max_by(F.struct("cosine", "common_share", "first_word", "last_word"), F.struct("common_share", "cosine"))
-        result = result.groupBy("id", "item_id").agg(best.alias("best")).select("id", "item_id", "best.*")
-    return result.withColumnRenamed("id", id_col)
+        result = result.groupBy("id", "place", "item_id").agg(best.alias("best")).select("id", "place", "item_id", "best.*")
+    return result.drop("place").withColumnRenamed("id", id_col)
 
 
 @dataclass
@@ -198,10 +200,11 @@ def latent_spaces(spark: SparkSession, passages: pa.Table, idf: np.ndarray, rank
     return spaces
 
 
-def _search(docs: DataFrame, texts: dict[int, str], passages: pa.Table, idf: np.ndarray, least_cosine: float,
+def _search(docs: DataFrame, items: pa.Table, passages: pa.Table, idf: np.ndarray, least_cosine: float,
             least_common: float, rank: int) -> DataFrame:
     spaces = latent_spaces(docs.sparkSession, passages, idf, rank)
-    owners = np.array([i if i is not None else -1 for i in passages["item_id"].to_pylist()], np.int64)
+    owners = passages["item_id"].to_numpy()
+    ids, texts = items["item_id"].to_pylist(), items["text"].to_pylist()
     words_of = {i: (_plain_words(texts[i]), _answer(texts[i])) for i in np.unique(owners).tolist()}
     squares = idf ** 2
 
@@ -250,8 +253,8 @@ def _search(docs: DataFrame, texts: dict[int, str], passages: pa.Table, idf: np.
                         best[key] = max(best.get(key, (0, 0)), (cosine, share, int(begin - words.first[text]),
                                                               int(stop - words.first[text])), key=lambda m: m[1])
             if best:
-                rows = [(batch.column(0)[k[0]].as_py(), k[1] if k[1] >= 0 else None, *m) for k, m in best.items()]
-                types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int32(), pa.int32())
+                rows = [(batch.column(0)[k[0]].as_py(), k[1], ids[k[1]], *m) for k, m in best.items()]
+                types = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int32(), pa.int32())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
                                                  [f.split()[0] for f in MATCH_SCHEMA.split(", ")])
 
