@@ -4,9 +4,12 @@ The model is a trie of byte contexts: for each context of up to ``order`` bytes,
 how often each next byte followed it in the training texts. A byte is predicted
 from the longest context that has seen it. Every context passed on the way down
 costs an escape, whose share is the number of distinct bytes the context has
-seen (method C) plus what it has seen of bytes too rare to keep, and bytes seen
-in a longer context are excluded from the shorter ones, so no probability is
-spent on them twice.
+seen (method C), and bytes seen in a longer context are excluded from the shorter
+ones, so no probability is spent on them twice.
+
+No machine holds the whole model. Contexts that end in the same three bytes lie
+in one part of it, which is all that their next bytes need besides the counts of
+shorter contexts; those are few, whatever the corpus, and go to every part.
 """
 
 from __future__ import annotations
@@ -16,7 +19,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm.storage import stored
@@ -60,7 +64,7 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 @dataclass
 class Level:
     """Contexts of one length: next bytes with counts, and per context their sum, number,
-    the sum of the same bytes' counts one level below, and the count of bytes not kept."""
+    and the sum of the same bytes' counts one level below."""
 
     keys: np.ndarray
     counts: np.ndarray
@@ -68,15 +72,17 @@ class Level:
     totals: np.ndarray
     distinct: np.ndarray
     below: np.ndarray
-    missing: np.ndarray
 
 
 class Trie:
-    """Predicts bytes from the counts of context and next byte of every length up to ``order``."""
+    """Predicts bytes from the counts of context and next byte of every length up to ``order``.
+
+    ``shorter`` has the levels of the shortest contexts if they are built already.
+    """
 
-    def __init__(self, order: int, lengths: np.ndarray, keys: np.ndarray, counts: np.ndarray):
-        self.order, self.levels = order, []
-        for length in range(order + 1):
+    def __init__(self, order: int, lengths: np.ndarray, keys: np.ndarray, counts: np.ndarray, shorter: list[Level] | None = None):
+        self.order, self.levels = order, list(shorter or ())
+        for length in range(len(self.levels), order + 1):
             own = lengths == length
             sort = np.argsort(keys[own])
             k, c = keys[own][sort], counts[own][sort].astype(np.float64)
@@ -87,11 +93,7 @@ class Trie:
                 at, found = _find(under.keys, k & np.uint64((1 << 8 * length) - 1))
                 lower = np.where(found, under.counts[at] if len(under.counts) else 0, 0)
             add = lambda values: np.add.reduceat(values, first) if len(first) else np.zeros(0)
-            totals, missing = add(c), np.zeros(len(contexts))
-            if length and len(under.keys):
-                at, found = _find(under.keys, contexts)
-                missing = np.where(found, np.maximum(under.counts[at] - totals, 0), 0)
-            self.levels.append(Level(k, c, contexts, totals, np.diff(np.append(first, len(k))), add(lower), missing))
+            self.levels.append(Level(k, c, contexts, add(c), np.diff(np.append(first, len(k))), add(lower)))
 
     def log10(self, wanted: np.ndarray) -> np.ndarray:
         """log10 of the probability of each gram's last byte after the bytes before it."""
@@ -103,7 +105,7 @@ class Trie:
             at, known = _find(level.contexts, gram >> np.uint64(8))
             if len(level.contexts):
                 total = np.where(known, level.totals[at] - excluded, 0)
-                new = np.where(known, level.distinct[at] - number + level.missing[at], 0)
+                new = np.where(known, level.distinct[at] - number, 0)
                 place, seen = _find(level.keys, gram)
                 share = np.where(seen, level.counts[place], np.where(new > 0, new, 1)) / np.where(
                     new > 0, total + new, 1)
@@ -148,21 +150,69 @@ def corpus_counts(texts: DataFrame, order: int) -> DataFrame:
     return texts.mapInArrow(counted, COUNT_SCHEMA).groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def fit_trie(counts: DataFrame, order: int, least_share: float = 2.0 ** -22) -> Trie:
-    """The trie of all training texts, from ``corpus_counts``.
+#: Contexts of up to this many bytes go to every part of the model.
+SHORT = 2
 
-    A context and next byte stay in the trie if they make up ``least_share`` of
-    all bytes or more. At most 1 / least_share of each length can, so the model
-    that is sent to the executors is bounded however large the corpus.
-    """
-    grams_ = counts.where(F.col("kind") == GRAM)
-    total = grams_.agg(F.sum("n")).first()[0] or 0
-    lengths = F.explode(F.array(*(
-        F.struct(F.lit(i).alias("length"), F.col("key").bitwiseAND(F.lit((1 << 8 * (i + 1)) - 1)).alias("gram"))
-        for i in range(order + 1)))).alias("g")
-    kept = (grams_.select(lengths, "n").groupBy("g.length", "g.gram").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= total * least_share).toArrow())
-    return Trie(order, kept["length"].to_numpy(), kept["gram"].to_numpy().astype(np.uint64), kept["n"].to_numpy())
+
+def short_levels(counts: DataFrame, order: int) -> list[Level]:
+    """Levels of the contexts of up to ``SHORT`` bytes, from ``corpus_counts``."""
+    top = min(order, SHORT)
+    rows = (counts.where(F.col("kind") == GRAM)
+            .groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * (top + 1)) - 1)).alias("gram")).agg(F.sum("n").alias("n")).toArrow())
+    return Trie(top, *_suffixes(rows["gram"].to_numpy().astype(np.uint64), rows["n"].to_numpy(), range(top + 1))).levels
+
+
+def _suffixes(keys: np.ndarray, n: np.ndarray, lengths: range) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(lengths, grams, counts) of grams cut to contexts of each length."""
+    found = [np.zeros((3, 0), np.uint64)]
+    for length in lengths:
+        grams_, at = np.unique(keys & np.uint64((1 << 8 * (length + 1)) - 1), return_inverse=True)
+        sums = np.bincount(at, n, len(grams_)).astype(np.uint64)
+        found.append(np.stack([np.full(len(grams_), length, np.uint64), grams_, sums]))
+    return tuple(np.concatenate(found, axis=1))
+
+
+#: Spreads 24 bits of a key, by the upper half of a product, over the model's parts.
+SPREAD = 0x9E3779B1
+
+
+def _part(kind: int, keys: np.ndarray, parts: int) -> np.ndarray:
+    """The part of each key: for a gram by the last three bytes of its context, for a word by its hash."""
+    own = (keys >> np.uint64(8) if kind == GRAM else keys) & np.uint64(0xFFFFFF)
+    return ((own * np.uint64(SPREAD) & np.uint64(0xFFFFFFFF)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
+def _part_column(parts: int) -> Column:
+    """``_part`` of the rows of ``corpus_counts``."""
+    own = F.when(F.col("kind") == GRAM, F.shiftright("key", 8)).otherwise(F.col("key")).bitwiseAND(F.lit(0xFFFFFF))
+    return F.shiftright((own * F.lit(SPREAD)).bitwiseAND(F.lit(0xFFFFFFFF)) * F.lit(parts), 32)
+
+
+def _looked_up(order: int, shorter):
+    """For one part of the model: the counts of the words and log10 probabilities of the grams that buckets ask for."""
+    def look_up(counts: pa.Table, wanted: pa.Table) -> pa.Table:
+        kinds, values = wanted["kind"].to_numpy(), np.empty(len(wanted), object)
+        own_kind = counts["kind"].to_numpy()
+        for kind in (WORD, GRAM):
+            rows = np.flatnonzero(kinds == kind)
+            if not len(rows):
+                continue
+            asked = [np.frombuffer(k, np.uint64) for k in wanted["keys"].take(pa.array(rows)).to_pylist()]
+            distinct, at = np.unique(np.concatenate(asked), return_inverse=True)
+            keys, n = (counts[c].to_numpy()[own_kind == kind] for c in ("key", "n"))
+            keys = keys.view(np.uint64)
+            if kind == GRAM:
+                found = Trie(order, *_suffixes(keys, n, range(len(shorter.value), order + 1)), shorter.value).log10(distinct)
+            else:
+                sort = np.argsort(keys)
+                place, there = _find(keys[sort], distinct)
+                found = np.where(there, n[sort][place] if len(n) else 0, 0).astype(np.float64)
+            for row, own in zip(rows, np.split(found[at], np.cumsum([len(k) for k in asked])[:-1])):
+                values[row] = own.tobytes()
+        return pa.table({"bucket": wanted["bucket"], "kind": wanted["kind"], "part": wanted["part"],
+                         "found": pa.array(values, pa.binary())})
+
+    return look_up
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -173,11 +223,12 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     the byte model's; ``base_score`` that of single words with add-one smoothing,
     each text's end counted as a token. A-Z are lower-cased; a null text is
     empty. Documents are dealt into buckets of about ``bucket_bytes``; each gets
-    the corpus counts of its own distinct words, so no task and no machine holds
-    the whole vocabulary. ``order`` can be up to 6.
+    what the corpus says of its own distinct words and byte grams, so no task and
+    no machine holds the whole model, and every count matters, however rare.
+    ``order`` can be up to 6.
     """
     counts = stored(corpus_counts(training.select(text_col), order), "corpus-counts")
-    trie = fit_trie(counts, order)
+    shorter = docs.sparkSession.sparkContext.broadcast(short_levels(counts, order))
     words = counts.where(F.col("kind") == WORD).select("key", "n")
     train_tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
@@ -186,34 +237,54 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     placed = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
               .withColumn("bucket", F.pmod(F.xxhash64("id", "text"), F.lit(buckets))).repartition(buckets, "bucket"))
 
+    def coded(table: pa.Table):
+        """Per kind: the distinct keys by part, where each part begins, and per piece of text its keys' places and offsets."""
+        for kind in (WORD, GRAM):
+            own = []
+            for _, data, offsets in pieces(table["text"]):
+                keys, first = _lowered_words(data, offsets) if kind == WORD else grams(data, offsets, order)
+                code = pa.array(keys).dictionary_encode()
+                own.append((code.dictionary.to_numpy(), code.indices.to_numpy(), first))
+            end = np.full(1 if kind == WORD else 0, END_TOKEN, np.int64).view(np.uint64)
+            keys = np.unique(np.concatenate([*(o[0] for o in own), end]))
+            part = _part(kind, keys, buckets)
+            sort = np.argsort(part, kind="stable")
+            place = np.empty(len(keys), np.int64)
+            place[sort] = np.arange(len(keys))
+            yield (kind, keys[sort], np.searchsorted(part[sort], np.arange(buckets + 1)),
+                   [(place[np.searchsorted(keys, d)], indices, first) for d, indices, first in own], place[np.searchsorted(keys, end)])
+
     def used(table: pa.Table) -> pa.Table:
-        found = [np.unique(_lowered_words(data, offsets)[0]) for _, data, offsets in pieces(table["text"])]
-        keys = np.unique(np.concatenate([*found, np.full(1, END_TOKEN, np.int64).view(np.uint64)]))
-        return pa.table({"bucket": np.full(len(keys), table["bucket"][0].as_py()), "key": keys.view(np.int64)})
+        rows = [(kind, part, keys[a:b].tobytes()) for kind, keys, bounds, _, _ in coded(table)
+                for part, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
+        kinds, parts, keys = zip(*rows)
+        return pa.table({"bucket": np.full(len(rows), table["bucket"][0].as_py(), np.int64), "kind": pa.array(kinds, pa.int32()),
+                         "part": pa.array(parts, pa.int64()), "keys": pa.array(keys, pa.binary())})
 
     def scored(table: pa.Table, known: pa.Table) -> pa.Table:
-        sort = np.argsort(known["key"].to_numpy().view(np.uint64))
-        keys, n = known["key"].to_numpy().view(np.uint64)[sort], known["n"].to_numpy()[sort]
-        place, there = _find(keys, np.full(1, END_TOKEN, np.int64).view(np.uint64))
-        end = n[place[0]] if there[0] else 0
-        columns = []
-        for _, data, offsets in pieces(table["text"]):
-            hashes, first = _lowered_words(data, offsets)
-            place, there = _find(keys, hashes)
-            seen = np.where(there, n[place] if len(n) else 0, 0)
-            sums = lambda values, at: np.diff(np.concatenate([[0], np.cumsum(values)])[at])
-            tokens = np.diff(first) + 1
-            base = sums(np.log10(seen + 1), first) + np.log10(end + 1) - tokens * np.log10(train_tokens + vocabulary + 1)
-            found, at = grams(data, offsets, order)
-            coded = pa.array(found).dictionary_encode()
-            bits = trie.log10(coded.dictionary.to_numpy())[coded.indices.to_numpy()]
-            columns.append((tokens, sums(there, first) + (end > 0), base, sums(bits, at)))
-        tokens, known_tokens, base, score = map(np.concatenate, zip(*columns)) if columns else [np.zeros(0)] * 4
+        known, columns = known.sort_by([("kind", "ascending"), ("part", "ascending")]), []
+        sums = lambda values, at: np.diff(np.concatenate([[0], np.cumsum(values)])[at])
+        for kind, _, _, texts, end in coded(table):
+            found = np.frombuffer(b"".join(known.filter(pc.field("kind") == kind)["found"].to_pylist()))
+            for place, indices, first in texts:
+                values = found[place]
+                if kind == GRAM:
+                    columns.append((sums(values[indices], first),))
+                    continue
+                last, tokens = found[end[0]], np.diff(first) + 1
+                base = (sums(np.log10(values + 1)[indices], first) + np.log10(last + 1)
+                        - tokens * np.log10(train_tokens + vocabulary + 1))
+                columns.append((tokens, sums((values > 0)[indices], first) + (last > 0), base))
+        half = len(columns) // 2
+        tokens, known_tokens, base = map(np.concatenate, zip(*columns[:half]))
+        score = np.concatenate([c[0] for c in columns[half:]])
         return pa.table({"id": table["id"], "n_tokens": tokens.astype(np.int64), "n_known": known_tokens.astype(np.int64),
                          "base_score": base, "score": score})
 
-    known = placed.groupBy("bucket").applyInArrow(used, "bucket long, key long").join(words, "key")
-    scores = placed.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(
+    wanted = placed.groupBy("bucket").applyInArrow(used, "bucket long, kind int, part long, keys binary")
+    found = (counts.withColumn("part", _part_column(buckets)).groupBy("part").cogroup(wanted.groupBy("part"))
+             .applyInArrow(_looked_up(order, shorter), "bucket long, kind int, part long, found binary"))
+    scores = placed.groupBy("bucket").cogroup(found.groupBy("bucket")).applyInArrow(
         scored, "id long, n_tokens long, n_known long, base_score double, score double")
     return scores.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"),
                          "base_score", "score")
