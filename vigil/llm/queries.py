@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import bpe, decontamination, host_reputation, ppm, quality_ledger, simhash, substring_dedup, toxicity, warc
+from vigil.llm import bpe, decontamination, host_reputation, ppm, quality_ledger, simhash, substring_dedup, toxicity, warc, whitening
 from vigil.session import run_folder
 from vigil.sources.tables import read_table
 
@@ -91,3 +91,20 @@ def repeated_text_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return substring_dedup.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str, components: int = 32) -> DataFrame:
+    """Every whole embedding on the leading whitened axes, one row per axis.
+
+    Entries are first rounded down to 64ths and shifted to positive whole numbers,
+    which makes sums and distances exact.
+    """
+    whole = whitening.whole_vectors(read_table(spark, tables_dir, "embeddings"), "embedding")
+    steps = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    rows = whole.select("vec_id", steps.alias("steps"))
+    model = whitening.fit(rows, "steps", components)
+    explained = F.lit(0.0) if model is None else F.element_at(
+        F.lit(model.explained.tolist()).cast("array<double>"), F.col("component"))
+    return whitening.whiten(rows, model, "vec_id", "steps").select(
+        "vec_id", "component", F.lit(model.count if model else 0).cast("long").alias("n"), "deviation", "whitened",
+        explained.alias("explained"), F.lit(model.identity_error if model else 0.0).alias("identity_error"))
