@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import bpe, decontamination, host_reputation, ppm, quality_ledger, simhash, substring_dedup, toxicity, warc, whitening
+from vigil.llm import bpe, decontamination, host_reputation, ppm, quality_ledger, simhash, substring_dedup, token_files, toxicity, warc, whitening
 from vigil.session import run_folder
 from vigil.sources.tables import read_table
 
@@ -108,3 +108,11 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str, components: int =
     return whitening.whiten(rows, model, "vec_id", "steps").select(
         "vec_id", "component", F.lit(model.count if model else 0).cast("long").alias("n"), "deviation", "whitened",
         explained.alias("explained"), F.lit(model.identity_error if model else 0.0).alias("identity_error"))
+
+
+def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every document's token ids to files, each closed by id 0, and look all of them up again."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    files = token_files.write_token_files(docs, run_folder(spark, "token-files"), tokenizer_file(), end_id=0)
+    return token_files.read_tokens(files, docs).select(
+        "doc_id", "start", (F.octet_length("payload") / 4).cast("long").alias("n_tokens"), F.crc32("payload").alias("ids_crc32"))

@@ -1,7 +1,8 @@
-"""Intermediate tables in the cluster's shared folder."""
+"""Intermediate tables and other files in the cluster's shared folder."""
 
 from __future__ import annotations
 
+from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from vigil.session import run_folder
@@ -16,3 +17,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = run_folder(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+#: Schemes that Hadoop and Arrow name differently.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a folder that Spark names, for files that no Spark writer can write."""
+    scheme, found, rest = folder.partition(":")
+    if not found:
+        return fs.LocalFileSystem(), folder
+    if scheme == "dbfs":
+        return fs.LocalFileSystem(), f"/dbfs/{rest.lstrip('/')}"
+    return fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
