@@ -1,6 +1,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,8 @@ from vigil.llm.queries import tokenizer_file
 from vigil.session import run_folder
 
 SCHEMA = "doc_id long, text string, start string, hash int"
-PIECES = st.sampled_from([" ", "  ", "\n", " \n", "\t", " ", " ", "\x1c", "'s", "'", "word", "Ünï", "日本", "12", "!?", "<|endoftext|>", "🙂"])
+PIECES = st.sampled_from([" ", "  ", "\n", " \n", "\t", " ", " ", "\x1c", "'s", "'", "word", "Ünï", "日本", "12", "!?", "<|endoftext|>", "🙂",
+                          "é", "ñ", "×", "÷", "ж", "\u00a0", "\u3000", "_", "a", "(", "'re", "\r", "½", "\u0301"])
 ENCODER = token_files.PayloadEncoder(tokenizer_file(), end_id=0)
 
 
@@ -20,11 +22,11 @@ def library():
     return Tokenizer.from_str(tokenizer_file())
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=3000, deadline=None)
 @given(st.lists(PIECES, max_size=12).map("".join))
 def test_payloads_are_the_library_s_ids(library, text):
-    found = next(ENCODER.encode([text]))
-    assert np.frombuffer(found, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids + [0]
+    found = next(ENCODER.encode(pa.array([text])))
+    assert np.frombuffer(found, "<u2").tolist() == library.encode(text, add_special_tokens=False).ids + [0]
 
 
 @pytest.mark.parametrize("count", [0, 1, 2, 5000])
@@ -53,6 +55,8 @@ def test_absent_null_and_repeated_keys(spark):
     asked = spark.createDataFrame([(i,) for i in [None, 2, 2, 3, *range(100, 400)]], "doc_id long")
     found = sorted(token_files.read_tokens(files, asked).collect(), key=lambda r: r.start)
     assert [(r.doc_id, r.start, len(r.payload)) for r in found] == [(None, 0, 8), (2, 2, 4)]
+    wide = token_files.write_token_files(docs, run_folder(spark, "token-test"), tokenizer_file(), end_id=1 << 20)
+    assert [r.payload[-4:] for r in token_files.read_tokens(wide, asked).collect()] == [(1 << 20).to_bytes(4, "little")] * 2
 
 
 def test_empty_table(spark):
