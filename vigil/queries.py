@@ -614,11 +614,18 @@ def _stream_path(root: str, name: str) -> str:
 
 
 def _publish(spark: SparkSession, root: str, horizon, label: str) -> DataFrame:
-    from vigil.streaming import publish
-    configure(spark)
+    """Land the polls, publish them one by one and stop when none is left."""
+    from vigil.sources.polls import land_polls, poll_stream
+    from vigil.streaming import publish, state_partitions
     wh = _warehouse(spark, label)
-    lines = publish.url_list_stream(spark, _stream_path(root, "url_list_lines"))
-    _run(spark, lambda: publish.start_publisher(lines, wh, f"{wh}/checkpoint", horizon))
+    land_polls(read_table(spark, root, "url_list_lines"), f"{wh}/polls")
+    # A poll lists some dozens of URLs: more tasks per trigger would only add waiting.
+    with state_partitions(spark, 2):
+        query = publish.start_publisher(poll_stream(spark, f"{wh}/polls"), wh, f"{wh}/checkpoint", horizon, "0 seconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
     return publish.published(spark, wh)
 
 

@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -41,3 +42,17 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the working root for one job run."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+#: Schemes that Hadoop and Arrow name differently.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path of a folder that Spark names, for files that Spark itself does not read or write."""
+    scheme, found, rest = folder.partition(":")
+    if not found:
+        return fs.LocalFileSystem(), folder
+    if scheme == "dbfs":
+        return fs.LocalFileSystem(), f"/dbfs/{rest.lstrip('/')}"
+    return fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
