@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 import brute as B
 from vigil import queries as Q
-from vigil.streaming import ingest, live, publish
+from vigil.sources import polls
+from vigil.plans.event_table import EventTable
+from vigil.streaming import ingest, live, publish, state_partitions
 
 AS_OF = dt.datetime(2026, 4, 30, tzinfo=dt.timezone.utc)
 UTC = dt.timezone.utc
@@ -91,16 +93,44 @@ def test_repeat_expiry_republishes_after_the_horizon(spark, odd, scratch):
             if last is None or t > last + horizon:
                 want.add((sha(url), url, t))
                 last = t
-    landing = f"{scratch}/lists"
-    land_in_time_slices(odd, "url_list_lines", "poll_time", landing, 3)
-    stream = publish.url_list_stream(spark, landing, max_files_per_trigger=1)
-    publish.start_publisher(stream, f"{scratch}/pub", f"{scratch}/ckpt", horizon
-                            ).awaitTermination()
-    got = {(r.event_id, r.url, utc(r.polled_at))
-           for r in publish.published(spark, f"{scratch}/pub").collect()}
+    got = {(r.event_id, r.url, utc(r.polled_at)) for r in Q.url_list_repeat_expiry(spark, odd, horizon).collect()}
     assert got == want
 
 
+def publish_loads(spark, scratch, loads, horizon=None):
+    """Publish made-up (minute, url) listings load by load, each by a restarted query; {(url, minute)} and rows per batch."""
+    start = dt.datetime(2026, 4, 1, tzinfo=UTC)
+    for load in loads:
+        lines = [(f"list-{minute}", start + dt.timedelta(minutes=minute), n, url) for n, (minute, url) in enumerate(load)]
+        polls.land_polls(spark.createDataFrame(lines, polls.LIST_SCHEMA), f"{scratch}/polls")
+        with state_partitions(spark, 2):
+            query = publish.start_publisher(polls.poll_stream(spark, f"{scratch}/polls"), scratch, f"{scratch}/cp", horizon, "0 seconds")
+        query.processAllAvailable()
+        query.stop()
+    records = spark.read.schema(publish.RECORD_SCHEMA).json(f"{scratch}/topic")
+    assert {r.key for r in records.collect()} == {None}
+    sent = collections.defaultdict(set)
+    for record in records.collect():
+        event = json.loads(record.value)
+        assert event == {"schema_version": 1, "source": "urlhaus", "event_id": sha(event["payload"]["url"]),
+                         "event_time": event["event_time"], "ingested_at": event["event_time"],
+                         "payload": {"url": event["payload"]["url"], "feed": "text_recent"}}
+        minute = (dt.datetime.fromisoformat(event["event_time"]) - start) // dt.timedelta(minutes=1)
+        sent[record.batch_id].add((event["payload"]["url"], minute))
+    return sent
+
+
+def test_each_poll_is_a_batch_and_late_polls_still_publish(spark, scratch):
+    sent = publish_loads(spark, scratch, [[(10, "a"), (20, "a"), (20, "b"), (30, "c")], [(5, "late"), (5, "a")], [(40, "c"), (40, "d")]])
+    assert [sent[batch] for batch in sorted(sent)] == [{("a", 10)}, {("b", 20)}, {("c", 30)}, {("late", 5)}, {("d", 40)}]
+
+
+def test_with_a_horizon_late_polls_publish_what_was_not_sent_near_them(spark, scratch):
+    sent = publish_loads(spark, scratch, [[(0, "a"), (60, "a"), (61, "a"), (200, "b")],
+                                          [(-4320, "a"), (-4320, "only late"), (150, "b"), (261, "b")]], dt.timedelta(minutes=60))
+    assert set().union(*sent.values()) == {("a", 0), ("a", 61), ("b", 200), ("a", -4320), ("only late", -4320), ("b", 261)}
+
+
 def test_live_views_equal_whole_table_counts(spark, small):
     valid, rejected = B.topic_records(small, AS_OF)
     hosts = collections.defaultdict(lambda: [0, set(), None])
@@ -242,3 +272,60 @@ def test_new_checkpoint_over_an_existing_table_loses_nothing(spark, small, scrat
     columns = ["event_id", "event_time", "_kafka_partition", "_kafka_offset"]
     rows = lambda df: {tuple(r) for r in df.select(columns).collect()}
     assert rows(ingest.ingested_table(spark, f"{scratch}/out")) == rows(queries.raw_events_upserted(spark, small))
+
+
+def write_topic(folder, number, bodies):
+    """One landed file of made-up records with the given texts."""
+    os.makedirs(folder, exist_ok=True)
+    path, n = f"{folder}/{number}.parquet", len(bodies)
+    pq.write_table(pa.table({
+        "msg_topic": ["t"] * n, "msg_partition": pa.array([0] * n, pa.int32()), "msg_offset": [100 * number + i for i in range(n)],
+        "msg_time": pa.array([dt.datetime(2026, 4, 1, number, tzinfo=UTC)] * n, pa.timestamp("us", "UTC")),
+        "msg_key": pa.array([None] * n, pa.binary()), "msg_value": bodies}), path)
+    os.utime(path, (1_700_000_000 + number * 10,) * 2)
+
+
+def test_rejected_records_do_not_come_back_through_the_archive(spark, scratch):
+    write_topic(f"{scratch}/topic", 1, ['{"event_id":"good"}', '{"event_id":"x"} {"b":2}', '{"event_id":"nan","n":NaN}', '[1]', None, "{}"])
+    stream = ingest.topic_file_stream(spark, f"{scratch}/topic")
+    ingest.start_ingest(stream, f"{scratch}/out", f"{scratch}/cp", AS_OF).awaitTermination()
+    lines = [json.loads(r.value) for r in ingest.read_archive(spark, f"{scratch}/out").collect()]
+    assert sorted(line.get("event_id", "") for line in lines) == ["", "good"]
+
+
+def test_compaction_changes_no_row_and_later_batches_still_count(spark, scratch):
+    url = lambda offset: json.dumps({"event_id": f"e{offset % 3}", "source": f"s{offset}"})
+    days = iter([dt.datetime(2026, 5, day, tzinfo=UTC) for day in (1, 2, 3)])
+    job = ingest.EventIngest(f"{scratch}/out", AS_OF, clock=lambda: next(days))
+    table, rows = EventTable(spark, f"{scratch}/out/raw_events"), lambda: sorted(map(tuple, table.read().collect()))
+    write_topic(f"{scratch}/topic", 2, [url(i) for i in range(4)])
+    write_topic(f"{scratch}/topic", 1, [url(i) for i in range(5, 7)])
+    write_topic(f"{scratch}/topic", 3, [url(i) for i in range(7, 12)])
+    batches = [spark.read.schema(ingest.TOPIC_SCHEMA).parquet(f"{scratch}/topic/{i}.parquet") for i in (2, 1, 3)]
+    assert table.read() is None
+    job(batches[0], 0)
+    job(batches[1], 1)
+    before = rows()
+    table.compact(dt.date(2026, 5, 2))
+    assert rows() == before
+    job(batches[2], 2)
+    after = rows()
+    table.compact(dt.date(2026, 5, 4))
+    assert rows() == after and {r[0]: (r[3], r[10]) for r in after} == {"e0": ("s6", 302), "e1": ("s1", 303), "e2": ("s5", 304)}
+
+
+def test_live_view_restarts_after_a_stop_between_write_and_commit(spark, scratch):
+    write_topic(f"{scratch}/topic", 1, ['{"event_id":"a"}', '{"event_id":"b"}'])
+
+    def run(checkpoint):
+        stream = ingest.topic_file_stream(spark, f"{scratch}/topic", max_files_per_trigger=1)
+        live.start_complete(live.hourly_delivery_counts(stream, AS_OF), f"{scratch}/view", checkpoint).awaitTermination()
+        return sorted(r.records for r in live.read_latest(spark, f"{scratch}/view").collect())
+
+    assert run(f"{scratch}/cp") == [2]
+    # The batch was written, but the query stopped before it could mark it as done.
+    for name in ("0", ".0.crc"):
+        os.remove(f"{scratch}/cp/commits/{name}")
+    write_topic(f"{scratch}/topic", 2, ['{"event_id":"c"}'])
+    assert run(f"{scratch}/cp") == [1, 2]
+    assert run(f"{scratch}/new-checkpoint") == [1, 2]

@@ -12,6 +12,8 @@ hot event_id is reduced on every map task and never lands whole in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,8 +65,8 @@ def fold_topic_records(normalized: DataFrame) -> DataFrame:
     return fold_events(records, TOPIC_ORDER)
 
 
-def merge_folded(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge two results of ``fold_ordered``. What arrived first or last is
-    read from the stored order, not from which side is newer, so records that
-    are delivered again in a later batch change nothing."""
-    return _fold(target.unionByName(batch))
+def merge_folded(*parts: DataFrame) -> DataFrame:
+    """Merge results of ``fold_ordered``, given in any order. What arrived first
+    or last is read from the stored order, not from which part is newer, so
+    records that are delivered again in a later batch change nothing."""
+    return _fold(reduce(DataFrame.unionByName, parts))

@@ -8,13 +8,12 @@ Each micro-batch, inside one ``foreachBatch``:
    (overriding same-named body fields) and ``_consumer_ingested_at``, under
    ``dt=YYYY-MM-DD/hour=HH`` of the flush time;
 3. writes records that cannot become raw events to a rejects output;
-4. folds the batch's valid records per event_id and merges them into the
-   keyed raw event table, published as version ``batch_id + 1``.
+4. folds the batch's valid records per event_id and appends them to the
+   keyed raw event table (``vigil.plans.event_table``).
 
 Spark commits the batch's offsets only after the function returns, so a batch
 counts as done only when every sink succeeded. A retried batch may archive
-twice (allowed) but is applied to the table once: a version that already
-exists for the batch id is not written again.
+twice (allowed); rows that it appends to the table again change nothing.
 """
 
 from __future__ import annotations
@@ -24,9 +23,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.functions.columns import json_object_text, ts_literal
-from vigil.operators.events import RAW_EVENT_COLUMNS, TOPIC_ORDER, fold_ordered, merge_folded
-from vigil.sinks import VersionedTable
+from vigil.functions.columns import ts_literal
+from vigil.operators.events import RAW_EVENT_COLUMNS, TOPIC_ORDER, fold_ordered
+from vigil.plans.event_table import EventTable
 from vigil.sources.records import MESSAGE_KEY, decode_messages
 from vigil.sources.tables import spread
 
@@ -70,8 +69,8 @@ def topic_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
 def archive_line(decoded: DataFrame, flush_text: Column) -> Column:
     """The archived JSON line of a decoded record: its body fields with the
     record's lineage and flush stamp set (body fields of the same names are
-    replaced). Bodies that are objects only under lenient JSON (a NaN, say)
-    get the lineage appended to their text; non-objects yield NULL."""
+    replaced). Bodies that are no JSON object by the rules of ``decode_body``
+    yield NULL, so a replay cannot bring back a record that was rejected for it."""
     lineage = F.struct(
         F.col("_kafka_topic"), F.col("_kafka_partition"), F.col("_kafka_offset"),
         flush_text.alias("_consumer_ingested_at"))
@@ -80,31 +79,21 @@ def archive_line(decoded: DataFrame, flush_text: Column) -> Column:
     names = ["_kafka_topic", "_kafka_partition", "_kafka_offset", "_consumer_ingested_at"]
     body_map = F.map_filter(F.try_variant_get(F.col("__v"), "$", "map<string,variant>"),
                             lambda k, _v: ~k.isin(names))
-    strict = F.to_json(F.map_concat(body_map, lineage_map))
-    lineage_text = F.regexp_replace(F.to_json(lineage), r"^\{", "")
-    numbers_only = F.regexp_replace("msg_value", r"\b(NaN|Infinity)\b", "0")
-    lenient = F.when(json_object_text(F.col("msg_value")) & F.try_parse_json(numbers_only).isNotNull(),
-                     F.regexp_replace(F.col("msg_value"), r"\}[ \t\r\n]*$",
-                                      F.concat(F.lit(", "), lineage_text)))
-    return F.when(F.col("__v").isNotNull(),
-                  F.when(F.schema_of_variant(F.col("__v")).startswith("OBJECT"), strict)
-                  ).otherwise(lenient)
+    is_object = F.col("reason").isNull() | F.col("reason").isin("missing_event_id", "bad_time")
+    return F.when(is_object, F.to_json(F.map_concat(body_map, lineage_map)))
 
 
 class EventIngest:
     """The ingest job's ``foreachBatch`` function and its outputs.
 
     ``root`` is a shared folder holding ``archive/``, ``rejects/`` and the
-    versioned ``raw_events/`` table."""
+    ``raw_events/`` table."""
 
     def __init__(self, root: str, as_of, clock=None):
         self.root = root.rstrip("/")
         self.as_of = as_of
         self.clock = clock or (lambda: dt.datetime.now(dt.timezone.utc))
 
-    def table(self, spark: SparkSession) -> VersionedTable:
-        return VersionedTable(spark, f"{self.root}/raw_events")
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = spread(batch)
@@ -122,13 +111,10 @@ class EventIngest:
              .select(*MESSAGE_KEY, "reason", F.col("msg_value").alias("raw_value"),
                      F.lit(batch_id).alias("batch_id"))
              .write.mode("append").parquet(f"{self.root}/rejects"))
-            table = self.table(spark)
             valid = (decoded.filter("valid")
                      .withColumn("_consumer_ingested_at", flush_ts)
                      .withColumn("inserted_at", flush_ts))
-            folded = fold_ordered(valid, TOPIC_ORDER)
-            current = table.read()
-            table.publish(folded if current is None else merge_folded(current, folded))
+            EventTable(spark, f"{self.root}/raw_events").append(fold_ordered(valid, TOPIC_ORDER), flushed)
         finally:
             decoded.unpersist()
 
@@ -146,8 +132,8 @@ def start_ingest(stream: DataFrame, root: str, checkpoint: str, as_of,
 
 
 def ingested_table(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest committed version of the keyed raw event table."""
-    table = VersionedTable(spark, f"{root.rstrip('/')}/raw_events").read()
+    """The keyed raw event table, one row per event id."""
+    table = EventTable(spark, f"{root.rstrip('/')}/raw_events").read()
     return None if table is None else table.select(*RAW_EVENT_COLUMNS)
 
 

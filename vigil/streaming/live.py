@@ -9,9 +9,9 @@
   so records later than the allowed lateness are dropped and closed windows
   are emitted once.
 
-Aggregations in complete mode publish each micro-batch's full result as a
-new version of a table (``vigil.sinks.VersionedTable``); the version number is
-the batch id, so a retried batch is not written twice.
+Aggregations in complete mode publish each micro-batch's full result as the
+next version of a table (``vigil.sinks.VersionedTable``). A batch that is tried
+again, or comes from a new checkpoint, simply gives the newest version.
 """
 
 from __future__ import annotations
@@ -31,9 +31,7 @@ class PublishVersion:
         self.root = root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(batch.sparkSession, self.root)
-        if not table.has_version(batch_id + 1):
-            table.publish(batch, batch_id + 1)
+        VersionedTable(batch.sparkSession, self.root).publish(batch)
 
 
 def _valid_hosts(messages: DataFrame, as_of) -> DataFrame:
