@@ -40,3 +40,19 @@ def test_feed_and_list_files_become_numbered_lines(spark, scratch):
     urls = url_list.list_urls(files.read_list_files(spark, lst)).collect()
     assert [(r.line_no, r.url) for r in urls] == [(2, "http://b.example/y")]
     assert urls[0].poll_time is not None
+
+
+def test_lines_of_a_large_file_are_numbered_through_over_several_tasks(spark, scratch):
+    os.makedirs(f"{scratch}/down/url_feed/2026-01-02")
+    write(f"{scratch}/down/url_feed/2026-01-02/big.txt", "".join(f"line {i} {'x' * (i % 50)}\r\n" for i in range(1, 4001)))
+    write(f"{scratch}/down/url_feed/2026-01-02/a b+.txt", "one\n\nthree")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = files.read_feed_downloads(spark, f"{scratch}/down")
+        assert lines.rdd.getNumPartitions() > 3
+        found = {(r.file_name, r.line_no): (r.run_date, r.line) for r in lines.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    day = dt.date(2026, 1, 2)
+    assert found == {("url_feed/2026-01-02/big.txt", i): (day, f"line {i} {'x' * (i % 50)}\r") for i in range(1, 4001)} | {
+        ("url_feed/2026-01-02/a b+.txt", i): (day, line) for i, line in ((1, "one"), (2, ""), (3, "three"))}

@@ -12,11 +12,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.columns import ts_literal
 from vigil.sinks import append_partitions, run_concurrently, write_partitions
+from vigil.sources.files import downloaded_files, read_catalog_downloads, read_feed_downloads
 from vigil.sources.kev import RAW_KEV_COLUMNS, parse_kev_rows
 from vigil.sources.url_feed import RAW_URL_COLUMNS, detect_delimiters, feed_rows
 
@@ -92,6 +93,49 @@ def _collected(report: DataFrame) -> DataFrame:
     return spark.createDataFrame(report.orderBy("run_date").collect(), report.schema)
 
 
+def _store(kev: DataFrame, urls: DataFrame, warehouse: str, stamp: F.Column) -> None:
+    """Write bronze per feed and date and append to the raw tables, as concurrent jobs."""
+    run_concurrently(
+        lambda: write_partitions(_one_fetch_kev(kev), f"{warehouse}/bronze/kev"),
+        lambda: write_partitions(_one_fetch_urls(urls).drop("line_no"), f"{warehouse}/bronze/urlhaus"),
+        lambda: append_partitions(kev.select(*RAW_KEV_COLUMNS, stamp.alias("ingested_at")), f"{warehouse}/raw/kev"),
+        lambda: append_partitions(urls.select(*RAW_URL_COLUMNS, stamp.alias("ingested_at")),
+                                  f"{warehouse}/raw/urlhaus_recent"))
+
+
+def load_downloads(spark: SparkSession, folder: str, warehouse: str, loaded_at=None) -> DataFrame:
+    """Load downloaded catalog and URL feed files into bronze and the raw tables; a report row per file.
+
+    As in the daily load, a run date with a URL feed file whose delimiter cannot
+    be told loads nothing from either feed, and all its files count as failed.
+    Report: feed, file_name, run_date, status, rows_loaded, rows_without_key (no
+    CVE id or URL) and text_chars, the characters of descriptions or URLs."""
+    rows = read_catalog_downloads(spark, folder)
+    kev, urls, _, failed = parsed_snapshots(rows, read_feed_downloads(spark, folder))
+    kev_ok, urls_ok = (df.join(failed, "run_date", "left_anti").persist(StorageLevel.MEMORY_AND_DISK) for df in (kev, urls))
+    try:
+        _store(kev_ok, urls_ok, warehouse, _loaded_at(loaded_at))
+
+        def counts(feed: str, df: DataFrame, place: str, key: str, text: str) -> DataFrame:
+            return df.groupBy(F.col(place).cast("string").alias("place")).agg(
+                F.count("*").alias("rows_loaded"), F.count_if(F.col(key).isNull()).alias("rows_without_key"),
+                F.sum(F.length(text)).alias("text_chars")).withColumn("feed", F.lit(feed))
+
+        loaded = counts("kev", kev_ok, "run_date", "cve_id", "short_description").unionByName(
+            counts("urlhaus", urls_ok, "file_name", "url", "url"))
+        files = downloaded_files(spark, folder).join(failed.withColumn("failed", F.lit(True)), "run_date", "left")
+        place = F.when(F.col("feed") == "kev", F.col("run_date").cast("string")).otherwise(F.col("file_name"))
+        report = files.withColumn("place", place).join(loaded, ["feed", "place"], "left").select(
+            "feed", "file_name", "run_date", F.when(F.col("failed"), "failed").otherwise("ok").alias("status"),
+            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows_loaded", "rows_without_key", "text_chars")])
+        path = f"{warehouse}/reports/files"
+        report.write.mode("append").parquet(path)
+        return spark.read.parquet(path)
+    finally:
+        kev_ok.unpersist()
+        urls_ok.unpersist()
+
+
 def daily_snapshot_load(kev_rows: DataFrame, url_lines: DataFrame, warehouse: str,
                         loaded_at=None) -> DataFrame:
     """Load every run date present in the inputs: bronze per feed
@@ -105,16 +149,7 @@ def daily_snapshot_load(kev_rows: DataFrame, url_lines: DataFrame, warehouse: st
     kev_ok = kev.join(failed, "run_date", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
     urls_ok = urls.join(failed, "run_date", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        run_concurrently(
-            lambda: write_partitions(_one_fetch_kev(kev_ok), f"{warehouse}/bronze/kev"),
-            lambda: write_partitions(_one_fetch_urls(urls_ok).drop("line_no"),
-                                     f"{warehouse}/bronze/urlhaus"),
-            lambda: append_partitions(
-                kev_ok.select(*RAW_KEV_COLUMNS, stamp.alias("ingested_at")),
-                f"{warehouse}/raw/kev"),
-            lambda: append_partitions(
-                urls_ok.select(*RAW_URL_COLUMNS, stamp.alias("ingested_at")),
-                f"{warehouse}/raw/urlhaus_recent"))
+        _store(kev_ok, urls_ok, warehouse, stamp)
         dates = (kev_rows.select(F.col("run_date").cast("date").alias("run_date"))
                  .unionByName(url_lines.select(F.col("run_date").cast("date")
                                                .alias("run_date")))

@@ -772,3 +772,12 @@ def archive_compaction(spark: SparkSession, root: str) -> DataFrame:
     from vigil.plans.compaction import compact_archive
     return compact_archive(Inputs(spark, root).table("event_archive_lines"),
                            f"{_warehouse(spark, 'archive-compaction')}/archive")
+
+
+def archive_republish(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Publish archived events that the topic no longer delivers, so that a new
+    consumer can rebuild everything from topics alone."""
+    from vigil.plans.republish import republish
+    i = Inputs(spark, root, as_of)
+    return republish(i.table("event_archive_lines"), records.normalized_messages(i.messages, as_of, distinct=False), as_of,
+                     _warehouse(spark, "republish"))
