@@ -665,6 +665,18 @@ def live_host_event_counts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
         F.coalesce("events", F.lit(0)).cast("bigint").alias("events"), "last_msg_time")
 
 
+def live_undelivered_urls(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+                          grace: dt.timedelta = dt.timedelta(minutes=15)) -> DataFrame:
+    """One alert per URL that the relay listed but did not deliver within ``grace``."""
+    from vigil.streaming import ingest, undelivered
+    configure(spark)
+    wh = _warehouse(spark, "undelivered")
+    lists = undelivered.list_file_stream(spark, _stream_path(root, "relay_list_lines"))
+    topic = ingest.topic_file_stream(spark, _stream_path(root, "relay_messages"), min_partitions=_parallelism(spark))
+    _run(spark, lambda: undelivered.start_watch(lists, topic, wh, f"{wh}/checkpoint", as_of))
+    return undelivered.undelivered_alerts(spark, wh, grace)
+
+
 def live_hourly_delivery_counts(spark: SparkSession, root: str,
                                 as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per hour of broker time: distinct, valid and rejected records."""
