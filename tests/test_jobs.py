@@ -122,3 +122,27 @@ def test_snapshot_fetched_twice_keeps_one_bronze_copy_and_both_raw(spark, scratc
                                          AS_OF).first()
     assert (summary.kev_total, summary.unique_cves, summary.overdue_count) == (6, 3, 6)
     assert [(v.vendor, v.cve_count) for v in summary.top_vendors] == [("Acme", 6)]
+
+
+def test_dates_that_now_fail_or_are_missing_have_no_current_rows(spark, small, scratch):
+    kev, lines = read_table(spark, small, "kev_rows"), read_table(spark, small, "url_feed_lines")
+    start, end, hour = dt.date(2026, 3, 1), dt.date(2026, 3, 6), dt.timedelta(hours=1)
+    first = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+
+    def dates(table):
+        return {r.run_date for r in snapshot_load.current_rows(spark, scratch, table).select("run_date").distinct().collect()}
+
+    tables = ("raw/kev", "raw/urlhaus_recent", "bronze/kev", "bronze/urlhaus")
+    snapshot_load.snapshot_backfill(kev, lines, scratch, start, end, first)
+    before = {table: dates(table) for table in tables}
+    failing, gone = sorted(before["raw/kev"] & before["raw/urlhaus_recent"])[:2]
+    # The feed file of one date turns into an error page; nothing is landed for another.
+    broken = lines.withColumn("line", F.when(F.col("run_date") == F.lit(failing), "<html>").otherwise(F.col("line")))
+    there = F.col("run_date") != F.lit(gone)
+    report = snapshot_load.snapshot_backfill(kev.where(there), broken.where(there), scratch, start, end, first + hour).collect()
+    assert {r.run_date: r.status for r in report}[failing] == "failed" and {r.run_date: r.status for r in report}[gone] == "missing"
+    assert {table: dates(table) for table in tables} == {table: found - {failing, gone} for table, found in before.items()}
+
+    own = F.col("run_date") == F.lit(failing)
+    snapshot_load.daily_snapshot_load(kev.where(own), lines.where(own), scratch, first + 2 * hour)
+    assert snapshot_load.current_rows(spark, scratch, "raw/kev").where(own).count() == kev.where(own).count()

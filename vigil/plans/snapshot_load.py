@@ -5,6 +5,10 @@ a failed date loads nothing from either feed. Bronze holds one fetch per
 feed and date (one copy of each catalog record, no '-refetch' URL files) and
 a rerun replaces only the dates it writes; raw tables are append-only, so a
 second daily load appends again, while a backfill replaces its dates.
+
+Every load is entered in a ledger. A date that a backfill finds failed or
+missing has no new rows to replace the old ones with, so readers go by the
+ledger (``current_rows``): rows from before a date's last backfill are void.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.columns import ts_literal
-from vigil.sinks import append_partitions, run_concurrently, write_partitions
+from vigil.sinks import append_partitions, read_or_none, run_concurrently, write_partitions
 from vigil.sources.files import downloaded_files, read_catalog_downloads, read_feed_downloads
 from vigil.sources.kev import RAW_KEV_COLUMNS, parse_kev_rows
 from vigil.sources.url_feed import RAW_URL_COLUMNS, detect_delimiters, feed_rows
@@ -88,6 +92,27 @@ def _one_fetch_urls(urls: DataFrame) -> DataFrame:
     return urls.filter(~F.col("file_name").contains(REFETCH_MARK))
 
 
+LEDGER_SCHEMA = "run_date date, status string, loaded_at timestamp, replaces boolean"
+
+
+def _enter(report: DataFrame, warehouse: str, stamp: F.Column, replaces: bool) -> DataFrame:
+    """Add a load's report to the ledger, after its rows are written; returns the report."""
+    report = _collected(report)
+    (report.select("run_date", "status", stamp.alias("loaded_at"), F.lit(replaces).alias("replaces"))
+     .coalesce(1).write.mode("append").parquet(f"{warehouse}/ledger"))
+    return report
+
+
+def current_rows(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
+    """Rows of a bronze or raw table, such as ``raw/kev``, that the ledger has not made void."""
+    rows = spark.read.parquet(f"{warehouse}/{table}")
+    ledger = read_or_none(spark, f"{warehouse}/ledger", LEDGER_SCHEMA)
+    if ledger is None:
+        return rows
+    since = ledger.where("replaces").groupBy("run_date").agg(F.max("loaded_at").alias("since"))
+    return rows.join(since, "run_date", "left").where("since is null or ingested_at >= since").select(rows.columns)
+
+
 def _collected(report: DataFrame) -> DataFrame:
     spark = report.sparkSession
     return spark.createDataFrame(report.orderBy("run_date").collect(), report.schema)
@@ -96,8 +121,9 @@ def _collected(report: DataFrame) -> DataFrame:
 def _store(kev: DataFrame, urls: DataFrame, warehouse: str, stamp: F.Column) -> None:
     """Write bronze per feed and date and append to the raw tables, as concurrent jobs."""
     run_concurrently(
-        lambda: write_partitions(_one_fetch_kev(kev), f"{warehouse}/bronze/kev"),
-        lambda: write_partitions(_one_fetch_urls(urls).drop("line_no"), f"{warehouse}/bronze/urlhaus"),
+        lambda: write_partitions(_one_fetch_kev(kev).withColumn("ingested_at", stamp), f"{warehouse}/bronze/kev"),
+        lambda: write_partitions(_one_fetch_urls(urls).drop("line_no").withColumn("ingested_at", stamp),
+                                 f"{warehouse}/bronze/urlhaus"),
         lambda: append_partitions(kev.select(*RAW_KEV_COLUMNS, stamp.alias("ingested_at")), f"{warehouse}/raw/kev"),
         lambda: append_partitions(urls.select(*RAW_URL_COLUMNS, stamp.alias("ingested_at")),
                                   f"{warehouse}/raw/urlhaus_recent"))
@@ -154,7 +180,7 @@ def daily_snapshot_load(kev_rows: DataFrame, url_lines: DataFrame, warehouse: st
                  .unionByName(url_lines.select(F.col("run_date").cast("date")
                                                .alias("run_date")))
                  .distinct())
-        return _collected(load_report(dates, kev_ok, urls_ok, failed))
+        return _enter(load_report(dates, kev_ok, urls_ok, failed), warehouse, stamp, replaces=False)
     finally:
         kev_ok.unpersist()
         urls_ok.unpersist()
@@ -164,6 +190,7 @@ def snapshot_backfill(kev_rows: DataFrame, url_lines: DataFrame, warehouse: str,
                       start: dt.date, end: dt.date, loaded_at=None) -> DataFrame:
     """Load the inclusive date range in one job, replacing those dates in
     bronze and raw (one fetch per date), so a rerun gives the same tables.
+    Dates that now fail or are missing have no current rows afterwards.
     Only dates in range are read; the report has every calendar date in the
     range, 'missing' where neither feed has rows."""
     if start > end:
@@ -178,8 +205,8 @@ def snapshot_backfill(kev_rows: DataFrame, url_lines: DataFrame, warehouse: str,
         StorageLevel.MEMORY_AND_DISK)
     try:
         run_concurrently(
-            lambda: write_partitions(kev_ok, f"{warehouse}/bronze/kev"),
-            lambda: write_partitions(urls_ok.drop("line_no"), f"{warehouse}/bronze/urlhaus"),
+            lambda: write_partitions(kev_ok.withColumn("ingested_at", stamp), f"{warehouse}/bronze/kev"),
+            lambda: write_partitions(urls_ok.drop("line_no").withColumn("ingested_at", stamp), f"{warehouse}/bronze/urlhaus"),
             lambda: write_partitions(
                 kev_ok.select(*RAW_KEV_COLUMNS, stamp.alias("ingested_at")),
                 f"{warehouse}/raw/kev"),
@@ -197,13 +224,13 @@ def snapshot_backfill(kev_rows: DataFrame, url_lines: DataFrame, warehouse: str,
             present, "run_date", "left")
         zero = F.lit(0).cast("bigint")
         missing = F.col("present").isNull()
-        return _collected(report.select(
+        return _enter(report.select(
             "run_date",
             F.when(missing, "missing").otherwise(F.col("status")).alias("status"),
             F.when(missing, zero).otherwise(F.col("kev_rows_loaded"))
             .alias("kev_rows_loaded"),
             F.when(missing, zero).otherwise(F.col("urlhaus_rows_loaded"))
-            .alias("urlhaus_rows_loaded")))
+            .alias("urlhaus_rows_loaded")), warehouse, stamp, replaces=True)
     finally:
         kev_ok.unpersist()
         urls_ok.unpersist()

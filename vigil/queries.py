@@ -502,8 +502,7 @@ def star_schema_build(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
     wh = _warehouse(spark, "star-schema")
     snapshot_load.daily_snapshot_load(i.table("kev_rows"), i.table("url_feed_lines"), wh,
                                       i.loaded_at).collect()
-    raw_kev = spark.read.parquet(f"{wh}/raw/kev")
-    raw_urls = spark.read.parquet(f"{wh}/raw/urlhaus_recent")
+    raw_kev, raw_urls = (snapshot_load.current_rows(spark, wh, f"raw/{name}") for name in ("kev", "urlhaus_recent"))
     report, _check_results = build_star_schema(raw_kev, raw_urls, wh, as_of)
     return report
 
