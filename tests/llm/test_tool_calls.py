@@ -45,3 +45,18 @@ def test_long_chain_in_one_conversation(spark):
 
 def test_empty_tables(spark):
     assert tool_calls.link_tool_calls(spark.createDataFrame([], CALLS), spark.createDataFrame([], RESULTS), SCHEMAS).collect() == []
+
+
+@pytest.mark.parametrize("value, schema, problem", [
+    (None, {"type": ["string", "null"]}, None), (1, {"type": ["string", "null"]}, "arguments: not of type string or null"),
+    ("text", {"minimum": 3}, None), (2, {"minimum": 3}, "arguments: out of range"), (True, {"type": ["number", "boolean"]}, None)])
+def test_lists_of_types_and_limits_without_type(value, schema, problem):
+    assert tool_calls.schema_problem(value, schema) == problem
+
+
+def test_halves_of_characters_and_spellings_of_numbers(spark):
+    calls = [(1, 0, "half", "add", '{"a": 1, "b": ["\\ud83d"]}', None), (1, 1, "whole", "add", '{"a": 1.0, "b": ["\\ud83d\\ude00"]}', None)]
+    found = {r.call_id: r for r in tool_calls.link_tool_calls(
+        spark.createDataFrame(calls, CALLS), spark.createDataFrame([], RESULTS), SCHEMAS).collect()}
+    assert found["half"].problem == "arguments: not JSON" and json.loads(found["half"].json)["arguments"] == calls[0][4]
+    assert found["whole"].json == '{"arguments":{"a":1,"b":["😀"]},"id":"whole","name":"add","result":null}'

@@ -25,15 +25,18 @@ TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool,
 def schema_problem(value: object, schema: Mapping, path: str = "arguments") -> str | None:
     """The first way in which ``value`` breaks a JSON schema, else None.
 
-    Understands type, enum, minimum, maximum, properties, required,
-    additionalProperties: false and items.
+    Understands type (one or a list), enum, minimum and maximum of numbers,
+    properties, required, additionalProperties: false and items.
     """
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return f"{path}: not of type {kind}"
+    kinds = schema.get("type", ())
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    is_number = isinstance(value, (int, float)) and not isinstance(value, bool)
+    if kinds and not any(is_number if kind == "number" else isinstance(value, TYPES[kind]) and (is_number or kind != "integer")
+                         for kind in kinds):
+        return f"{path}: not of type {' or '.join(kinds)}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{path}: not an allowed value"
-    if "minimum" in schema and value < schema["minimum"] or "maximum" in schema and value > schema["maximum"]:
+    if is_number and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
         return f"{path}: out of range"
     if isinstance(value, dict):
         properties = schema.get("properties", {})
@@ -51,8 +54,16 @@ def schema_problem(value: object, schema: Mapping, path: str = "arguments") -> s
 
 
 def canonical(value: object) -> str:
-    """JSON with sorted keys and no spaces, non-ASCII characters as they are."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    """JSON with sorted keys and no spaces, non-ASCII characters as they are; ValueError if half of one is left over."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    text.encode()
+    return text
+
+
+def _number(text: str) -> int | float:
+    """Whole numbers are integers however they are written."""
+    value = float(text)
+    return int(value) if value.is_integer() else value
 
 
 def _not_json(constant: str):
@@ -111,7 +122,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
         if row["status"] == "no_call":
             return None, canonical({"id": row["call_id"], "result": row["content"]})
         try:
-            arguments = json.loads(row["arguments"] or "", parse_constant=_not_json)
+            arguments = json.loads(row["arguments"] or "", parse_constant=_not_json, parse_float=_number)
             problem = (schema_problem(arguments, schemas[row["name"]]) if row["name"] in schemas else "unknown tool")
             text = canonical(message | {"arguments": arguments})
         except (ValueError, RecursionError):
