@@ -15,10 +15,20 @@ from vigil.llm.storage import stored
 from vigil.sources.tables import read_table
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with all but its id and text under names that no operator uses."""
+    return docs.toDF(*(c if c in ("doc_id", "text") else f"own {i}" for i, c in enumerate(docs.columns)))
+
+
+def _back(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` under their own names, from ``rows`` made of ``_apart(docs)``."""
+    return rows.select(*(F.col(f"`{apart}`").alias(c) for apart, c in zip(_apart(docs).columns, docs.columns)))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score below 0.7; a third of the labels is left for testing."""
     labels = read_table(spark, sf_dir, "labels").where(fold("doc_id", 3) != 1).select("doc_id", "toxic")
-    return toxicity.score_texts(docs, toxicity.fit(docs, labels)).where("score < 0.7").select(docs.columns)
+    return _back(toxicity.score_texts(_apart(docs), toxicity.fit(docs, labels)).where("score < 0.7"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,9 +39,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier one has; those with nothing else are dropped."""
-    cleaned = substring_dedup.remove_repeats(docs).where("n_removed = 0 or n_removed < n_words")
-    return cleaned.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-                              .cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    cleaned = substring_dedup.remove_repeats(_apart(docs)).where("n_removed = 0 or n_removed < n_words")
+    if "n_chars" in docs.columns:
+        size = _apart(docs).columns[docs.columns.index("n_chars")]
+        cleaned = cleaned.withColumn(size, F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col(f"`{size}`"))
+                                     .cast(docs.schema["n_chars"].dataType))
+    return _back(cleaned, docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
