@@ -792,3 +792,13 @@ def archive_republish(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
     i = Inputs(spark, root, as_of)
     return republish(i.table("event_archive_lines"), records.normalized_messages(i.messages, as_of, distinct=False), as_of,
                      _warehouse(spark, "republish"))
+
+
+def scheduled_daily_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The batch job's report per run date: load status, sizes of the marts and
+    failing checks after that date's run."""
+    from vigil.plans.daily_runs import daily_runs
+    i, wh = Inputs(spark, root), _warehouse(spark, "daily-runs")
+    loads = snapshot_load.daily_snapshot_load(i.table("kev_rows"), i.table("url_feed_lines"), wh, i.loaded_at)
+    kev, urls = (snapshot_load.current_rows(spark, wh, f"raw/{name}") for name in ("kev", "urlhaus_recent"))
+    return daily_runs(loads, staging.stg_kev(kev), staging.stg_urlhaus(urls))
