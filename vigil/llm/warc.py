@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm.storage import stored
+from vigil.session import open_folder
 
 #: Zstandard's seekable format: a skippable frame's magic number, the magic
 #: number that closes the seek table, and the sizes of its parts.
@@ -29,6 +30,8 @@ SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 ENTRY, FOOTER = struct.Struct("<II"), struct.Struct("<IBI")
 FRAME_BYTES = 1 << 20
 FILE_BYTES = 256 << 20
+#: Frames that a task reads back, about.
+TASK_FRAMES = 32
 ID_PREFIX = "<urn:page:"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 INDEX_SCHEMA = "page_id long, file string, frame int, offset int, length int"
@@ -131,7 +134,7 @@ def write_archives(pages: DataFrame, folder: str, level: int = 3) -> DataFrame:
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = fs.FileSystem.from_uri(folder)
+        system, path = open_folder(folder)
         system.create_dir(path, recursive=True)
         bundle = None
         for batch in batches:
@@ -176,7 +179,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     A revisit has no html and keeps the size and digest of its response.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = fs.FileSystem.from_uri(folder)
+        system, path = open_folder(folder)
         zstd, name, file, frames = zstandard.ZstdDecompressor(), None, None, []
         for batch in batches:
             for row in batch.to_pylist():
@@ -193,5 +196,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                         pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string()))],
                     [f.split()[0] for f in RECORD_SCHEMA.split(", ")])
 
-    frames = (index.groupBy("file", "frame").agg(F.collect_list(F.struct("offset", "length")).alias("places")))
-    return frames.mapInArrow(read, RECORD_SCHEMA)
+    frames = stored(index.groupBy("file", "frame").agg(F.collect_list(F.struct("offset", "length")).alias("places")), "frames")
+    # A number of partitions that is asked for stays: few rows here stand for much data.
+    dealt = frames.repartition(1 + frames.count() // TASK_FRAMES, "file", F.floor(F.col("frame") / TASK_FRAMES))
+    return dealt.sortWithinPartitions("file", "frame").mapInArrow(read, RECORD_SCHEMA)
