@@ -3,9 +3,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from vigil.operators.events import (
-    RAW_EVENT_COLUMNS, TOPIC_ORDER, fold_events, fold_ordered, fold_topic_records, merge_folded)
+    FACT_COLUMNS, RAW_EVENT_COLUMNS, TOPIC_ORDER, fold_events, fold_ordered, fold_topic_records, merge_folded)
 from vigil.operators.incremental import (
-    lookback_increment, merge_fact, refresh_fact, refresh_from_records)
+    carried_fact, carry_forward, lookback_increment, merge_fact, refresh_fact)
 from vigil.operators import analytics
 
 UTC = dt.timezone.utc
@@ -83,14 +83,15 @@ def test_refresh_replaces_matches_and_keeps_the_rest(spark):
     assert sorted(again.collect()) == sorted(refresh_fact(raw, fact).collect())
 
 
-def test_one_shuffle_refresh_equals_fold_then_merge(spark):
-    rows = [rec(i, f"k{i % 4}", T + dt.timedelta(hours=7 * i), f"u{i}",
-                ingested=T + dt.timedelta(hours=(7 * i) % 50)) for i in range(16)]
-    recs = spark.createDataFrame(rows, SCHEMA)
-    stored = fact_rows(spark, [("k1", None, T, "s", "stored", "f"),
-                               ("zz", None, T, "s", "stored", "f")])
-    bound = dt.datetime(2026, 3, 2, tzinfo=UTC)
-    folded = fold_topic_records(recs)
-    want = merge_fact(stored, lookback_increment(folded, bound))
-    got = refresh_from_records(recs, stored, bound, TOPIC_ORDER)
-    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+def test_carried_state_equals_folding_all_records_again(spark):
+    """Three deliveries, with late records, a repeated one and lookbacks that miss some."""
+    rows = [rec(i, f"k{i % 5}", T + dt.timedelta(hours=7 * i), f"u{i}",
+                ingested=T + dt.timedelta(hours=(31 * i) % 97)) for i in range(24)]
+    state = fact = None
+    for start, end, bound in ((0, 8, None), (7, 16, dt.datetime(2026, 3, 3, tzinfo=UTC)),
+                              (16, 24, dt.datetime(2026, 3, 4, 12, tzinfo=UTC)), (24, 24, dt.datetime(2026, 3, 1, tzinfo=UTC))):
+        folded = fold_topic_records(spark.createDataFrame(rows[:end], SCHEMA))
+        fact = (folded.select(*FACT_COLUMNS) if fact is None
+                else merge_fact(fact, lookback_increment(folded, bound)))
+        state = carry_forward(state, spark.createDataFrame(rows[start:end], SCHEMA), bound, TOPIC_ORDER)
+        assert sorted(carried_fact(state).collect()) == sorted(fact.collect())

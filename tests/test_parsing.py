@@ -91,6 +91,7 @@ def test_record_fallbacks_and_rejects(spark):
         '{"event_id": "i", "event_time": "2026-02-30T25:61:00"}',
         '{"event_id": "j", "event_time": "2026-03-01 10:00:00+02:00"}',
         '{"event_id": "k"} trailing',
+        '{"event_id": "l"}, {"b": 2}', '{"event_id": "m"}] {}', '{"event_id": "n", "x": ["]"]}',
     ]
     msgs = spark.createDataFrame(
         [("t", 0, i, dt.datetime(2026, 3, 1), None, b) for i, b in enumerate(bodies)],
@@ -108,7 +109,8 @@ def test_record_fallbacks_and_rejects(spark):
     assert ok["j"].event_time == dt.datetime(2026, 3, 1, 8)
     assert bad == {5: "null_value", 6: "bad_json", 7: "bad_json", 8: "bad_json",
                    9: "not_object", 10: "missing_event_id", 11: "missing_event_id",
-                   12: "bad_time", 14: "bad_json"}
+                   12: "bad_time", 14: "bad_json", 15: "bad_json", 16: "bad_json"}
+    assert "n" in ok
 
 
 def counter(rows):

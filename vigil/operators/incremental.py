@@ -57,42 +57,29 @@ def refresh_fact(raw: DataFrame, fact: DataFrame | None,
     return merge_fact(fact, lookback_increment(raw, bound))
 
 
-def refresh_from_records(records: DataFrame, fact: DataFrame | None,
-                         bound: dt.datetime | None, order: list[str]) -> DataFrame:
-    """A refresh computed straight from arrival records in one shuffle.
-
-    Equivalent to ``refresh_fact(fold_events(records), fact)`` with the given
-    bound, but the records and the stored fact rows are grouped by event_id
-    together: the fold takes identity from the first record and ingested_at
-    from the last, and each key keeps the folded row when it exists and is
-    ingested at or after the bound, else its stored fact row."""
-    first_cols = ["event_time", "source", "url", "feed"]
-    rec = records.select(
-        "event_id", *first_cols, "ingested_at",
-        F.struct(*[F.col(c) for c in order]).alias("_order"),
-        F.lit(None).cast("struct<event_time:timestamp,ingested_at:timestamp,"
-                         "source:string,url:string,feed:string>").alias("_stored"))
-    parts = rec
-    if fact is not None:
-        stored = fact.select(
-            "event_id", *[F.lit(None).cast(t).alias(c) for c, t in (
-                ("event_time", "timestamp"), ("source", "string"), ("url", "string"),
-                ("feed", "string"), ("ingested_at", "timestamp"))],
-            F.lit(None).cast(rec.schema["_order"].dataType).alias("_order"),
-            F.struct("event_time", "ingested_at", "source", "url", "feed").alias("_stored"))
-        parts = rec.unionByName(stored)
-    g = parts.groupBy("event_id").agg(
-        F.min_by(F.struct(*first_cols), F.col("_order")).alias("f"),
-        F.max_by(F.col("ingested_at"), F.col("_order")).alias("ingested_at"),
-        F.count("_order").alias("_n"),
-        F.first("_stored", ignorenulls=True).alias("s"))
-    has_new = F.col("_n") > 0
-    if bound is not None:
-        has_new = has_new & (F.col("ingested_at") >= ts_literal(bound))
-    take = lambda c: F.when(has_new, F.col(f"f.{c}")).otherwise(F.col(f"s.{c}"))
-    return (g.filter(has_new | F.col("s").isNotNull())
-            .select("event_id", take("event_time").alias("event_time"),
-                    F.when(has_new, F.col("ingested_at"))
-                    .otherwise(F.col("s.ingested_at")).alias("ingested_at"),
-                    take("source").alias("source"), take("url").alias("url"),
-                    take("feed").alias("feed")))
+def carry_forward(state: DataFrame | None, records: DataFrame, bound: dt.datetime | None,
+                  order: list[str]) -> DataFrame:
+    """The next state of a fact that is refreshed as records arrive.
+
+    A state has one row per event_id with all that later refreshes need:
+    ``first`` (arrival order and identity of its first record), ``last``
+    (arrival order and ingested_at of its last one) and ``fact``, its row in the
+    fact, NULL until a refresh has selected it. Given the ``records`` that
+    arrived since ``state``, the result equals folding all records so far and
+    merging the rows ingested at or after ``bound`` into the fact; without a
+    bound every row is taken. Records that arrive again change nothing."""
+    new = records.select(
+        "event_id", F.struct(*order, "event_time", "source", "url", "feed").alias("first"),
+        F.struct(*order, "ingested_at").alias("last"),
+        F.lit(None).cast("struct<event_time:timestamp,ingested_at:timestamp,source:string,"
+                         "url:string,feed:string>").alias("fact"))
+    merged = (new if state is None else state.select(*new.columns).unionByName(new)).groupBy("event_id").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.first("fact", ignorenulls=True).alias("fact"))
+    row = F.struct("first.event_time", "last.ingested_at", "first.source", "first.url", "first.feed")
+    selected = F.lit(True) if bound is None else F.col("last.ingested_at") >= ts_literal(bound)
+    return merged.withColumn("fact", F.when(selected, row).otherwise(F.col("fact")))
+
+
+def carried_fact(state: DataFrame) -> DataFrame:
+    """The fact that a state of ``carry_forward`` holds."""
+    return state.where("fact is not null").select("event_id", "fact.*").select(*FACT_COLUMNS)

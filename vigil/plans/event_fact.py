@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from vigil.functions.columns import EPOCH, as_utc, ts_literal
 from vigil.operators.events import FACT_COLUMNS, TOPIC_ORDER
 from vigil.operators.incremental import (
-    DEFAULT_LOOKBACK, latest_ingested, lookback_increment, merge_fact,
-    refresh_from_records)
-from vigil.sinks import VersionedTable
+    DEFAULT_LOOKBACK, carried_fact, carry_forward, latest_ingested, lookback_increment, merge_fact)
+from vigil.sinks import VersionedTable, write_partitions
 
 
 def refresh_fact_table(raw: DataFrame, fact: VersionedTable,
@@ -49,7 +48,7 @@ def arrival_days(records: DataFrame) -> list[dt.date]:
     return [r["d"] for r in days.collect() if r["d"] is not None]
 
 
-def daily_fact_chain(valid_records: DataFrame, fact: VersionedTable, scratch: str,
+def daily_fact_chain(valid_records: DataFrame, states: VersionedTable, scratch: str,
                      lookback: dt.timedelta = DEFAULT_LOOKBACK,
                      days: list[dt.date] | None = None) -> DataFrame:
     """Replay the daily refresh schedule: after each arrival day D the raw
@@ -58,37 +57,31 @@ def daily_fact_chain(valid_records: DataFrame, fact: VersionedTable, scratch: st
     version before writing; one fact version per day. Returns the last one.
 
     ``valid_records`` are decoded topic records with ``msg_time``; they are
-    written once to ``scratch`` so the days do not decode them again. Each
-    day is one shuffle (``refresh_from_records``) plus the version write,
-    whose observed max ingested_at gives the next day's bound. ``days`` are
-    the arrival days to refresh on (all delivered records', valid or not);
-    by default the days of the valid records."""
-    valid_records.write.mode("errorifexists").parquet(scratch)
-    recs = valid_records.sparkSession.read.parquet(scratch)
-    spark = recs.sparkSession
-    latest, current, schema = None, fact.read(), None
+    written once to ``scratch``, one partition per arrival day. A day reads its
+    own partition and the version before, which carries the folded records of
+    all earlier days beside the fact (see ``carry_forward``), so its cost does
+    not grow with the history of deliveries. The max ingested_at observed while
+    writing gives the next day's bound. ``states`` must be a table without
+    versions. ``days`` are the arrival days to refresh on (all delivered
+    records', valid or not); by default the days of the valid records."""
+    dated = valid_records.withColumn("arrival_day", F.to_date("msg_time"))
+    write_partitions(dated, scratch, "arrival_day")
+    spark = valid_records.sparkSession
+    recs = spark.read.schema(dated.schema).parquet(scratch)
+    latest, state = None, None
     for day in (days if days is not None else arrival_days(recs)):
-        end = as_utc(dt.datetime.combine(day, dt.time())) + dt.timedelta(days=1)
-        upto = recs.filter(F.col("msg_time") < ts_literal(end))
-        bound = None if current is None or latest is None else latest - lookback
-        if current is not None and latest is None:
-            latest = latest_ingested(current)
-            bound = latest - lookback
-        merged = refresh_from_records(upto, current, bound, TOPIC_ORDER)
-        schema = schema or merged.schema
+        bound = None if latest is None else latest - lookback
+        merged = carry_forward(state, recs.where(F.col("arrival_day") == F.lit(day)), bound, TOPIC_ORDER)
         obs = Observation()
-        fact.publish(merged.observe(obs, F.max("ingested_at").alias("m")))
+        states.publish(merged.observe(obs, F.max("fact.ingested_at").alias("m")))
         m = obs.get["m"]
         latest = as_utc(m) if m is not None else EPOCH
         # Read the version just written by its path with the known schema:
         # no folder listing or footer inference between days.
-        current = spark.read.schema(schema).parquet(fact.last_path)
-    last = fact.read()
-    if last is None:
-        return recs.sparkSession.createDataFrame(
-            [], "event_id string, event_time timestamp, ingested_at timestamp, "
-                "source string, url string, feed string")
-    return last
+        state = spark.read.schema(merged.schema).parquet(states.last_path)
+    if state is None:
+        state = carry_forward(None, recs, None, TOPIC_ORDER)
+    return carried_fact(state)
 
 
 def lookback_misses(raw: DataFrame, chained: DataFrame) -> DataFrame:

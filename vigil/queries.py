@@ -559,9 +559,9 @@ def incremental_fact_chain(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     i = Inputs(spark, root, as_of)
     valid = records.normalized_messages(i.messages, as_of, distinct=False)
     wh = _warehouse(spark, "fact-chain")
-    fact = VersionedTable(spark, f"{wh}/event_fact")
+    states = VersionedTable(spark, f"{wh}/event_fact")
     from vigil.plans.event_fact import arrival_days
-    return daily_fact_chain(valid, fact, f"{wh}/records", lookback,
+    return daily_fact_chain(valid, states, f"{wh}/records", lookback,
                             days=arrival_days(i.messages))
 
 

@@ -37,19 +37,22 @@ def _time_text(v: Column, path: str) -> Column:
 def decode_body(df: DataFrame, body: str, as_of) -> DataFrame:
     """Add the decoded event fields, ``valid`` and ``reason`` to ``df``.
 
-    ``body`` names the JSON text column. The text is parsed once into the
-    variant column ``__v`` (kept for callers that read more fields; drop it
-    before writing). The decoded fields are produced by a one-element
-    ``inline``: filters on them are not pushed below it, so a later
-    ``filter("valid")`` does not make the optimizer re-parse the JSON for
-    every reference inside the predicate."""
+    ``body`` names the JSON text column. The text is parsed once, as the only
+    element of an array, because the parser stops after the first value: text
+    that follows it shows only inside brackets. Texts with a closing bracket
+    are parsed again inside braces. The variant column ``__v`` is kept for
+    callers that read more fields; drop it before writing. The decoded fields
+    come from a one-element ``inline``: filters on them are not pushed below
+    it, so a later ``filter("valid")`` does not make the optimizer re-parse
+    the JSON for every reference inside the predicate."""
     text = F.col(body)
-    df = df.withColumn("__v", F.try_parse_json(text))
+    df = (df.withColumn("__array", F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+          .withColumn("__v", F.try_variant_get("__array", "$[0]", "variant")))
     v = F.col("__v")
     looks_object = json_starts_object(text)
-    # The parser stops after the first value: text that follows shows only inside brackets.
-    whole = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
-             & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
+    braced = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    whole = (F.try_variant_get("__array", "$[1]", "variant").isNull()
+             & (~text.contains("]") | braced.isNotNull()))
     strict = v.isNotNull() & whole & (~looks_object | json_object_text(text))
     event_id = json_string_field(v, "$.event_id")
     et_text, it_text = _time_text(v, "$.event_time"), _time_text(v, "$.ingested_at")
@@ -74,7 +77,7 @@ def decode_body(df: DataFrame, body: str, as_of) -> DataFrame:
         reason.isNull().alias("valid"),
         reason.alias("reason"),
     )
-    return df.select("*", F.inline(F.array(decoded)))
+    return df.select("*", F.inline(F.array(decoded))).drop("__array")
 
 
 MESSAGE_KEY = ["_kafka_topic", "_kafka_partition", "_kafka_offset"]

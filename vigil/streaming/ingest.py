@@ -27,7 +27,6 @@ from vigil.functions.columns import ts_literal
 from vigil.operators.events import RAW_EVENT_COLUMNS, TOPIC_ORDER, fold_ordered
 from vigil.plans.event_table import EventTable
 from vigil.sources.records import MESSAGE_KEY, decode_messages
-from vigil.sources.tables import spread
 
 TOPIC_SCHEMA = ("msg_topic string, msg_partition int, msg_offset bigint, "
                 "msg_time timestamp, msg_key binary, msg_value string")
@@ -96,7 +95,6 @@ class EventIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = spread(batch)
         flushed = self.clock()
         flush_ts = ts_literal(flushed)
         flush_text = F.date_format(flush_ts, ISO_MICROS)
