@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from vigil.llm.storage import stored
 
+#: Labels that, before a country's two letters, are part of the suffix, as in co.uk.
+SECOND_LEVEL = ("ac", "co", "com", "edu", "gov", "net", "org")
+
 
 def url_host(url: Column) -> Column:
     """What stands between the first ``://`` and the next ``/``, ``?`` or ``#``, A-Z lower-cased; else empty."""
@@ -32,6 +35,16 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def junk_page(html: Column, most: float = 0.25) -> Column:
+    """Whether a page's visible text has more than ``most`` stray symbols per word; null where it has no words.
+
+    Scripts, styles, comments, tags and character references are not visible text.
+    What is left open ends with the page, so that no page is scanned over and over."""
+    text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?(</\1\s*>|\z)|<!--.*?(-->|\z)|<[^<>]*>|&#?\w+;", " ")
+    symbols = F.length(text) - F.length(F.translate(text, "#*$%|", ""))
+    return symbols / F.nullif(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)) > most
+
+
 def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Column:
     """Struct (rule, verdict) of the longest rule that fits, else null.
 
@@ -60,16 +73,18 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     """(host, n, bad, bad_rate, lower_bound) for every distinct host of ``outcomes``.
 
     ``outcomes`` has a host and a boolean ``bad``; null marks a page without a
-    label, whose host is rated from the levels above. The domain is the last two
-    labels of a host, the suffix the last one. ``lower_bound`` lies ``z``
-    posterior standard deviations below the mean. Without any label the rate is 0.5.
+    label, whose host is rated from the levels above. The suffix is the last label
+    of a host, or the last two as in co.uk, and the domain has one label more.
+    ``lower_bound`` lies ``z`` posterior standard deviations below the mean.
+    Without any label the rate is 0.5.
     """
     labels = F.split("host", r"\.")
+    last = lambda n: F.array_join(F.slice(labels, -F.least(F.size(labels), n), n), ".")
+    in_suffix = F.when(F.col("host").rlike(rf"(^|\.)({'|'.join(SECOND_LEVEL)})\.[a-z]{{2}}$"), 2).otherwise(1)
     hosts = stored(
         outcomes.select(F.coalesce("host", F.lit("")).alias("host"), "bad").groupBy("host")
         .agg(F.count("bad").alias("n"), F.count_if("bad").alias("bad"))
-        .withColumn("domain", F.array_join(F.slice(labels, -F.least(F.size(labels), F.lit(2)), 2), "."))
-        .withColumn("suffix", F.element_at(labels, -1)), "host-outcomes")
+        .withColumn("domain", last(in_suffix + 1)).withColumn("suffix", last(in_suffix)), "host-outcomes")
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = hosts.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     overall = hosts.agg(F.coalesce(F.sum("bad") / F.nullif(F.sum("n"), F.lit(0)), F.lit(0.5)).alias("m"))
@@ -90,18 +105,20 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
             .drop("total"))
 
 
-def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str = "page_id", url_col: str = "url",
-                threshold: float = 0.5) -> DataFrame:
+def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]], bad: Column, id_col: str = "page_id",
+                url_col: str = "url", threshold: float = 0.5) -> DataFrame:
     """One row per page: id, host, path, rule, verdict, lower_bound.
 
-    Pages that a rule fits take its verdict and serve as the labelled outcomes
-    of their hosts. The others are blocked when the lower bound of their host's
-    bad rate exceeds ``threshold`` and allowed otherwise. A null url, or one
-    without ``://``, has an empty host and path, and is rated like any host.
+    Pages that a rule fits take its verdict. The others are blocked when the
+    lower bound of their host's bad rate exceeds ``threshold`` and allowed
+    otherwise. ``bad`` is a condition on ``pages`` that gives each page's outcome,
+    null where it is unknown; rules say nothing about outcomes, since one for a
+    path would spoil its whole host. A null url, or one without ``://``, has an
+    empty host and path, and is rated like any host.
     """
     parts = pages.select(F.col(id_col), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
     judged = parts.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
-    reputation = host_reputation(judged.select("host", (F.col("fit.verdict") == "block").alias("bad")))
+    reputation = host_reputation(pages.select(url_host(F.col(url_col)).alias("host"), bad.alias("bad")))
     bounds = stored(reputation.select("host", "lower_bound"), "host-reputation")
     return judged.join(bounds, "host", "left").select(
         id_col, "host", "path", F.col("fit.rule").alias("rule"),

@@ -40,8 +40,8 @@ URL_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/
 
 
 def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Allow or block every page by URL rule or host reputation."""
-    return host_reputation.judge_pages(read_table(spark, tables_dir, "pages"), URL_RULES)
+    """Allow or block every page by URL rule or, from how much junk its host's pages hold, by reputation."""
+    return host_reputation.judge_pages(read_table(spark, tables_dir, "pages"), URL_RULES, host_reputation.junk_page(F.col("html")))
 
 
 def document_quality(spark: SparkSession, tables_dir: str, policy: str = "v1") -> DataFrame:
