@@ -1,6 +1,7 @@
 import collections
 import datetime as dt
 import json
+import re
 
 import pytest
 
@@ -170,3 +171,17 @@ def test_catalog_parser_requires_every_header(spark):
                                "run_date date, row_no int, cveID string")
     with pytest.raises(ValueError):
         kev.parse_kev_rows(df)
+
+
+def test_decoding_stays_short_enough_for_the_jvm_to_compile(spark):
+    """The JVM never compiles methods of over 8,000 bytes of bytecode; they run many times slower."""
+    messages = spark.createDataFrame([("t", 0, 0, AS_OF, None, "{}")], "msg_topic string, msg_partition int, msg_offset long,"
+                                     "msg_time timestamp, msg_key binary, msg_value string")
+    records.normalized_messages(messages, AS_OF, distinct=False).createOrReplaceTempView("decoded_messages")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = spark.sql("EXPLAIN CODEGEN SELECT * FROM decoded_messages").first()[0]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", plan)]
+    assert sizes and max(sizes) < 8000
