@@ -460,7 +460,7 @@ def event_fact_lookback_increment(spark: SparkSession, root: str, as_of=DEFAULT_
     from pyspark.sql import functions as F
     from vigil.functions.columns import ts_literal
     from vigil.operators.incremental import lookback_bound
-    i = Inputs(spark, root, as_of)
+    i = Inputs(spark, root, as_of, materialize=True)  # read for the bound and for the increment
     target = i.event_fact.filter(F.col("ingested_at") < ts_literal(target_cutoff))
     staged = staging.stg_urlhaus_events(i.raw_events)
     return lookback_increment(staged, lookback_bound(target, lookback)).select(*FACT_COLUMNS)
