@@ -67,3 +67,10 @@ def test_a_large_date_is_written_by_several_tasks(spark, scratch):
     assert table.count() == 200_000
     files = table.groupBy("run_date").agg(F.count_distinct("_metadata.file_path").alias("n"))
     assert files.where("run_date = '2026-03-01'").first().n > 2
+
+
+def test_history_is_read_once_from_each_source(spark, small):
+    from vigil.plans.replay import history_records
+    i = Q.Inputs(spark, small)
+    text = plan(history_records(i.table("event_archive_lines"), i.normalized, i.as_of))
+    assert text.count("FileScan parquet") == 2

@@ -56,23 +56,18 @@ def history_records(lines: DataFrame, valid_topic: DataFrame, as_of) -> DataFram
     An archived record takes the fields of its earliest archived copy and
     arrives at that copy's flush time; a topic-only record arrives at its
     broker time and has no flush stamp."""
-    arch = archived_records(lines, as_of)
-    first_copy = F.min_by(
-        F.struct("event_id", "event_time", "ingested_at", "source", "url", "feed",
-                 "payload", "_consumer_ingested_at"),
-        F.struct("_consumer_ingested_at", "object_key", "line_no"))
-    arch_once = (arch.groupBy(*MESSAGE_KEY).agg(first_copy.alias("r"))
-                 .select(*MESSAGE_KEY, "r.*")
-                 .withColumn("arrival", F.col("_consumer_ingested_at"))
-                 .withColumn("origin", F.lit("archive")))
-    topic_only = (valid_topic.join(arch_once.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
-                  .dropDuplicates(MESSAGE_KEY)
-                  .select(*MESSAGE_KEY, "event_id", "event_time", "ingested_at", "source",
-                          "url", "feed", "payload",
-                          F.lit(None).cast("timestamp").alias("_consumer_ingested_at"),
-                          F.col("msg_time").alias("arrival"),
-                          F.lit("topic").alias("origin")))
-    return arch_once.unionByName(topic_only)
+    fields = ["event_id", "event_time", "ingested_at", "source", "url", "feed", "payload"]
+    archived = archived_records(lines, as_of).select(
+        *MESSAGE_KEY, *fields, "_consumer_ingested_at", F.col("_consumer_ingested_at").alias("arrival"),
+        F.lit("archive").alias("origin"), "object_key", "line_no")
+    delivered = valid_topic.select(
+        *MESSAGE_KEY, *fields, F.lit(None).cast("timestamp").alias("_consumer_ingested_at"), F.col("msg_time").alias("arrival"),
+        F.lit("topic").alias("origin"), F.lit(None).cast("string").alias("object_key"), F.lit(None).cast("int").alias("line_no"))
+    # "archive" sorts before "topic", so any archived copy comes before those of the topic.
+    first_copy = F.min_by(F.struct(*fields, "_consumer_ingested_at", "arrival", "origin"),
+                          F.struct("origin", "arrival", "object_key", "line_no"))
+    return (archived.unionByName(delivered).groupBy(*MESSAGE_KEY).agg(first_copy.alias("r"))
+            .select(*MESSAGE_KEY, "r.*"))
 
 
 def rebuild_history(records: DataFrame) -> DataFrame:

@@ -537,7 +537,7 @@ def archive_replay(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
 
 def event_history_rebuild(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Rebuild the keyed raw event table from archive plus topic, each record
-    applied once; writes the table and the per-offset origin."""
+    applied once; writes the records with their origin, and from them the table."""
     from vigil.plans.replay import history_records, rebuild_history
     from vigil.sinks import VersionedTable
     i = Inputs(spark, root, as_of)
@@ -545,9 +545,9 @@ def event_history_rebuild(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -
     recs = history_records(i.table("event_archive_lines"),
                            records.normalized_messages(i.messages, as_of, distinct=False),
                            as_of)
-    recs.select(*records.MESSAGE_KEY, "origin").write.parquet(f"{wh}/record_origin")
+    recs.write.parquet(f"{wh}/record_origin")
     table = VersionedTable(spark, f"{wh}/raw_events")
-    table.publish(rebuild_history(recs))
+    table.publish(rebuild_history(spark.read.schema(recs.schema).parquet(f"{wh}/record_origin")))
     return table.read()
 
 
