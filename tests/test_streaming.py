@@ -97,14 +97,14 @@ def test_repeat_expiry_republishes_after_the_horizon(spark, odd, scratch):
     assert got == want
 
 
-def publish_loads(spark, scratch, loads, horizon=None):
+def publish_loads(spark, scratch, loads, horizon=None, per_trigger=1):
     """Publish made-up (minute, url) listings load by load, each by a restarted query; {(url, minute)} and rows per batch."""
     start = dt.datetime(2026, 4, 1, tzinfo=UTC)
     for load in loads:
         lines = [(f"list-{minute}", start + dt.timedelta(minutes=minute), n, url) for n, (minute, url) in enumerate(load)]
         polls.land_polls(spark.createDataFrame(lines, polls.LIST_SCHEMA), f"{scratch}/polls")
         with state_partitions(spark, 2):
-            query = publish.start_publisher(polls.poll_stream(spark, f"{scratch}/polls"), scratch, f"{scratch}/cp", horizon, "0 seconds")
+            query = publish.start_publisher(polls.poll_stream(spark, f"{scratch}/polls", per_trigger), scratch, f"{scratch}/cp", horizon, "0 seconds")
         query.processAllAvailable()
         query.stop()
     records = spark.read.schema(publish.RECORD_SCHEMA).json(f"{scratch}/topic")
@@ -131,6 +131,19 @@ def test_with_a_horizon_late_polls_publish_what_was_not_sent_near_them(spark, sc
     assert set().union(*sent.values()) == {("a", 0), ("a", 61), ("b", 200), ("a", -4320), ("only late", -4320), ("b", 261)}
 
 
+def test_waiting_polls_publish_together_as_they_would_one_by_one(spark, scratch):
+    """The listings are made up for the test."""
+    sent = publish_loads(spark, scratch, [[(0, "a"), (60, "a"), (61, "a"), (200, "b")], [(-10, "b"), (130, "a"), (140, "b"), (261, "b")]],
+                         dt.timedelta(minutes=60), per_trigger=3)
+    assert [sent[batch] for batch in sorted(sent)] == [{("a", 0), ("a", 61)}, {("b", 200)}, {("b", -10), ("a", 130)}, {("b", 261)}]
+
+
+def test_larger_landings_are_read_by_more_tasks(spark, scratch):
+    spark.range(100_000).selectExpr("sha2(string(id), 256) text").write.parquet(f"{scratch}/landed.parquet")
+    few, many = (Q._tasks(spark, f"{scratch}/landed.parque[t]", size) for size in (8 << 20, 64 << 10))
+    assert few >= spark.sparkContext.defaultParallelism and many > 50
+
+
 def test_live_views_equal_whole_table_counts(spark, small):
     valid, rejected = B.topic_records(small, AS_OF)
     hosts = collections.defaultdict(lambda: [0, set(), None])
