@@ -579,11 +579,19 @@ def _parallelism(spark: SparkSession) -> int:
     return parallelism(spark)
 
 
-def _run(spark: SparkSession, start) -> None:
-    """Start a streaming query with state partitions sized to the session's
-    parallelism and wait until it has processed everything available."""
+def _tasks(spark: SparkSession, path: str, bytes_each: int = 8 << 20) -> int:
+    """Tasks for decoding the files at ``path``, so that none gets more when the landing grows."""
+    from pyspark.sql import functions as F
+    size = spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0] or 0
+    return max(_parallelism(spark), -(-size // bytes_each))
+
+
+def _run(spark: SparkSession, start, partitions: int | None = None) -> None:
+    """Start a streaming query with ``partitions`` state and shuffle partitions
+    (by default the session's parallelism) and wait until it has processed
+    everything available."""
     from vigil.streaming import state_partitions
-    with state_partitions(spark, _parallelism(spark)):
+    with state_partitions(spark, partitions or _parallelism(spark)):
         query = start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -597,9 +605,10 @@ def stream_event_ingest(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     from vigil.streaming import ingest
     configure(spark)
     wh = _warehouse(spark, "ingest")
-    stream = ingest.topic_file_stream(spark, _stream_path(root, "topic_messages"),
-                                         min_partitions=_parallelism(spark))
-    _run(spark, lambda: ingest.start_ingest(stream, wh, f"{wh}/checkpoint", as_of))
+    path = _stream_path(root, "topic_messages")
+    tasks = _tasks(spark, path)
+    stream = ingest.topic_file_stream(spark, path, min_partitions=tasks)
+    _run(spark, lambda: ingest.start_ingest(stream, wh, f"{wh}/checkpoint", as_of), tasks)
     table = ingest.ingested_table(spark, wh)
     if table is None:
         return spark.createDataFrame([], Inputs(spark, root).raw_events.schema)
