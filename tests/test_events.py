@@ -95,3 +95,9 @@ def test_carried_state_equals_folding_all_records_again(spark):
                 else merge_fact(fact, lookback_increment(folded, bound)))
         state = carry_forward(state, spark.createDataFrame(rows[start:end], SCHEMA), bound, TOPIC_ORDER)
         assert sorted(carried_fact(state).collect()) == sorted(fact.collect())
+
+
+def test_carried_state_holds_each_url_once(spark):
+    """The record is made up for the test."""
+    state = carry_forward(None, spark.createDataFrame([rec(0, "k", T, "u")], SCHEMA), None, TOPIC_ORDER)
+    assert state.schema.simpleString().count("url:") == 1 and [r.url for r in carried_fact(state).collect()] == ["u"]

@@ -64,7 +64,7 @@ def daily_fact_chain(valid_records: DataFrame, states: VersionedTable, scratch:
     writing gives the next day's bound. ``states`` must be a table without
     versions. ``days`` are the arrival days to refresh on (all delivered
     records', valid or not); by default the days of the valid records."""
-    dated = valid_records.withColumn("arrival_day", F.to_date("msg_time"))
+    dated = valid_records.select(*FACT_COLUMNS, *TOPIC_ORDER, F.to_date("msg_time").alias("arrival_day"))
     write_partitions(dated, scratch, "arrival_day")
     spark = valid_records.sparkSession
     recs = spark.read.schema(dated.schema).parquet(scratch)
