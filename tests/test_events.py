@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from vigil.operators.events import (
     FACT_COLUMNS, RAW_EVENT_COLUMNS, TOPIC_ORDER, fold_events, fold_ordered, fold_topic_records, merge_folded)
+from vigil.plans.event_fact import daily_fact_chain
+from vigil.sinks import VersionedTable
 from vigil.operators.incremental import (
     carried_fact, carry_forward, lookback_increment, merge_fact, refresh_fact)
 from vigil.operators import analytics
@@ -101,3 +103,19 @@ def test_carried_state_holds_each_url_once(spark):
     """The record is made up for the test."""
     state = carry_forward(None, spark.createDataFrame([rec(0, "k", T, "u")], SCHEMA), None, TOPIC_ORDER)
     assert state.schema.simpleString().count("url:") == 1 and [r.url for r in carried_fact(state).collect()] == ["u"]
+
+
+def test_daily_versions_hold_what_each_day_changed(spark, scratch):
+    """Made-up deliveries. The newest row is replaced by older ones, so the bound falls and late rows get selected after all."""
+    hours = [[("top", 200), ("a", 100), ("b", 165)], [("top", 160), ("late", 140), ("a", 120), ("b", 150)], [("b", 100), ("c", 130)],
+             [("d", 90), ("top", 115)], [("e", 70)], [("a", 119), ("f", 300)], [("g", 299), ("d", 10)]]
+    rows = [rec(100 * day + n, key, T + dt.timedelta(days=day, minutes=n), f"u{day}", ingested=T + dt.timedelta(hours=hour))
+            for day, arrived in enumerate(hours) for n, (key, hour) in enumerate(arrived)]
+    fact = None
+    for day in range(len(hours)):
+        end = sum(map(len, hours[:day + 1]))
+        fact = refresh_fact(fold_topic_records(spark.createDataFrame(rows[:end], SCHEMA)), fact).localCheckpoint()
+    versions = VersionedTable(spark, f"{scratch}/fact")
+    chained = daily_fact_chain(spark.createDataFrame(rows, SCHEMA), versions, f"{scratch}/records")
+    assert sorted(chained.collect()) == sorted(fact.collect())
+    assert versions.latest_version() == len(hours) and versions.read().count() == len(hours[-1])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vigil.functions.columns import EPOCH, as_utc, ts_literal
 from vigil.operators.events import FACT_COLUMNS, TOPIC_ORDER
 from vigil.operators.incremental import (
-    DEFAULT_LOOKBACK, carried_fact, carry_forward, latest_ingested, lookback_increment, merge_fact)
+    DEFAULT_LOOKBACK, carried_fact, carry_forward, fold_changes, latest_ingested, lookback_increment, merge_fact)
 from vigil.sinks import VersionedTable, write_partitions
 
 
@@ -48,7 +48,7 @@ def arrival_days(records: DataFrame) -> list[dt.date]:
     return [r["d"] for r in days.collect() if r["d"] is not None]
 
 
-def daily_fact_chain(valid_records: DataFrame, states: VersionedTable, scratch: str,
+def daily_fact_chain(valid_records: DataFrame, versions: VersionedTable, scratch: str,
                      lookback: dt.timedelta = DEFAULT_LOOKBACK,
                      days: list[dt.date] | None = None) -> DataFrame:
     """Replay the daily refresh schedule: after each arrival day D the raw
@@ -57,31 +57,45 @@ def daily_fact_chain(valid_records: DataFrame, states: VersionedTable, scratch:
     version before writing; one fact version per day. Returns the last one.
 
     ``valid_records`` are decoded topic records with ``msg_time``; they are
-    written once to ``scratch``, one partition per arrival day. A day reads its
-    own partition and the version before, which carries the folded records of
-    all earlier days beside the fact (see ``carry_forward``), so its cost does
-    not grow with the history of deliveries. The max ingested_at observed while
-    writing gives the next day's bound. ``states`` must be a table without
-    versions. ``days`` are the arrival days to refresh on (all delivered
+    written once to ``scratch``, one partition per arrival day. A version holds
+    what its day changed: the day's records folded per event_id, with those
+    marked that the refresh selected. ``fold_changes`` over the versions up to a
+    day gives the fact of that day, so a day costs what it brings, whatever the
+    fact has grown to. Rows of earlier days can only be selected when the
+    bound has fallen, because the fact's latest row was replaced by an older
+    one; that day's version holds the whole state. ``versions`` must be a table
+    without versions. ``days`` are the arrival days to refresh on (all delivered
     records', valid or not); by default the days of the valid records."""
     dated = valid_records.select(*FACT_COLUMNS, *TOPIC_ORDER, F.to_date("msg_time").alias("arrival_day"))
     write_partitions(dated, scratch, "arrival_day")
     spark = valid_records.sparkSession
     recs = spark.read.schema(dated.schema).parquet(scratch)
-    latest, state = None, None
+    latest, holder, fallen, paths = None, None, False, []
+    changes = carry_forward(None, recs, None, TOPIC_ORDER)
+    schema = changes.schema
+
+    def state() -> DataFrame:
+        # By path and with the known schema: no footers are read between days.
+        return fold_changes(spark.read.schema(schema).parquet(*paths))
+
     for day in (days if days is not None else arrival_days(recs)):
         bound = None if latest is None else latest - lookback
-        merged = carry_forward(state, recs.where(F.col("arrival_day") == F.lit(day)), bound, TOPIC_ORDER)
-        obs = Observation()
-        states.publish(merged.observe(obs, F.max("fact.ingested_at").alias("m")))
-        m = obs.get["m"]
-        latest = as_utc(m) if m is not None else EPOCH
-        # Read the version just written by its path with the known schema:
-        # no folder listing or footer inference between days.
-        state = spark.read.schema(merged.schema).parquet(states.last_path)
-    if state is None:
-        state = carry_forward(None, recs, None, TOPIC_ORDER)
-    return carried_fact(state)
+        new = carry_forward(state() if fallen else None, recs.where(F.col("arrival_day") == F.lit(day)), bound, TOPIC_ORDER)
+        obs, time = Observation(), F.col("fact.ingested_at")
+        versions.publish(new.observe(
+            obs, F.max(time).alias("latest"), F.max_by("event_id", time).alias("holder"),
+            F.count_if(F.col("fact").isNotNull() & (F.col("event_id") == F.lit(holder))).alias("replaced")))
+        paths = [versions.last_path] if fallen else [*paths, versions.last_path]
+        found = obs.get
+        top = EPOCH if found["latest"] is None else as_utc(found["latest"])
+        before = latest
+        if holder is None or fallen or top >= latest:
+            latest, holder = top, found["holder"]
+        elif found["replaced"]:
+            row = carried_fact(state()).agg(F.max("ingested_at"), F.max_by("event_id", "ingested_at")).first()
+            latest, holder = as_utc(row[0]), row[1]
+        fallen = before is not None and latest < before
+    return carried_fact(state() if paths else changes)
 
 
 def lookback_misses(raw: DataFrame, chained: DataFrame) -> DataFrame:

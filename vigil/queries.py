@@ -551,25 +551,31 @@ def event_history_rebuild(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -
     return table.read()
 
 
+def _fact_chain(i: Inputs, folder: str, lookback: dt.timedelta = DEFAULT_LOOKBACK) -> DataFrame:
+    """Run the daily refreshes in ``folder``, which keeps the valid records under ``records``."""
+    from vigil.plans.event_fact import arrival_days, daily_fact_chain
+    from vigil.sinks import VersionedTable
+    valid = records.normalized_messages(i.messages, i.as_of, distinct=False)
+    return daily_fact_chain(valid, VersionedTable(i.spark, f"{folder}/event_fact"), f"{folder}/records", lookback,
+                            days=arrival_days(i.messages))
+
+
 def incremental_fact_chain(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                            lookback: dt.timedelta = DEFAULT_LOOKBACK) -> DataFrame:
     """The event fact after refreshing it once per arrival day."""
-    from vigil.plans.event_fact import daily_fact_chain
-    from vigil.sinks import VersionedTable
-    i = Inputs(spark, root, as_of)
-    valid = records.normalized_messages(i.messages, as_of, distinct=False)
-    wh = _warehouse(spark, "fact-chain")
-    states = VersionedTable(spark, f"{wh}/event_fact")
-    from vigil.plans.event_fact import arrival_days
-    return daily_fact_chain(valid, states, f"{wh}/records", lookback,
-                            days=arrival_days(i.messages))
+    return _fact_chain(Inputs(spark, root, as_of), _warehouse(spark, "fact-chain"), lookback)
 
 
 def lookback_misses(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Event ids the day-by-day fact holds stale or not at all."""
+    from pyspark.sql import functions as F
     from vigil.plans.event_fact import lookback_misses as misses
-    i = Inputs(spark, root, as_of)
-    return misses(i.raw_events, incremental_fact_chain(spark, root, as_of))
+    folder = _warehouse(spark, "fact-chain")
+    chain = _fact_chain(Inputs(spark, root, as_of), folder)
+    # The records that the chain decoded; payload and topic are not compared, so they are not stored.
+    valid = spark.read.parquet(f"{folder}/records").withColumns(
+        {name: F.lit(None).cast("string") for name in ("payload", "_kafka_topic")})
+    return misses(fold_topic_records(valid), chain)
 
 
 # -- streaming jobs -----------------------------------------------------------
