@@ -167,6 +167,20 @@ def test_live_views_equal_whole_table_counts(spark, small):
     assert got == {k: tuple(v) for k, v in hourly.items()}
 
 
+def test_host_views_share_one_decoding_and_an_empty_topic_gives_no_hosts(spark, scratch, monkeypatch):
+    """The records are made up for the test; one is delivered twice."""
+    decode, decoded = live.decode_messages, []
+    monkeypatch.setattr(live, "decode_messages", lambda *args: decoded.append(1) or decode(*args))
+    at = dt.datetime(2026, 4, 1, tzinfo=UTC)
+    rows = [("t", 0, offset, at, None, json.dumps({"event_id": event, "payload": {"url": f"http://{host}/x"}}))
+            for offset, event, host in ((1, "a", "h"), (1, "a", "h"), (2, "a", "h"), (3, "b", "h"), (4, "c", "other"))]
+    for name, found in (("full", rows), ("empty", [])):
+        spark.createDataFrame(found, ingest.TOPIC_SCHEMA).write.parquet(f"{scratch}/{name}/topic_messages.parquet")
+    got = {(r.host, r.records, r.events) for r in Q.live_host_event_counts(spark, f"{scratch}/full").collect()}
+    assert got == {("h", 3, 2), ("other", 1, 1)} and len(decoded) == 1
+    assert Q.live_host_event_counts(spark, f"{scratch}/empty").collect() == []
+
+
 def test_replaying_our_archive_rebuilds_the_ingested_table(spark, small, scratch):
     from vigil.plans.replay import replay_archive
     landing = f"{scratch}/landing"

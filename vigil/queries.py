@@ -658,16 +658,17 @@ def url_list_repeat_expiry(spark: SparkSession, root: str,
 
 def live_host_event_counts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per host, distinct records, distinct event ids and latest broker
-    time, maintained by two checkpointed streaming aggregations."""
+    time, maintained by two checkpointed streaming aggregations over records
+    that a third stream decodes."""
     from pyspark.sql import functions as F
     from vigil.streaming import ingest, live
     configure(spark)
     wh = _warehouse(spark, "live-hosts")
+    stream = ingest.topic_file_stream(spark, _stream_path(root, "topic_messages"), min_partitions=_parallelism(spark))
+    _run(spark, lambda: live.start_append(live.delivered_hosts(stream, as_of), f"{wh}/delivered", f"{wh}/checkpoint-delivered"))
     for name, build in (("records", live.host_record_counts),
                         ("events", live.host_event_counts)):
-        stream = ingest.topic_file_stream(spark, _stream_path(root, "topic_messages"),
-                                         min_partitions=_parallelism(spark))
-        _run(spark, lambda: live.start_complete(build(stream, as_of), f"{wh}/{name}",
+        _run(spark, lambda: live.start_complete(build(live.delivered_hosts_stream(spark, f"{wh}/delivered")), f"{wh}/{name}",
                                                 f"{wh}/checkpoint-{name}"))
     rec = live.read_latest(spark, f"{wh}/records")
     ev = live.read_latest(spark, f"{wh}/events")

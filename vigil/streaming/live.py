@@ -1,8 +1,8 @@
 """Continuously maintained views over the event topic.
 
 * host activity: distinct delivered records and distinct event ids per URL
-  host, as two deduplicating aggregations (one per distinct key) whose
-  complete results are joined on read;
+  host, as two deduplicating aggregations (one per distinct key) over records
+  that are decoded once, whose complete results are joined on read;
 * hourly delivery health: distinct records per one-hour window of broker
   time, split into valid and rejected, with nothing dropped as late;
 * event-time windows: hourly event counts by event time with a watermark,
@@ -34,21 +34,31 @@ class PublishVersion:
         VersionedTable(batch.sparkSession, self.root).publish(batch)
 
 
-def _valid_hosts(messages: DataFrame, as_of) -> DataFrame:
+HOST_SCHEMA = ("_kafka_topic string, _kafka_partition int, _kafka_offset bigint, event_id string, "
+               "msg_time timestamp, host string")
+
+
+def delivered_hosts(messages: DataFrame, as_of) -> DataFrame:
+    """Streaming: valid records with their URL's host, for any number of host views."""
     return (decode_messages(messages, as_of).filter("valid")
             .select(*MESSAGE_KEY, "event_id", "msg_time", url_host("url").alias("host")))
 
 
-def host_record_counts(messages: DataFrame, as_of) -> DataFrame:
+def delivered_hosts_stream(spark: SparkSession, path: str) -> DataFrame:
+    """What ``start_append`` stored of ``delivered_hosts``, as a stream."""
+    return spark.readStream.schema(HOST_SCHEMA).parquet(path)
+
+
+def host_record_counts(delivered: DataFrame) -> DataFrame:
     """Streaming: distinct records and latest broker time per host."""
-    return (_valid_hosts(messages, as_of).dropDuplicates(MESSAGE_KEY)
+    return (delivered.dropDuplicates(MESSAGE_KEY)
             .groupBy("host").agg(F.count(F.lit(1)).cast("bigint").alias("records"),
                                  F.max("msg_time").alias("last_msg_time")))
 
 
-def host_event_counts(messages: DataFrame, as_of) -> DataFrame:
+def host_event_counts(delivered: DataFrame) -> DataFrame:
     """Streaming: distinct event ids per host."""
-    return (_valid_hosts(messages, as_of).select("host", "event_id")
+    return (delivered.select("host", "event_id")
             .dropDuplicates(["host", "event_id"])
             .groupBy("host").agg(F.count(F.lit(1)).cast("bigint").alias("events")))
 
@@ -95,7 +105,7 @@ def start_complete(view: DataFrame, table_root: str, checkpoint: str,
 
 
 def start_append(view: DataFrame, path: str, checkpoint: str, available_now: bool = True):
-    """Run an append-mode (watermarked) aggregation into a Parquet folder."""
+    """Run an append-mode view (a watermarked aggregation, or plain rows) into a Parquet folder."""
     writer = (view.writeStream.outputMode("append").format("parquet")
               .option("path", path).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
