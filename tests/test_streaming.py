@@ -3,6 +3,7 @@ import datetime as dt
 import hashlib
 import json
 import os
+import pathlib
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -97,13 +98,13 @@ def test_repeat_expiry_republishes_after_the_horizon(spark, odd, scratch):
     assert got == want
 
 
-def publish_loads(spark, scratch, loads, horizon=None, per_trigger=1):
+def publish_loads(spark, scratch, loads, horizon=None, per_trigger=1, small_batches=False):
     """Publish made-up (minute, url) listings load by load, each by a restarted query; {(url, minute)} and rows per batch."""
     start = dt.datetime(2026, 4, 1, tzinfo=UTC)
     for load in loads:
         lines = [(f"list-{minute}", start + dt.timedelta(minutes=minute), n, url) for n, (minute, url) in enumerate(load)]
         polls.land_polls(spark.createDataFrame(lines, polls.LIST_SCHEMA), f"{scratch}/polls")
-        with state_partitions(spark, 2):
+        with state_partitions(spark, 2, small_batches):
             query = publish.start_publisher(polls.poll_stream(spark, f"{scratch}/polls", per_trigger), scratch, f"{scratch}/cp", horizon, "0 seconds")
         query.processAllAvailable()
         query.stop()
@@ -125,6 +126,13 @@ def test_each_poll_is_a_batch_and_late_polls_still_publish(spark, scratch):
     assert [sent[batch] for batch in sorted(sent)] == [{("a", 10)}, {("b", 20)}, {("c", 30)}, {("late", 5)}, {("d", 40)}]
 
 
+def test_small_batches_store_changes_and_remember_what_was_sent(spark, scratch):
+    sent = publish_loads(spark, scratch, [[(10, "a"), (20, "b")], [(30, "a"), (30, "c")], [(40, "b"), (40, "d")]], small_batches=True)
+    assert [sent[batch] for batch in sorted(sent)] == [{("a", 10)}, {("b", 20)}, {("c", 30)}, {("d", 40)}]
+    changes = {path.name for path in pathlib.Path(f"{scratch}/cp/state").rglob("*.changelog")}
+    assert len(changes) == 4 and not list(pathlib.Path(f"{scratch}/topic").glob("_SUCCESS"))
+
+
 def test_with_a_horizon_late_polls_publish_what_was_not_sent_near_them(spark, scratch):
     sent = publish_loads(spark, scratch, [[(0, "a"), (60, "a"), (61, "a"), (200, "b")],
                                           [(-4320, "a"), (-4320, "only late"), (150, "b"), (261, "b")]], dt.timedelta(minutes=60))
