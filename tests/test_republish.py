@@ -39,3 +39,16 @@ def test_unknown_fields_and_nulls_stay_and_the_first_copy_counts(spark):
         [], "msg_topic string, msg_partition int, msg_offset long, msg_time timestamp, msg_value string"), AS_OF)
     (found,) = expired_records(archive, none, AS_OF).collect()
     assert json.loads(found.value) == {"event_id": "first", "new": {"deep": [1, None]}, "payload": None, "text": "é"}
+
+
+def test_records_are_judged_alike_without_reading_their_content(spark):
+    # Made-up records, some of them damaged on purpose.
+    bodies = ['{"event_id":"a","event_time":"2026-04-01T00:00:00Z","source":"x","payload":{"url":"http://a.test/[1]"}}', '{"event_id":"b"} 1',
+              '{"event_id":"c","ingested_at":"soon"}', '{"event_id":""}', '["d"]', "{broken", None, '{"event_id":"e","payload":null}']
+    messages = spark.createDataFrame([("t", 0, n, None, body) for n, body in enumerate(bodies)],
+                                     "msg_topic string, msg_partition int, msg_offset long, msg_time timestamp, msg_value string")
+    full, lean = (records.decode_messages(messages, AS_OF, content) for content in (True, False))
+    assert set(full.columns) - set(lean.columns) == {"source", "url", "feed", "payload"}
+    rows = lambda df: sorted(map(str, df.select("_kafka_offset", "event_id", "event_time", "ingested_at", "valid", "reason").collect()))
+    assert rows(lean) == rows(full)
+    assert {r._kafka_offset for r in records.valid_message_keys(messages, AS_OF).collect()} == {0, 7}

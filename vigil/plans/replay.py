@@ -26,13 +26,14 @@ def _in_range(start: tuple[str, str] | None, end: tuple[str, str] | None) -> F.C
 
 
 def archived_records(lines: DataFrame, as_of, start=None, end=None,
-                     invalid: Observation | None = None) -> DataFrame:
+                     invalid: Observation | None = None, content: bool = True) -> DataFrame:
     """Valid archived records of the inclusive (dt, hour) range. The range
     filter is on the partition columns, so only those partitions are read.
-    When ``invalid`` is given it counts the skipped lines as the data flows."""
+    When ``invalid`` is given it counts the skipped lines as the data flows.
+    Without ``content`` source, url, feed and payload are left out."""
     if start is not None or end is not None:
         lines = lines.filter(_in_range(start, end))
-    decoded = decode_archive_lines(lines, as_of)
+    decoded = decode_archive_lines(lines, as_of, content)
     if invalid is not None:
         decoded = decoded.observe(invalid, F.count_if(~F.col("valid")).alias("invalid"),
                                   F.count(F.lit(1)).alias("lines"))

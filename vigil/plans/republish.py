@@ -18,7 +18,7 @@ def expired_records(lines: DataFrame, valid_topic: DataFrame, as_of, invalid: Ob
     fields and JSON nulls stay. Of several copies the one flushed first counts,
     then the smallest file name and line number. ``invalid`` counts the lines
     that are skipped for being no valid record."""
-    archived = archived_records(lines, as_of, invalid=invalid)
+    archived = archived_records(lines, as_of, invalid=invalid, content=False)
     first = F.min_by(F.struct("event_id", "line"), F.struct("_consumer_ingested_at", "object_key", "line_no"))
     records = archived.groupBy(*MESSAGE_KEY).agg(first.alias("r")).join(valid_topic.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
     fields = F.try_variant_get(F.parse_json("r.line"), "$", "map<string,variant>")

@@ -806,7 +806,7 @@ def archive_republish(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
     consumer can rebuild everything from topics alone."""
     from vigil.plans.republish import republish
     i = Inputs(spark, root, as_of)
-    return republish(i.table("event_archive_lines"), records.normalized_messages(i.messages, as_of, distinct=False), as_of,
+    return republish(i.table("event_archive_lines"), records.valid_message_keys(i.messages, as_of), as_of,
                      _warehouse(spark, "republish"))
 
 
