@@ -118,8 +118,12 @@ class Trie:
 
 
 #: Kinds of counted keys, and the key of the token that ends every text.
-WORD, GRAM, END_TOKEN = 0, 1, -1
+WORD, GRAM, END_TOKEN = 0, 1, np.uint64((1 << 64) - 1)
 COUNT_SCHEMA = "kind int, key long, n long"
+#: Bytes of text handled at a time; each takes about forty bytes of memory meanwhile.
+TEXT_BYTES = 1 << 20
+#: Distinct keys that a task counts before it passes their counts on.
+HELD_KEYS = 1 << 20
 
 
 def _lowered_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,24 +132,40 @@ def _lowered_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return hash_words(LOWER[data], words), words.first
 
 
-def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _tally(keys: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(distinct keys, how often each occurs, or the sum of its ``n``)."""
     coded = pa.array(keys).dictionary_encode()
-    return coded.dictionary.to_numpy(), np.bincount(coded.indices.to_numpy(), minlength=len(coded.dictionary))
+    sums = np.bincount(coded.indices.to_numpy(), n, len(coded.dictionary))
+    return coded.dictionary.to_numpy(), sums.astype(np.int64)
+
+
+def _keys(texts: pa.ChunkedArray | pa.Array, kind: int, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(keys, first key of each text) of the words or byte grams of some texts, piece by piece."""
+    for _, data, offsets in pieces(texts, TEXT_BYTES):
+        yield _lowered_words(data, offsets) if kind == WORD else grams(data, offsets, order)
 
 
 def corpus_counts(texts: DataFrame, order: int) -> DataFrame:
     """Counts (kind, key, n) of all words and byte grams of a one-column table of texts."""
+    def rows(kind: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(n), kind, np.int32)), pa.array(keys.view(np.int64)), pa.array(n)], ["kind", "key", "n"])
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {WORD: [], GRAM: []}
         for batch in batches:
-            for _, data, offsets in pieces(batch.column(0)):
-                for kind, keys in ((WORD, _lowered_words(data, offsets)[0]), (GRAM, grams(data, offsets, order)[0])):
-                    distinct, n = _tally(keys)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(n), kind, np.int32)), pa.array(distinct.view(np.int64)), pa.array(n)],
-                        ["kind", "key", "n"])
-                yield pa.RecordBatch.from_pydict(
-                    {"kind": [WORD], "key": [END_TOKEN], "n": [len(offsets) - 1]},
-                    pa.schema([("kind", pa.int32()), ("key", pa.int64()), ("n", pa.int64())]))
+            for kind, own in held.items():
+                for keys, first in _keys(batch.column(0), kind, order):
+                    own.append(_tally(keys))
+                    if kind == WORD:
+                        own.append((np.array([END_TOKEN]), np.array([len(first) - 1])))
+                    if sum(len(k) for k, _ in own) > HELD_KEYS:
+                        own[:] = [_tally(*map(np.concatenate, zip(*own)))]
+                        if len(own[0][0]) > HELD_KEYS // 2:
+                            yield rows(kind, *own.pop())
+        for kind, own in held.items():
+            if own:
+                yield rows(kind, *_tally(*map(np.concatenate, zip(*own))))
 
     return texts.mapInArrow(counted, COUNT_SCHEMA).groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
@@ -188,6 +208,21 @@ def _part_column(parts: int) -> Column:
     return F.shiftright((own * F.lit(SPREAD)).bitwiseAND(F.lit(0xFFFFFFFF)) * F.lit(parts), 32)
 
 
+def _distinct(arrays: list[np.ndarray], parts: int = 1, kind: int = GRAM) -> tuple[np.ndarray, Iterator[np.ndarray]]:
+    """The distinct keys of some arrays by part and value, and for each array the places of its keys among them.
+
+    None of the arrays may be empty.
+    """
+    coded = pa.chunked_array([pa.array(a) for a in arrays]).dictionary_encode()
+    keys = coded.chunk(0).dictionary.to_numpy()
+    sort = np.argsort(keys)
+    if parts > 1:
+        sort = sort[np.argsort(_part(kind, keys[sort], parts), kind="stable")]
+    place = np.empty(len(keys), np.int32)
+    place[sort] = np.arange(len(keys), dtype=np.int32)
+    return keys[sort], (place[c.indices.to_numpy()] for c in coded.chunks)
+
+
 def _looked_up(order: int, shorter):
     """For one part of the model: the counts of the words and log10 probabilities of the grams that buckets ask for."""
     def look_up(counts: pa.Table, wanted: pa.Table) -> pa.Table:
@@ -198,7 +233,7 @@ def _looked_up(order: int, shorter):
             if not len(rows):
                 continue
             asked = [np.frombuffer(k, np.uint64) for k in wanted["keys"].take(pa.array(rows)).to_pylist()]
-            distinct, at = np.unique(np.concatenate(asked), return_inverse=True)
+            distinct, places = _distinct(asked)
             keys, n = (counts[c].to_numpy()[own_kind == kind] for c in ("key", "n"))
             keys = keys.view(np.uint64)
             if kind == GRAM:
@@ -207,8 +242,8 @@ def _looked_up(order: int, shorter):
                 sort = np.argsort(keys)
                 place, there = _find(keys[sort], distinct)
                 found = np.where(there, n[sort][place] if len(n) else 0, 0).astype(np.float64)
-            for row, own in zip(rows, np.split(found[at], np.cumsum([len(k) for k in asked])[:-1])):
-                values[row] = own.tobytes()
+            for row, place in zip(rows, places):
+                values[row] = found[place].tobytes()
         return pa.table({"bucket": wanted["bucket"], "kind": wanted["kind"], "part": wanted["part"],
                          "found": pa.array(values, pa.binary())})
 
@@ -237,47 +272,42 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     placed = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
               .withColumn("bucket", F.pmod(F.xxhash64("id", "text"), F.lit(buckets))).repartition(buckets, "bucket"))
 
-    def coded(table: pa.Table):
-        """Per kind: the distinct keys by part, where each part begins, and per piece of text its keys' places and offsets."""
-        for kind in (WORD, GRAM):
-            own = []
-            for _, data, offsets in pieces(table["text"]):
-                keys, first = _lowered_words(data, offsets) if kind == WORD else grams(data, offsets, order)
-                code = pa.array(keys).dictionary_encode()
-                own.append((code.dictionary.to_numpy(), code.indices.to_numpy(), first))
-            end = np.full(1 if kind == WORD else 0, END_TOKEN, np.int64).view(np.uint64)
-            keys = np.unique(np.concatenate([*(o[0] for o in own), end]))
-            part = _part(kind, keys, buckets)
-            sort = np.argsort(part, kind="stable")
-            place = np.empty(len(keys), np.int64)
-            place[sort] = np.arange(len(keys))
-            yield (kind, keys[sort], np.searchsorted(part[sort], np.arange(buckets + 1)),
-                   [(place[np.searchsorted(keys, d)], indices, first) for d, indices, first in own], place[np.searchsorted(keys, end)])
+    def coded(table: pa.Table, kind: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Per piece of text: its distinct keys (of words, the end last), the place of each key among them, and each text's first."""
+        for keys, first in _keys(table["text"], kind, order):
+            code = pa.array(keys).dictionary_encode()
+            own = code.dictionary.to_numpy()
+            yield np.append(own, END_TOKEN) if kind == WORD else own, code.indices.to_numpy(), first
 
     def used(table: pa.Table) -> pa.Table:
-        rows = [(kind, part, keys[a:b].tobytes()) for kind, keys, bounds, _, _ in coded(table)
-                for part, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
+        rows = []
+        for kind in (WORD, GRAM):
+            keys, _ = _distinct([own for own, _, _ in coded(table, kind)], buckets, kind)
+            bounds = np.searchsorted(_part(kind, keys, buckets), np.arange(buckets + 1))
+            rows += [(kind, part, keys[a:b].tobytes()) for part, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
         kinds, parts, keys = zip(*rows)
         return pa.table({"bucket": np.full(len(rows), table["bucket"][0].as_py(), np.int64), "kind": pa.array(kinds, pa.int32()),
                          "part": pa.array(parts, pa.int64()), "keys": pa.array(keys, pa.binary())})
 
+    def sums(table: pa.Table, known: pa.Table, kind: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per piece of text: the score of each text, or of words n_tokens, n_known and base_score."""
+        found = np.frombuffer(b"".join(known.filter(pc.field("kind") == kind).sort_by("part")["found"].to_pylist()))
+        dictionaries, indices, firsts = zip(*coded(table, kind))
+        places = _distinct(dictionaries, buckets, kind)[1]
+        del dictionaries
+        add = lambda values, at: np.diff(np.concatenate([[0], np.cumsum(values)])[at])
+        for place, index, first in zip(places, indices, firsts):
+            values = found[place]
+            if kind == GRAM:
+                yield (add(values[index], first),)
+                continue
+            last, tokens = values[-1], np.diff(first) + 1
+            base = add(np.log10(values + 1)[index], first) + np.log10(last + 1) - tokens * np.log10(train_tokens + vocabulary + 1)
+            yield tokens, add((values > 0)[index], first) + (last > 0), base
+
     def scored(table: pa.Table, known: pa.Table) -> pa.Table:
-        known, columns = known.sort_by([("kind", "ascending"), ("part", "ascending")]), []
-        sums = lambda values, at: np.diff(np.concatenate([[0], np.cumsum(values)])[at])
-        for kind, _, _, texts, end in coded(table):
-            found = np.frombuffer(b"".join(known.filter(pc.field("kind") == kind)["found"].to_pylist()))
-            for place, indices, first in texts:
-                values = found[place]
-                if kind == GRAM:
-                    columns.append((sums(values[indices], first),))
-                    continue
-                last, tokens = found[end[0]], np.diff(first) + 1
-                base = (sums(np.log10(values + 1)[indices], first) + np.log10(last + 1)
-                        - tokens * np.log10(train_tokens + vocabulary + 1))
-                columns.append((tokens, sums((values > 0)[indices], first) + (last > 0), base))
-        half = len(columns) // 2
-        tokens, known_tokens, base = map(np.concatenate, zip(*columns[:half]))
-        score = np.concatenate([c[0] for c in columns[half:]])
+        tokens, known_tokens, base = map(np.concatenate, zip(*sums(table, known, WORD)))
+        score, = map(np.concatenate, zip(*sums(table, known, GRAM)))
         return pa.table({"id": table["id"], "n_tokens": tokens.astype(np.int64), "n_known": known_tokens.astype(np.int64),
                          "base_score": base, "score": score})
 
