@@ -133,10 +133,16 @@ def _lowered_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _tally(keys: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """(distinct keys, how often each occurs, or the sum of its ``n``)."""
-    coded = pa.array(keys).dictionary_encode()
-    sums = np.bincount(coded.indices.to_numpy(), n, len(coded.dictionary))
-    return coded.dictionary.to_numpy(), sums.astype(np.int64)
+    """(sorted distinct keys, how often each occurs, or the sum of its ``n``)."""
+    if n is None:
+        keys = np.sort(keys)
+    else:
+        sort = np.argsort(keys)
+        keys, n = keys[sort], n[sort]
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    first = np.flatnonzero(new)
+    return keys[first], np.diff(first, append=len(keys)) if n is None else np.add.reduceat(n, first)
 
 
 def _keys(texts: pa.ChunkedArray | pa.Array, kind: int, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -282,7 +288,8 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     def used(table: pa.Table) -> pa.Table:
         rows = []
         for kind in (WORD, GRAM):
-            keys, _ = _distinct([own for own, _, _ in coded(table, kind)], buckets, kind)
+            own = [_tally(keys)[0] for keys, _ in _keys(table["text"], kind, order)]
+            keys, _ = _distinct([*own, np.array([END_TOKEN])] if kind == WORD else own, buckets, kind)
             bounds = np.searchsorted(_part(kind, keys, buckets), np.arange(buckets + 1))
             rows += [(kind, part, keys[a:b].tobytes()) for part, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
         kinds, parts, keys = zip(*rows)
